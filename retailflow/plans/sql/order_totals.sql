@@ -1,0 +1,2 @@
+SELECT order_id, customer_id, customer_tier, order_created_at, order_total::DOUBLE AS order_total
+FROM @order_totals_exact@ t
