@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import products
+from retailflow.plans import analytics, operational, products
 from retailflow.sources.tables import scan_retail
 
 
@@ -60,3 +60,115 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rank(spark: SparkSession, folder: str) -> DataFrame:
     return products.customer_rank(scan_retail(spark, folder))
+
+
+def cohort_elapsed(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_elapsed(scan_retail(spark, folder))
+
+
+def cohort_elapsed_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_elapsed_detail(scan_retail(spark, folder))
+
+
+def cohort_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_days(scan_retail(spark, folder))
+
+
+def cohort_days_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_days_totals(scan_retail(spark, folder))
+
+
+def cohort_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_windows(scan_retail(spark, folder))
+
+
+def sales_by_dim_named_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_dim_named_days(scan_retail(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_customers(scan_retail(spark, folder))
+
+
+def category_30d(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_30d(scan_retail(spark, folder))
+
+
+def low_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.low_stock(scan_retail(spark, folder))
+
+
+def histogram_base(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.histogram_base(scan_retail(spark, folder))
+
+
+def histogram_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.histogram_detail(scan_retail(spark, folder))
+
+
+def histogram_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.histogram_totals(scan_retail(spark, folder))
+
+
+def histogram_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.histogram_report(scan_retail(spark, folder))
+
+
+def line_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.line_histogram(scan_retail(spark, folder))
+
+
+def benchmark_params(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.benchmark_params(scan_retail(spark, folder))
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.table_counts(scan_retail(spark, folder))
+
+
+def recent_product_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recent_product_lines(scan_retail(spark, folder))
+
+
+def sold_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sold_products(scan_retail(spark, folder))
+
+
+def inventory_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.inventory_lookup(scan_retail(spark, folder))
+
+
+def inventory_lookup_base(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.inventory_lookup_base(scan_retail(spark, folder))
+
+
+def inventory_lookup_dict(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.inventory_lookup_dict(scan_retail(spark, folder))
+
+
+def customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.customer_orders(scan_retail(spark, folder))
+
+
+def customer_orders_base(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.customer_orders_base(scan_retail(spark, folder))
+
+
+def customer_orders_flat(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.customer_orders_flat(scan_retail(spark, folder))
+
+
+def customer_orders_prefiltered(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.customer_orders_prefiltered(scan_retail(spark, folder))
+
+
+def product_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.product_lookup(scan_retail(spark, folder))
+
+
+def product_lookup_base(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.product_lookup_base(scan_retail(spark, folder))
+
+
+def product_lookup_flat(spark: SparkSession, folder: str) -> DataFrame:
+    return operational.product_lookup_flat(scan_retail(spark, folder))

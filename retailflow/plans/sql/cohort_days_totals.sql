@@ -1,0 +1,9 @@
+WITH d AS (SELECT customer_id, order_created_at AS created_at FROM @order_totals_exact@ x),
+f AS (SELECT customer_id, min(created_at) AS first FROM d GROUP BY customer_id),
+r AS (
+  SELECT d.customer_id, date_trunc('month', timezone('UTC', f.first)) AS cohort_month,
+         floor(date_diff('day', timezone('UTC', f.first)::DATE, timezone('UTC', d.created_at)::DATE) / 30) AS m
+  FROM d JOIN f USING (customer_id))
+SELECT timezone('UTC', cohort_month) AS cohort_month, m::INTEGER AS months_after_first,
+       count(DISTINCT customer_id) AS customers
+FROM r GROUP BY 1, 2

@@ -1,0 +1,5 @@
+SELECT (floor(order_total / 50) * 50)::DOUBLE AS bucket, count(*) AS order_count,
+       sum(order_total)::DOUBLE AS total_revenue
+FROM @order_totals_exact@ x
+WHERE order_created_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 90 DAY
+GROUP BY 1
