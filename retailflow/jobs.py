@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import analytics, operational, products
-from retailflow.sources.tables import scan_retail
+from retailflow.plans import analytics, current, operational, products
+from retailflow.sources import changes
+from retailflow.sources.tables import read_table, scan_retail
 
 
 def order_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +173,75 @@ def product_lookup_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_lookup_flat(spark: SparkSession, folder: str) -> DataFrame:
     return operational.product_lookup_flat(scan_retail(spark, folder))
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "change_log")
+
+
+def decode_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.decode_change_log(_log(spark, folder))
+
+
+def quarantine_broken(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.quarantine_broken(_log(spark, folder))
+
+
+def decode_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return current.decode_timestamps(_log(spark, folder))
+
+
+def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return current.unwrap_envelope(_log(spark, folder))
+
+
+def latest_orders_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    return current.latest_orders_by_version(_log(spark, folder))
+
+
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_table(read_table(spark, folder, "shop_orders"), _log(spark, folder), "shop_orders")
+
+
+def current_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_table(read_table(spark, folder, "order_items"), _log(spark, folder), "order_items")
+
+
+def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_table(read_table(spark, folder, "customers"), _log(spark, folder), "customers")
+
+
+def current_products(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_table(read_table(spark, folder, "products"), _log(spark, folder), "products")
+
+
+def current_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_table(read_table(spark, folder, "inventory"), _log(spark, folder), "inventory")
+
+
+def current_orders_keep_deleted(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_orders_keep_deleted(scan_retail(spark, folder), _log(spark, folder))
+
+
+def change_feed_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return current.change_feed_order_summary(scan_retail(spark, folder), _log(spark, folder))
+
+
+def serving_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
+    return current.serving_upserts(scan_retail(spark, folder), _log(spark, folder))
+
+
+def histogram_retractions(spark: SparkSession, folder: str) -> DataFrame:
+    return current.histogram_retractions(scan_retail(spark, folder), _log(spark, folder))
+
+
+def order_detail_price_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return current.order_detail_price_fanout(scan_retail(spark, folder), _log(spark, folder))
+
+
+def customer_spend_partials(spark: SparkSession, folder: str) -> DataFrame:
+    return current.customer_spend_partials(scan_retail(spark, folder), _log(spark, folder))
+
+
+def customer_spend_merged(spark: SparkSession, folder: str) -> DataFrame:
+    return current.customer_spend_merged(scan_retail(spark, folder), _log(spark, folder))

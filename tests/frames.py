@@ -49,6 +49,9 @@ def _close(a, b, rel, abs_tol):
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, dt.date) and isinstance(b, dt.date):
+        if isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+            a = a.date() if isinstance(a, dt.datetime) else a
+            b = b.date() if isinstance(b, dt.datetime) else b
         return a == b
     return a == b
 
