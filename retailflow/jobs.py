@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import analytics, current, operational, products
-from retailflow.sources import changes
+from retailflow.plans import analytics, checks, current, direct, metrics, operational, products
+from retailflow.sources import changes, topics
 from retailflow.sources.tables import read_table, scan_retail
 
 
@@ -245,3 +245,93 @@ def customer_spend_partials(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_spend_merged(spark: SparkSession, folder: str) -> DataFrame:
     return current.customer_spend_merged(scan_retail(spark, folder), _log(spark, folder))
+
+
+def _topics(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "topic_messages")
+
+
+def latest_by_arrival_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.latest_by_arrival_topic(_topics(spark, folder))
+
+
+def dedup_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.dedup_gap(_topics(spark, folder))
+
+
+def order_totals_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.order_totals_direct(_topics(spark, folder))
+
+
+def sales_by_dim_direct(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.sales_by_dim_direct(_topics(spark, folder))
+
+
+def product_category_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.product_category_rank(_topics(spark, folder))
+
+
+def check_epoch_all_or_none(spark: SparkSession, folder: str) -> DataFrame:
+    return direct.check_epoch_all_or_none(_topics(spark, folder))
+
+
+def check_product_keys_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_product_keys_unique(scan_retail(spark, folder))
+
+
+def check_sales_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_sales_reconcile(scan_retail(spark, folder))
+
+
+def check_histogram_subset(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_histogram_subset(scan_retail(spark, folder))
+
+
+def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_value_ranges(scan_retail(spark, folder))
+
+
+def check_min_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_min_rows(scan_retail(spark, folder))
+
+
+def check_category_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_category_domain(scan_retail(spark, folder))
+
+
+def check_row_match(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_row_match(scan_retail(spark, folder))
+
+
+def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.data_quality_suite(scan_retail(spark, folder))
+
+
+def _probes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "probe_commits"), read_table(spark, folder, "probe_arrivals")
+
+
+def freshness_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.freshness_lag(*_probes(spark, folder))
+
+
+def freshness_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.freshness_summary(*_probes(spark, folder))
+
+
+def propagation_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.propagation_timeline(*_probes(spark, folder))
+
+
+def latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.latency_stats(read_table(spark, folder, "query_timings"))
+
+
+def best_path(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.best_path(read_table(spark, folder, "query_timings"))
+
+
+def reaction_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.reaction_time(read_table(spark, folder, "query_timings"),
+                                 read_table(spark, folder, "refresh_intervals"),
+                                 *_probes(spark, folder))
