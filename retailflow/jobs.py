@@ -8,11 +8,16 @@ call the builders in ``retailflow.plans`` directly to pass other values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.plans import analytics, checks, current, direct, metrics, operational, products
 from retailflow.sources import changes, topics
+from retailflow.session import checkpoint_root
 from retailflow.sources.tables import read_table, scan_retail
+from retailflow.streaming import maintainers
+from retailflow.streaming.cdc_sync import stream_source_path, sync_changes
 
 
 def order_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,3 +340,43 @@ def reaction_time(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.reaction_time(read_table(spark, folder, "query_timings"),
                                  read_table(spark, folder, "refresh_intervals"),
                                  *_probes(spark, folder))
+
+
+def scratch_target(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's output below the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/retailflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cdc_sync(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the change log onto the snapshot; per table: live rows and log counts."""
+    target = target or scratch_target(spark, "cdc-sync")
+    sync = sync_changes(spark, scan_retail(spark, folder), stream_source_path(folder, "change_log"), target)
+    return sync.summary()
+
+
+def _maintained(spark: SparkSession, folder: str, maintainer, target: str | None) -> DataFrame:
+    target = target or scratch_target(spark, maintainer.name)
+    sync = sync_changes(spark, scan_retail(spark, folder), stream_source_path(folder, "change_log"),
+                        target, maintainers=[maintainer])
+    return sync.product(maintainer.name)
+
+
+def sales_by_dim_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """sales_by_dim kept current by signed deltas while the change log streams in."""
+    return maintainers.SalesByDim.finish(_maintained(spark, folder, maintainers.SalesByDim(), target))
+
+
+def customer_profile_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """customer_profile kept current by recomputing touched customers per micro-batch."""
+    return _maintained(spark, folder, maintainers.CustomerProfile(), target)
+
+
+def product_performance_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """product_performance kept current by recomputing touched products and categories."""
+    out = _maintained(spark, folder, maintainers.ProductPerformance(), target)
+    return out.drop("category")
+
+
+def inventory_position_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """inventory_position kept current as stock moves, lines arrive and prices change."""
+    return _maintained(spark, folder, maintainers.InventoryPosition(), target)

@@ -211,8 +211,8 @@ def product_performance(t: RetailTables) -> DataFrame:
                       "repeat_buyer_rate", "category_sales_rank")
 
 
-def customer_profile(t: RetailTables) -> DataFrame:
-    """One profile per customer, ranked by lifetime spend over all customers."""
+def customer_profile_unranked(t: RetailTables) -> DataFrame:
+    """Customer profiles without the spend rank; ``_spend_exact`` holds the exact spend."""
     orders = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id", "created_at")
     order_stats = (orders.groupBy("customer_id")
                    .agg(F.count_distinct("order_id").alias("lifetime_order_count"),
@@ -233,7 +233,7 @@ def customer_profile(t: RetailTables) -> DataFrame:
                .join(line_stats, "customer_id", "left"))
     spend = F.coalesce(F.col("_spend"), F.lit(0).cast("decimal(10,2)"))
     orders_n = F.coalesce(F.col("lifetime_order_count"), F.lit(0))
-    profile = profile.select(
+    return profile.select(
         "customer_id", "email", "name", "tier", "created_at",
         orders_n.cast("bigint").alias("lifetime_order_count"),
         spend.alias("_spend_exact"),
@@ -243,7 +243,11 @@ def customer_profile(t: RetailTables) -> DataFrame:
         F.coalesce(F.col("distinct_categories_purchased"), F.lit(0))
          .cast("bigint").alias("distinct_categories_purchased"),
         "last_order_date")
-    ranked = global_rank(profile, "_spend_exact", "spend_rank")
+
+
+def customer_profile(t: RetailTables) -> DataFrame:
+    """One profile per customer, ranked by lifetime spend over all customers."""
+    ranked = global_rank(customer_profile_unranked(t), "_spend_exact", "spend_rank")
     return ranked.drop("_spend_exact")
 
 
