@@ -16,7 +16,11 @@ from retailflow.plans import analytics, checks, current, direct, metrics, operat
 from retailflow.sources import changes, topics
 from retailflow.session import checkpoint_root
 from retailflow.sources.tables import read_table, scan_retail
-from retailflow.streaming import maintainers
+from retailflow import suite
+from retailflow.sinks import layouts, mirror
+from retailflow.streaming import maintainers, refresh
+from retailflow.streaming.change_store import transaction_visibility
+from retailflow.streaming.topic_ingest import ingest_topics
 from retailflow.streaming.cdc_sync import stream_source_path, sync_changes
 
 
@@ -380,3 +384,61 @@ def product_performance_incremental(spark: SparkSession, folder: str, target: st
 def inventory_position_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """inventory_position kept current as stock moves, lines arrive and prices change."""
     return _maintained(spark, folder, maintainers.InventoryPosition(), target)
+
+
+def mirror_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Clean mirrors of the snapshot with rejected rows quarantined; counts per table."""
+    target = target or scratch_target(spark, "mirror")
+    return mirror.mirror_snapshot(scan_retail(spark, folder), target)
+
+
+def orders_month_partitioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Orders written partitioned by order month, read back from the written folder."""
+    target = target or scratch_target(spark, "orders-by-month")
+    layouts.write_month_partitioned(read_table(spark, folder, "shop_orders"), target)
+    return spark.read.parquet(target)
+
+
+def clustered_copies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Copies of orders, lines and products sorted by their access keys."""
+    target = target or scratch_target(spark, "clustered")
+    return layouts.write_clustered_copies(scan_retail(spark, folder), target)
+
+
+def topic_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the raw topics into per-table raw tables; counts per topic."""
+    target = target or scratch_target(spark, "topics")
+    return ingest_topics(spark, stream_source_path(folder, "topic_messages"), target).summary()
+
+
+def refresh_data_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All data products published as one version; rows per product."""
+    target = target or scratch_target(spark, "release")
+    return refresh.refresh_data_products(scan_retail(spark, folder), target)
+
+
+def scheduled_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Start the timed refresh of the served tables, wait for a first version of
+    each, stop, and report the served versions."""
+    target = target or scratch_target(spark, "scheduled")
+    job = refresh.ScheduledRefresh(spark, _topics(spark, folder), target)
+    job.start()
+    try:
+        job.wait_for_first_versions()
+    finally:
+        job.stop()
+    return job.summary()
+
+
+def query_suite(spark: SparkSession, folder: str, target: str | None = None, repeats: int = 2) -> DataFrame:
+    """Timed runs of the six benchmark queries on every serving path."""
+    target = target or scratch_target(spark, "suite")
+    return suite.run_suite(spark, scan_retail(spark, folder), _topics(spark, folder), target, repeats)
+
+
+def txn_atomic_visibility(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the change log and report, per committed version, transactions
+    visible in part (always 0)."""
+    target = target or scratch_target(spark, "txn-visibility")
+    sync = sync_changes(spark, scan_retail(spark, folder), stream_source_path(folder, "change_log"), target)
+    return transaction_visibility(sync.store, _log(spark, folder))

@@ -142,3 +142,33 @@ def summary(store: ChangeStore) -> DataFrame:
                       F.coalesce(F.col("_rows") - F.col("_distinct"), zero).alias("redelivered"))
 
 
+
+
+def transaction_visibility(store: ChangeStore, change_log: DataFrame) -> DataFrame:
+    """Per committed version: transactions visible and those visible only in part.
+
+    A transaction is visible in part when some, but not all, of its log positions
+    have been applied by that version.
+    """
+    found = store.manifest()
+    sizes = (change_log.select("txn_id", "seq").distinct()
+             .groupBy("txn_id").agg(F.count(F.lit(1)).alias("_size")))
+    received = store.received()
+    try:
+        received = store.spark.read.schema(CHANGE_LOG).parquet(f"{store.root}/received")
+    except AnalysisException:
+        pass
+    last = found[0] if found else -1
+    per_batch = received.select("batch", "txn_id", "seq").distinct()
+    frames = []
+    for version in range(last + 1):
+        upto = (per_batch.where(F.col("batch") <= version).select("txn_id", "seq").distinct()
+                .groupBy("txn_id").agg(F.count(F.lit(1)).alias("_seen")).join(sizes, "txn_id"))
+        frames.append(upto.agg(F.count(F.lit(1)).alias("visible_transactions"),
+                               F.count(F.when(F.col("_seen") != F.col("_size"), 1)).alias("partial_transactions"))
+                      .select(F.lit(version).cast("bigint").alias("version"), "visible_transactions",
+                              "partial_transactions"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
