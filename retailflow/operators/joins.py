@@ -20,14 +20,18 @@ def broadcast_bound(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def lookup_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def lookup_side(df: DataFrame, max_rows: int | None = None, rows_at_most: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count is cheap on a plain table scan (parquet row counts come from file
-    footers). Use it for dimension tables and small derived tables whose size
-    does not grow with the facts.
+    ``rows_at_most`` is a known upper bound on the rows of ``df`` (for instance
+    the row count of the table it was projected or filtered from); without it the
+    rows are counted, which is cheap on a plain table scan (parquet row counts
+    come from file footers). Use it for dimension tables and small derived tables
+    whose size does not grow with the facts.
     """
     bound = max_rows if max_rows is not None else broadcast_bound(df)
-    if df.limit(bound + 1).count() <= bound:
+    if rows_at_most is None:
+        rows_at_most = df.limit(bound + 1).count()
+    if rows_at_most <= bound:
         return F.broadcast(df)
     return df

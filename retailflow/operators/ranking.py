@@ -43,10 +43,14 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     key = F.col(value).cast("double")
     bounds: list[float] = []
-    if n_buckets > 1:
-        probes = [i / n_buckets for i in range(1, n_buckets)]
-        raw = values.select(key.alias("_k")).approxQuantile("_k", probes, 1.0 / (4 * n_buckets))
-        bounds = sorted({b for b in raw if b is not None})
+    # One pass over the distinct values gives both the bucket bounds and their
+    # number (which decides whether the value ranks can be broadcast).
+    probes = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
+    stats = values.agg(F.percentile_approx(key, probes, max(10000, 4 * n_buckets)).alias("_q"),
+                       F.count(F.lit(1)).alias("_n")).first()
+    if n_buckets > 1 and stats["_q"]:
+        bounds = sorted({b for b in stats["_q"] if b is not None})
+    distinct_values = stats["_n"]
     bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
     bucket = F.size(F.filter(bound_array, lambda b: b < key))
     values = values.withColumn("_bucket", bucket)
@@ -64,6 +68,6 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     ranks = (values.join(F.broadcast(offsets), "_bucket")
              .select(F.col(value).alias("_value"),
                      (F.col("_before_bucket") + F.col("_before_in_bucket") + 1).cast("int").alias(rank_col)))
-    ranks = lookup_side(ranks)
+    ranks = lookup_side(ranks, rows_at_most=distinct_values)
     joined = df.join(ranks, df[value].eqNullSafe(ranks["_value"]), "inner")
     return joined.drop("_value")

@@ -164,7 +164,7 @@ def low_stock(t: RetailTables) -> DataFrame:
     pos = P.inventory_position(t).where(F.col("quantity") < LOW_STOCK_LIMIT)
     # Value from the exact price: quantity * price has two decimals.
     prices = t.products.select(F.col("id").alias("product_id"), F.col("price").alias("_price"))
-    pos = pos.join(lookup_side(prices), "product_id")
+    pos = pos.join(lookup_side(prices, rows_at_most=t.row_bound("products")), "product_id")
     status = (F.when(F.col("quantity") == 0, "OUT_OF_STOCK")
               .when(F.col("quantity") <= CRITICAL_STOCK, "CRITICAL").otherwise("LOW"))
     out = pos.select("category", "product_id", "sku", "product_name", "warehouse_id", "quantity",

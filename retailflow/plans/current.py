@@ -27,10 +27,22 @@ def current_table(snapshot: DataFrame, change_log: DataFrame, table: str,
     return apply_changes(snapshot, valid_changes(change_log, table), TABLE_KEYS[table], keep_deleted)
 
 
+def change_counts(change_log: DataFrame) -> dict[str, int]:
+    """Log rows per table (at most five rows reach the driver)."""
+    rows = change_log.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r["table_name"]: r["n"] for r in rows}
+
+
 def current_tables(t: RetailTables, change_log: DataFrame) -> RetailTables:
-    """All five base tables brought current by the change log."""
+    """All five base tables brought current by the change log.
+
+    Row bounds carry over: a current table holds at most its snapshot rows plus
+    one row per change of that table.
+    """
+    changes = change_counts(change_log)
+    bounds = {name: t.row_bound(name) + changes.get(name, 0) for name in BASE_TABLES}
     return RetailTables(**{name: current_table(getattr(t, name), change_log, name)
-                           for name in BASE_TABLES})
+                           for name in BASE_TABLES}, bounds=bounds)
 
 
 def unwrap_envelope(change_log: DataFrame) -> DataFrame:

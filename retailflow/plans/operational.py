@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import as_money_double, computed_tier
 from retailflow.operators.joins import lookup_side
-from retailflow.operators.ranking import global_rank
 from retailflow.plans import products as P
 from retailflow.sources.tables import RetailTables
 
@@ -79,7 +78,8 @@ def inventory_lookup_dict(t: RetailTables, sku: str | None = None) -> DataFrame:
     by_sku = lookup_side(t.products.select("sku", F.col("id").alias("product_id"),
                                            F.col("name").alias("product_name"), "category",
                                            F.col("price").alias("_price"),
-                                           F.col("cost").alias("_cost")))
+                                           F.col("cost").alias("_cost")),
+                         rows_at_most=t.row_bound("products"))
     units_by_product = lookup_side(P.units_sold_by_product(t.order_items))
     product = by_sku.where(F.col("sku") == F.lit(sku)).drop("sku")
     stock = (t.inventory.join(product, "product_id")
@@ -87,6 +87,23 @@ def inventory_lookup_dict(t: RetailTables, sku: str | None = None) -> DataFrame:
     return _stock_finish(stock, "_units")
 
 
+def point_rank(spend: DataFrame, customer_id: int, value: str = "_spend") -> DataFrame:
+    """RANK of one customer by ``value`` descending among all rows of ``spend``,
+    as a one-row DataFrame (customer_id, spend_rank).
+
+    rank = 1 + number of rows with a greater value, so one lookup needs one
+    filtered read for the customer's value and one counting aggregate, not a
+    rank over the whole table. No row when the customer is absent.
+    """
+    row = spend.where(F.col("customer_id") == F.lit(customer_id)).select(value).first()
+    if row is None:
+        return spend.sparkSession.createDataFrame([], "customer_id bigint, spend_rank int")
+    mine = row[0]
+    higher = spend.agg(F.count(F.when(F.col(value) > F.lit(mine), 1)).alias("_higher"))
+    return higher.select(F.lit(customer_id).cast("bigint").alias("customer_id"),
+                         (F.col("_higher") + 1).cast("int").alias("spend_rank"))
+
+
 def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("order_created_at").desc(), F.col("line_item_id").asc())
 
@@ -95,8 +112,10 @@ def customer_orders(t: RetailTables, customer_id: int | None = None) -> DataFram
     """Lines of one customer with profile metrics and the rank over all customers."""
     customer_id = busiest_customer(t) if customer_id is None else customer_id
     detail = P.order_detail(t).where(F.col("customer_id") == F.lit(customer_id))
-    profile = (P.customer_profile(t).where(F.col("customer_id") == F.lit(customer_id))
-               .select("customer_id", *PROFILE_COLUMNS))
+    profiles = P.customer_profile_unranked(t)
+    rank = point_rank(profiles, customer_id, "_spend_exact")
+    profile = (profiles.where(F.col("customer_id") == F.lit(customer_id))
+               .join(rank, "customer_id").select("customer_id", *PROFILE_COLUMNS))
     out = detail.join(profile, "customer_id").select(*DETAIL_COLUMNS, "line_margin", *PROFILE_COLUMNS)
     return _newest_first(out)
 
@@ -104,8 +123,7 @@ def customer_orders(t: RetailTables, customer_id: int | None = None) -> DataFram
 def customer_orders_base(t: RetailTables, customer_id: int | None = None) -> DataFrame:
     """Lines of one customer with metrics from base tables; rank over buying customers."""
     customer_id = busiest_customer(t) if customer_id is None else customer_id
-    rank = (P.customer_rank(t).where(F.col("customer_id") == F.lit(customer_id))
-            .select("customer_id", "spend_rank"))
+    rank = point_rank(P.customer_spend(t), customer_id)
     exact = P.order_detail_exact(t).where(F.col("customer_id") == F.lit(customer_id))
     metrics = (exact.groupBy("customer_id")
                .agg(F.count_distinct("order_id").alias("_orders"),
@@ -126,8 +144,7 @@ def customer_orders_flat(t: RetailTables, customer_id: int | None = None) -> Dat
     customer_id = busiest_customer(t) if customer_id is None else customer_id
     flat = P.order_detail_exact(t)
     spend = flat.groupBy("customer_id").agg(F.sum("_subtotal").alias("_spend"))
-    rank = (global_rank(spend, "_spend", "spend_rank")
-            .where(F.col("customer_id") == F.lit(customer_id)).select("customer_id", "spend_rank"))
+    rank = point_rank(spend, customer_id)
     detail = P.finish_order_detail(flat.where(F.col("customer_id") == F.lit(customer_id)))
     out = detail.join(rank, "customer_id").select(*DETAIL_COLUMNS, "line_margin", "spend_rank")
     return _newest_first(out)
@@ -139,7 +156,9 @@ def customer_orders_prefiltered(t: RetailTables, customer_id: int | None = None,
     before any other join; rank read from a precomputed customer_rank table
     (left join, so a customer missing there has a null rank)."""
     customer_id = busiest_customer(t) if customer_id is None else customer_id
-    ranks = P.customer_rank(t) if ranks is None else ranks
+    if ranks is None:
+        # Without a served rank table, the rank of one customer is computed directly.
+        ranks = point_rank(P.customer_spend(t), customer_id)
     orders = t.shop_orders.where(F.col("customer_id") == F.lit(customer_id))
     items = t.order_items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     narrowed = t.with_tables(shop_orders=orders, order_items=items,

@@ -57,8 +57,8 @@ def order_detail_exact(t: RetailTables) -> DataFrame:
     items = t.order_items.select(F.col("id").alias("line_item_id"), "order_id", "product_id",
                                  "quantity", F.col("unit_price").alias("_unit_price"))
     lines = items.join(_orders(t), "order_id")
-    lines = lines.join(lookup_side(_products(t)), "product_id")
-    lines = lines.join(lookup_side(_customers(t)), "customer_id")
+    lines = lines.join(lookup_side(_products(t), rows_at_most=t.row_bound("products")), "product_id")
+    lines = lines.join(lookup_side(_customers(t), rows_at_most=t.row_bound("customers")), "customer_id")
     return lines.withColumn("_subtotal", F.col("quantity") * F.col("_unit_price"))
 
 
@@ -144,7 +144,7 @@ def units_sold_by_product(order_items: DataFrame) -> DataFrame:
 def inventory_position(t: RetailTables) -> DataFrame:
     """Stock per product and warehouse with product attributes and units sold."""
     units = units_sold_by_product(t.order_items)
-    stock = t.inventory.join(lookup_side(_products(t)), "product_id")
+    stock = t.inventory.join(lookup_side(_products(t), rows_at_most=t.row_bound("products")), "product_id")
     stock = stock.join(units, "product_id", "left")
     sold = F.coalesce(F.col("_units"), F.lit(0))
     return stock.select(
@@ -219,8 +219,8 @@ def customer_profile_unranked(t: RetailTables) -> DataFrame:
                         F.max("created_at").alias("last_order_date")))
     lines = (t.order_items.select("order_id", "product_id", "quantity", "unit_price")
              .join(orders.select("order_id", "customer_id"), "order_id")
-             .join(lookup_side(t.products.select(F.col("id").alias("product_id"), "category")),
-                   "product_id", "left"))
+             .join(lookup_side(t.products.select(F.col("id").alias("product_id"), "category"),
+                               rows_at_most=t.row_bound("products")), "product_id", "left"))
     # Two-level aggregate instead of a distinct count: (customer, category) first.
     per_category = (lines.groupBy("customer_id", "category")
                     .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_spend")))
@@ -290,7 +290,7 @@ def order_totals_exact(t: RetailTables) -> DataFrame:
     customers = t.customers.select(F.col("id").alias("customer_id"),
                                    F.col("tier").alias("customer_tier"))
     return (per_order.join(orders, "order_id")
-            .join(lookup_side(customers), "customer_id"))
+            .join(lookup_side(customers, rows_at_most=t.row_bound("customers")), "customer_id"))
 
 
 def order_totals(t: RetailTables) -> DataFrame:

@@ -7,7 +7,7 @@ parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +39,19 @@ class RetailTables:
     shop_orders: DataFrame
     order_items: DataFrame
     inventory: DataFrame | None = None
+    # Proven upper bounds on row counts, filled on first use.
+    bounds: dict = field(default_factory=dict, compare=False)
 
     def with_tables(self, **tables: DataFrame) -> "RetailTables":
-        return replace(self, **tables)
+        """The same set with some tables replaced; bounds of replaced tables are
+        kept, so replacements must not add rows (filters, semi-joins)."""
+        return replace(self, bounds=self.bounds, **tables)
+
+    def row_bound(self, name: str) -> int:
+        """An upper bound on the rows of table ``name`` (counted once, then reused)."""
+        if name not in self.bounds:
+            self.bounds[name] = getattr(self, name).count()
+        return self.bounds[name]
 
 
 def scan_retail(spark: SparkSession, folder: str) -> RetailTables:

@@ -103,8 +103,20 @@ class ChangeStore:
         return states
 
     def tables(self, upto: int | None = None) -> RetailTables:
-        """The live base tables as of the committed batch (or ``upto``)."""
-        return RetailTables(**{t: live(s) for t, s in self.states(upto).items()})
+        """The live base tables as of the committed batch (or ``upto``).
+
+        Row bounds: snapshot rows plus every change received for the table.
+        """
+        found = self.manifest()
+        upto_eff = found[0] if (upto is None and found) else upto
+        if upto_eff is None or upto_eff < 0:
+            received = {}
+        else:
+            rows = (self.received(upto=upto_eff).groupBy("table_name")
+                    .agg(F.count(F.lit(1)).alias("n")).collect())
+            received = {r["table_name"]: r["n"] for r in rows}
+        bounds = {t: self.snapshot.row_bound(t) + received.get(t, 0) for t in BASE_TABLES}
+        return RetailTables(**{t: live(s) for t, s in self.states(upto).items()}, bounds=bounds)
 
     # -- writes ------------------------------------------------------------
     def write_received(self, rows: DataFrame, batch: int, part: str = "stream") -> None:
