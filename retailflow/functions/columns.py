@@ -66,6 +66,44 @@ def as_money_double(amount: Column) -> Column:
     return amount.cast("double")
 
 
+def cents(amount: Column) -> Column:
+    """A DECIMAL(10,2) amount as exact integer cents (a long).
+
+    Sums of longs stay in the fast fixed-width aggregation path, where sums of
+    wide decimals fall back to arbitrary-precision arithmetic.
+    """
+    return (amount * F.lit(100)).cast("long")
+
+
+def from_cents(total: Column) -> Column:
+    """Integer cents to dollars as a double: the same double as converting the
+    exact decimal amount, since both are one correctly rounded division."""
+    return total.cast("double") / F.lit(100.0)
+
+
+def floor_div(numerator: Column, divisor: int) -> Column:
+    """Exact floor division of a long by a positive constant."""
+    return ((numerator - F.pmod(numerator, F.lit(divisor))) / F.lit(divisor)).cast("long")
+
+
+def bucket_of_cents(total_cents: Column, width: int = 50) -> Column:
+    """Lower edge, in dollars, of the ``width``-dollar bucket of an amount in cents."""
+    return (floor_div(total_cents, width * 100) * F.lit(width)).cast("double")
+
+
+def rounded_ratio(scaled: Column, denominator: Column, scale: int) -> Column:
+    """``scaled / denominator`` rounded half away from zero, divided by ``scale``.
+
+    ``scaled`` is a whole number already multiplied by ``scale`` (cents for money
+    to two decimals, count x 1000 for a percentage to one decimal); the rounding
+    is exact integer arithmetic, so a mean is never rounded twice.
+    """
+    top = F.abs(scaled).cast("long") * 2 + denominator.cast("long")
+    bottom = denominator.cast("long") * 2
+    magnitude = (top - F.pmod(top, bottom)) / bottom
+    return F.when(denominator > 0, F.signum(scaled) * magnitude / F.lit(float(scale)))
+
+
 def sunday_weekday(ts: Column) -> Column:
     """Weekday 0=Sunday .. 6=Saturday."""
     return (F.dayofweek(ts) - 1).cast("int")
@@ -84,35 +122,10 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def bucket_of(amount: Column, width: int = 50) -> Column:
-    """Lower edge of the ``width``-dollar bucket of an exact amount, as a double."""
-    return (F.floor(amount / F.lit(width)) * F.lit(width)).cast("double")
-
-
-def computed_tier(spend: Column) -> Column:
+def computed_tier(spend_cents: Column) -> Column:
+    """Tier from lifetime spend in cents."""
     expr = None
     for threshold, name in TIER_THRESHOLDS:
-        expr = F.when(spend >= threshold, name) if expr is None else expr.when(spend >= threshold, name)
+        limit = threshold * 100
+        expr = F.when(spend_cents >= limit, name) if expr is None else expr.when(spend_cents >= limit, name)
     return expr.otherwise(LOWEST_TIER)
-
-
-def round_half_up(value: Column, digits: int) -> Column:
-    """Round an exact decimal half away from zero, as a double."""
-    return F.round(value, digits).cast("double")
-
-
-def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column:
-    """``numerator / denominator`` rounded half away from zero to ``digits`` decimals.
-
-    Computed in exact integer arithmetic, so a mean is never rounded twice.
-    ``numerator * 10**digits`` must be a whole number (amounts in cents for two
-    digits, counts times 10 for one); ``denominator`` is a positive count.
-    """
-    scale = 10 ** digits
-    scaled = (numerator * F.lit(scale)).cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    top = F.abs(scaled) * 2 + den
-    bottom = den * 2
-    # Exact integer division: subtract the remainder before dividing.
-    magnitude = ((top - top % bottom) / bottom).cast("decimal(38,0)")
-    return F.when(den > 0, (F.signum(scaled) * magnitude / F.lit(scale)).cast("double"))

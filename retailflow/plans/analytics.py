@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions import (as_money_double, bucket_of, iso_weekday, month_start,
-                                  ratio_half_up, round_half_up, utc_date)
+from retailflow.functions import (bucket_of_cents, cents, from_cents, iso_weekday, month_start,
+                                  rounded_ratio, utc_date)
 from retailflow.operators.joins import lookup_side
 from retailflow.plans import products as P
 from retailflow.sources.tables import RetailTables
@@ -98,7 +98,7 @@ def cohort_windows(t: RetailTables) -> DataFrame:
     aggs += [F.count(F.when(F.col("_days").between(1, n), 1)).alias(f"retained_{n}d")
              for n in RETENTION_DAYS]
     out = per_customer.groupBy("cohort_month").agg(*aggs)
-    rates = [ratio_half_up(F.col(f"retained_{n}d") * 100, F.col("cohort_size"), 1)
+    rates = [rounded_ratio(F.col(f"retained_{n}d") * 1000, F.col("cohort_size"), 10)
              .alias(f"retention_rate_{n}d_pct") for n in RETENTION_DAYS]
     return out.select("cohort_month", "cohort_size",
                       *[f"retained_{n}d" for n in RETENTION_DAYS], *rates)
@@ -115,8 +115,8 @@ def sales_by_dim_named_days(t: RetailTables, as_of: str = P.DEFAULT_AS_OF, days:
                  F.sum("_subtotal").alias("_revenue"),
                  F.count(F.lit(1)).alias("_lines"))
             .select("category", "customer_tier", "day_of_week", "day_name", "order_count",
-                    "units_sold", round_half_up(F.col("_revenue"), 2).alias("revenue"),
-                    ratio_half_up(F.col("_revenue"), F.col("_lines"), 2).alias("avg_line_item_value")))
+                    "units_sold", from_cents(F.col("_revenue")).alias("revenue"),
+                    rounded_ratio(F.col("_revenue"), F.col("_lines"), 100).alias("avg_line_item_value")))
 
 
 def top_customers(t: RetailTables, k: int = 10) -> DataFrame:
@@ -132,9 +132,9 @@ def top_customers(t: RetailTables, k: int = 10) -> DataFrame:
                          F.max("order_created_at").alias("last_order_at")))
     out = per_customer.select(
         "customer_id", "customer_email", "customer_tier", "total_orders", "total_units",
-        round_half_up(F.col("_spend"), 2).alias("lifetime_spend"),
-        ratio_half_up(F.col("_spend"), F.col("_lines"), 2).alias("avg_line_item_value"),
-        ratio_half_up(F.col("_spend"), F.col("total_orders"), 2).alias("avg_order_value"),
+        from_cents(F.col("_spend")).alias("lifetime_spend"),
+        rounded_ratio(F.col("_spend"), F.col("_lines"), 100).alias("avg_line_item_value"),
+        rounded_ratio(F.col("_spend"), F.col("total_orders"), 100).alias("avg_order_value"),
         "first_order_at", "last_order_at")
     return out.orderBy(F.col("lifetime_spend").desc(), F.col("customer_id").asc()).limit(k)
 
@@ -149,9 +149,9 @@ def category_30d(t: RetailTables, as_of: str = P.DEFAULT_AS_OF, days: int = 30)
                 F.sum("_unit_price").alias("_prices"),
                 F.count(F.lit(1)).alias("_lines")))
     out = out.select("category", "order_count", "units_sold",
-                     round_half_up(F.col("_revenue"), 2).alias("revenue"),
-                     ratio_half_up(F.col("_prices"), F.col("_lines"), 2).alias("avg_unit_price"),
-                     ratio_half_up(F.col("_revenue"), F.col("order_count"), 2).alias("avg_order_value"))
+                     from_cents(F.col("_revenue")).alias("revenue"),
+                     rounded_ratio(F.col("_prices"), F.col("_lines"), 100).alias("avg_unit_price"),
+                     rounded_ratio(F.col("_revenue"), F.col("order_count"), 100).alias("avg_order_value"))
     return out.orderBy(F.col("revenue").desc(), F.col("category").asc())
 
 
@@ -163,12 +163,12 @@ def low_stock(t: RetailTables) -> DataFrame:
     """Stock positions below ten units with value and status, stockouts first."""
     pos = P.inventory_position(t).where(F.col("quantity") < LOW_STOCK_LIMIT)
     # Value from the exact price: quantity * price has two decimals.
-    prices = t.products.select(F.col("id").alias("product_id"), F.col("price").alias("_price"))
+    prices = t.products.select(F.col("id").alias("product_id"), cents(F.col("price")).alias("_price"))
     pos = pos.join(lookup_side(prices, rows_at_most=t.row_bound("products")), "product_id")
     status = (F.when(F.col("quantity") == 0, "OUT_OF_STOCK")
               .when(F.col("quantity") <= CRITICAL_STOCK, "CRITICAL").otherwise("LOW"))
     out = pos.select("category", "product_id", "sku", "product_name", "warehouse_id", "quantity",
-                     "price", round_half_up(F.col("quantity") * F.col("_price"), 2).alias("inventory_value"),
+                     "price", from_cents(F.col("quantity").cast("long") * F.col("_price")).alias("inventory_value"),
                      "updated_at", status.alias("stock_status"))
     return out.orderBy("category", "quantity", "product_id", "warehouse_id")
 
@@ -179,7 +179,7 @@ def histogram_base(t: RetailTables, as_of: str = P.DEFAULT_AS_OF, days: int = 90
               .select(F.col("id").alias("order_id")))
     per_order = (t.order_items.join(orders, "order_id")
                  .groupBy("order_id")
-                 .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_total")))
+                 .agg(F.sum(P.line_cents()).alias("_total")))
     return P.histogram_of_totals(per_order, "_total")
 
 
@@ -201,20 +201,20 @@ def histogram_totals(t: RetailTables, as_of: str = P.DEFAULT_AS_OF, days: int =
 def histogram_report(t: RetailTables, as_of: str = P.DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Analyst histogram with bucket start and end labels and revenue in cents."""
     totals = _detail_totals(t, as_of, days, strict=False)
-    start = bucket_of(F.col("_total"))
+    start = bucket_of_cents(F.col("_total"))
     out = (totals.groupBy(start.alias("bucket_start"))
            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("_total").alias("_revenue")))
     return (out.select("bucket_start", (F.col("bucket_start") + F.lit(49.99)).alias("bucket_end"),
-                       "order_count", round_half_up(F.col("_revenue"), 2).alias("bucket_revenue"))
+                       "order_count", from_cents(F.col("_revenue")).alias("bucket_revenue"))
             .orderBy("bucket_start"))
 
 
 def line_histogram(t: RetailTables) -> DataFrame:
     """Histogram of single line subtotals, all lines, no time window."""
     rows = P.order_detail_exact(t)
-    return (rows.groupBy(bucket_of(F.col("_subtotal")).alias("bucket_start"))
+    return (rows.groupBy(bucket_of_cents(F.col("_subtotal")).alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("line_count"),
-                 as_money_double(F.sum("_subtotal")).alias("bucket_revenue")))
+                 from_cents(F.sum("_subtotal")).alias("bucket_revenue")))
 
 
 def benchmark_params(t: RetailTables) -> DataFrame:

@@ -63,7 +63,7 @@ def check_product_keys_unique(t: RetailTables, served: dict[str, DataFrame] | No
 def check_sales_reconcile(t: RetailTables) -> DataFrame:
     exact = P.order_detail_exact(t)
     a = P.sales_by_dim(t).agg(F.sum("revenue").alias("a"))
-    b = exact.agg(F.sum(F.col("_subtotal").cast("double")).alias("b"))
+    b = exact.agg(F.sum(F.col("_subtotal").cast("double") / 100.0).alias("b"))
     both = _stack([a.select(F.col("a"), F.lit(None).cast("double").alias("b")),
                    b.select(F.lit(None).cast("double").alias("a"), F.col("b"))]).agg(
         F.max("a").alias("a"), F.max("b").alias("b"))

@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions import (as_money_double, epoch_ms_or_zero, is_json_object, iso_or_zero,
-                                  utc_date)
+from retailflow.functions import cents, epoch_ms_or_zero, from_cents, is_json_object, iso_or_zero, utc_date
 from retailflow.operators.changes import apply_changes, change_feed, keyed_upserts, vanished_keys
 from retailflow.operators.dedup import latest_by_key
 from retailflow.plans import products as P
@@ -117,11 +116,11 @@ def order_owner(t: RetailTables, change_log: DataFrame) -> DataFrame:
 
 
 def line_effects(change_log: DataFrame) -> DataFrame:
-    """Signed spend effect of each valid order-line change (exact decimals)."""
+    """Signed spend effect of each valid order-line change, in cents."""
     items = valid_changes(change_log, "order_items")
-    after = F.col("quantity") * F.col("unit_price")
-    before = F.col("_before.quantity") * F.col("_before.unit_price")
-    zero = F.lit(0).cast("decimal(21,2)")
+    after = F.col("quantity").cast("long") * cents(F.col("unit_price"))
+    before = F.col("_before.quantity").cast("long") * cents(F.col("_before.unit_price"))
+    zero = F.lit(0).cast("long")
     effect = (F.when(F.col("op") == "c", F.coalesce(after, zero))
               .when(F.col("op") == "d", -F.coalesce(before, zero))
               .otherwise(F.coalesce(after, zero) - F.coalesce(before, zero)))
@@ -138,7 +137,7 @@ def customer_spend_partials_exact(t: RetailTables, change_log: DataFrame) -> Dat
 def customer_spend_partials(t: RetailTables, change_log: DataFrame) -> DataFrame:
     """Net spend change per customer and commit day from order-line changes."""
     return customer_spend_partials_exact(t, change_log).select(
-        "customer_id", "commit_day", as_money_double(F.col("_delta")).alias("spend_delta"), "changes")
+        "customer_id", "commit_day", from_cents(F.col("_delta")).alias("spend_delta"), "changes")
 
 
 def customer_spend_merged(t: RetailTables, change_log: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ def customer_spend_merged(t: RetailTables, change_log: DataFrame) -> DataFrame:
     partials = customer_spend_partials_exact(t, change_log).select(
         "customer_id", F.col("_delta").alias("_amount"))
     merged = snapshot.unionByName(partials).groupBy("customer_id").agg(F.sum("_amount").alias("_s"))
-    return merged.select("customer_id", as_money_double(F.col("_s")).alias("lifetime_spend"))
+    return merged.select("customer_id", from_cents(F.col("_s")).alias("lifetime_spend"))
 
 
 def decode_timestamps(change_log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions import as_money_double, computed_tier
+from retailflow.functions import cents, computed_tier, from_cents
 from retailflow.operators.joins import lookup_side
 from retailflow.plans import products as P
 from retailflow.sources.tables import RetailTables
@@ -47,7 +47,7 @@ def _stock_finish(stock: DataFrame, units_col: str) -> DataFrame:
     sold = F.coalesce(F.col(units_col), F.lit(0))
     return stock.select(
         "warehouse_id", "quantity", "product_name", "category",
-        as_money_double(F.col("_price")).alias("price"), as_money_double(F.col("_cost")).alias("cost"),
+        from_cents(F.col("_price")).alias("price"), from_cents(F.col("_cost")).alias("cost"),
         sold.cast("double").alias("total_units_sold"),
         F.when(sold > 0, F.col("quantity") / sold).alias("stock_to_sales_ratio"))
 
@@ -63,7 +63,7 @@ def inventory_lookup_base(t: RetailTables, sku: str | None = None) -> DataFrame:
     sku = first_sku(t) if sku is None else sku
     product = (t.products.where(F.col("sku") == F.lit(sku))
                .select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                       "category", F.col("price").alias("_price"), F.col("cost").alias("_cost")))
+                       "category", cents(F.col("price")).alias("_price"), cents(F.col("cost")).alias("_cost")))
     product = F.broadcast(product)  # rows of one SKU: bounded by the SKU's uniqueness
     units = (t.order_items.join(product.select("product_id"), "product_id", "left_semi")
              .groupBy("product_id").agg(F.sum("quantity").alias("_units")))
@@ -77,8 +77,8 @@ def inventory_lookup_dict(t: RetailTables, sku: str | None = None) -> DataFrame:
     sku = first_sku(t) if sku is None else sku
     by_sku = lookup_side(t.products.select("sku", F.col("id").alias("product_id"),
                                            F.col("name").alias("product_name"), "category",
-                                           F.col("price").alias("_price"),
-                                           F.col("cost").alias("_cost")),
+                                           cents(F.col("price")).alias("_price"),
+                                           cents(F.col("cost")).alias("_cost")),
                          rows_at_most=t.row_bound("products"))
     units_by_product = lookup_side(P.units_sold_by_product(t.order_items))
     product = by_sku.where(F.col("sku") == F.lit(sku)).drop("sku")
@@ -131,7 +131,7 @@ def customer_orders_base(t: RetailTables, customer_id: int | None = None) -> Dat
                     F.count_distinct("category").alias("distinct_categories_purchased"),
                     F.max("order_created_at").alias("last_order_date"))
                .select("customer_id", computed_tier(F.col("_spend")).alias("computed_tier"),
-                       (F.col("_spend").cast("double") / F.col("_orders")).alias("avg_order_value"),
+                       (from_cents(F.col("_spend")) / F.col("_orders")).alias("avg_order_value"),
                        "distinct_categories_purchased", "last_order_date"))
     detail = P.finish_order_detail(exact)
     out = (detail.join(metrics, "customer_id").join(rank, "customer_id")
@@ -193,10 +193,10 @@ def product_lookup_flat(t: RetailTables, sku: str | None = None) -> DataFrame:
     """Statistics of one SKU from the flat line table; only sold products are ranked."""
     sku = first_sku(t) if sku is None else sku
     flat = P.order_detail_exact(t).select("sku", "category", "order_id", "customer_id",
-                                          "quantity", F.col("_unit_price").alias("unit_price"))
+                                          "quantity", "_subtotal")
     per_buyer = (flat.groupBy("sku", "category", "customer_id")
                  .agg(F.sum("quantity").alias("_units"),
-                      F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
+                      F.sum("_subtotal").alias("_revenue"),
                       F.count_distinct("order_id").alias("_orders")))
     stats = (per_buyer.groupBy("sku", "category")
              .agg(F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"),
@@ -204,7 +204,7 @@ def product_lookup_flat(t: RetailTables, sku: str | None = None) -> DataFrame:
                   F.count(F.when(F.col("_orders") >= 2, 1)).alias("_repeat")))
     stats = stats.select(
         "sku", "category", F.col("_units").cast("double").alias("total_units_sold"),
-        as_money_double(F.col("_revenue")).alias("total_revenue"),
+        from_cents(F.col("_revenue")).alias("total_revenue"),
         F.col("_buyers").cast("bigint").alias("buyer_count"),
         F.col("_repeat").cast("bigint").alias("repeat_buyer_count"),
         F.when(F.col("_buyers") > 0, F.col("_repeat") / F.col("_buyers"))

@@ -1,9 +1,10 @@
 """Retail data products built from the five base tables.
 
 Each builder takes a ``RetailTables`` and returns a DataFrame; none runs an
-action except where a rank over a whole table needs a materialized input. Money
-stays an exact decimal through every join and aggregate and becomes a double
-only in the final projection.
+action except where a rank over a whole table needs a materialized input, or a
+lookup table's row count decides a broadcast. Money travels as exact integer
+cents (longs, so sums stay in the fast fixed-width aggregation path) through
+every join and aggregate and becomes a double only in the final projection.
 
 Plan shape: line items (the largest table) join orders on ``order_id`` by a
 shuffle join; products (bounded in size) and customers are joined as broadcast
@@ -17,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions import (as_money_double, bucket_of, computed_tier, sunday_weekday,
-                                  iso_weekday, ts_literal)
+from retailflow.functions import (as_money_double, bucket_of_cents, cents, computed_tier, from_cents,
+                                  iso_weekday, sunday_weekday, ts_literal)
 from retailflow.operators.joins import lookup_side
 from retailflow.operators.ranking import global_rank
 from retailflow.sources.tables import RetailTables
@@ -37,7 +38,7 @@ def _orders(t: RetailTables) -> DataFrame:
 def _products(t: RetailTables) -> DataFrame:
     return t.products.select(F.col("id").alias("product_id"), "sku",
                              F.col("name").alias("product_name"), "category",
-                             F.col("price").alias("_price"), F.col("cost").alias("_cost"))
+                             cents(F.col("price")).alias("_price"), cents(F.col("cost")).alias("_cost"))
 
 
 def _customers(t: RetailTables) -> DataFrame:
@@ -46,20 +47,20 @@ def _customers(t: RetailTables) -> DataFrame:
                               F.col("tier").alias("customer_tier"))
 
 
-def line_amount(quantity: str = "quantity", price: str = "unit_price"):
-    """Exact line amount ``quantity * unit_price`` as a decimal."""
-    return F.col(quantity) * F.col(price)
+def line_cents(quantity: str = "quantity", price: str = "unit_price"):
+    """Exact line amount ``quantity * unit_price`` in cents."""
+    return F.col(quantity).cast("long") * cents(F.col(price))
 
 
 def order_detail_exact(t: RetailTables) -> DataFrame:
-    """Order detail with money kept as decimals (``_unit_price``, ``_subtotal``,
+    """Order detail with money kept as exact cents (``_unit_price``, ``_subtotal``,
     ``_price``, ``_cost``) for exact downstream sums."""
     items = t.order_items.select(F.col("id").alias("line_item_id"), "order_id", "product_id",
-                                 "quantity", F.col("unit_price").alias("_unit_price"))
+                                 "quantity", cents(F.col("unit_price")).alias("_unit_price"))
     lines = items.join(_orders(t), "order_id")
     lines = lines.join(lookup_side(_products(t), rows_at_most=t.row_bound("products")), "product_id")
     lines = lines.join(lookup_side(_customers(t), rows_at_most=t.row_bound("customers")), "customer_id")
-    return lines.withColumn("_subtotal", F.col("quantity") * F.col("_unit_price"))
+    return lines.withColumn("_subtotal", F.col("quantity").cast("long") * F.col("_unit_price"))
 
 
 def finish_order_detail(exact: DataFrame) -> DataFrame:
@@ -68,14 +69,14 @@ def finish_order_detail(exact: DataFrame) -> DataFrame:
     return exact.select(
         "line_item_id", "order_id", "customer_id", "status", "order_created_at",
         "order_updated_at", "product_id", "quantity",
-        as_money_double(unit_price).alias("unit_price"),
-        as_money_double(F.col("_subtotal")).alias("subtotal"),
+        from_cents(unit_price).alias("unit_price"),
+        from_cents(F.col("_subtotal")).alias("subtotal"),
         "sku", "product_name", "category",
-        as_money_double(F.col("_price")).alias("current_price"),
+        from_cents(F.col("_price")).alias("current_price"),
         "customer_email", "customer_tier",
-        as_money_double(F.col("_cost")).alias("unit_cost"),
-        as_money_double(margin * F.col("quantity")).alias("line_margin"),
-        F.when(unit_price > 0, margin.cast("double") / unit_price.cast("double"))
+        from_cents(F.col("_cost")).alias("unit_cost"),
+        from_cents(margin * F.col("quantity")).alias("line_margin"),
+        F.when(unit_price > 0, from_cents(margin) / from_cents(unit_price))
          .otherwise(F.lit(0.0)).alias("margin_pct"),
     )
 
@@ -98,15 +99,15 @@ def order_summary(t: RetailTables) -> DataFrame:
     """One row per order that has lines: totals, counts, status, dates, tier."""
     return order_summary_exact(t).select(
         "order_id", "customer_id", "status", "order_created_at", "order_updated_at",
-        "customer_tier", as_money_double(F.col("_order_total")).alias("order_total"),
+        "customer_tier", from_cents(F.col("_order_total")).alias("order_total"),
         "total_items", "line_item_count")
 
 
 def histogram_of_totals(orders: DataFrame, total: str, width: int = BUCKET_WIDTH) -> DataFrame:
-    """Buckets of exact order totals: bucket, order_count, total_revenue."""
-    return (orders.groupBy(bucket_of(F.col(total), width).alias("bucket"))
+    """Buckets of order totals given in cents: bucket, order_count, total_revenue."""
+    return (orders.groupBy(bucket_of_cents(F.col(total), width).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("order_count"),
-                 as_money_double(F.sum(total)).alias("total_revenue")))
+                 from_cents(F.sum(total)).alias("total_revenue")))
 
 
 def trailing_window(ts: str, as_of: str, days: int, strict: bool = False):
@@ -149,8 +150,8 @@ def inventory_position(t: RetailTables) -> DataFrame:
     sold = F.coalesce(F.col("_units"), F.lit(0))
     return stock.select(
         "product_id", "warehouse_id", "quantity", "updated_at", "sku", "product_name", "category",
-        as_money_double(F.col("_price")).alias("price"),
-        as_money_double(F.col("_cost")).alias("cost"),
+        from_cents(F.col("_price")).alias("price"),
+        from_cents(F.col("_cost")).alias("cost"),
         sold.cast("double").alias("total_units_sold"),
         F.when(sold > 0, F.col("quantity") / sold).alias("stock_to_sales_ratio"))
 
@@ -164,7 +165,7 @@ def product_sales(lines: DataFrame) -> DataFrame:
     """
     per_buyer = (lines.groupBy("product_id", "customer_id")
                  .agg(F.sum("quantity").alias("_units"),
-                      F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
+                      F.sum(line_cents()).alias("_revenue"),
                       F.count_distinct("order_id").alias("_orders")))
     return (per_buyer.groupBy("product_id")
             .agg(F.sum("_units").cast("bigint").alias("_units"),
@@ -191,7 +192,7 @@ def finish_product_stats(products: DataFrame, stats: DataFrame) -> DataFrame:
     out = joined.select(
         "*",
         F.coalesce(F.col("_units"), F.lit(0)).cast("double").alias("total_units_sold"),
-        as_money_double(F.coalesce(F.col("_revenue"), F.lit(0))).alias("total_revenue"),
+        from_cents(F.coalesce(F.col("_revenue"), F.lit(0))).alias("total_revenue"),
         buyers.cast("bigint").alias("buyer_count"),
         repeat.cast("bigint").alias("repeat_buyer_count"),
         F.when(buyers > 0, repeat / buyers).otherwise(F.lit(0.0)).alias("repeat_buyer_rate"))
@@ -223,7 +224,7 @@ def customer_profile_unranked(t: RetailTables) -> DataFrame:
                                rows_at_most=t.row_bound("products")), "product_id", "left"))
     # Two-level aggregate instead of a distinct count: (customer, category) first.
     per_category = (lines.groupBy("customer_id", "category")
-                    .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_spend")))
+                    .agg(F.sum(line_cents()).alias("_spend")))
     line_stats = (per_category.groupBy("customer_id")
                   .agg(F.sum("_spend").alias("_spend"),
                        F.count("category").alias("distinct_categories_purchased")))
@@ -231,15 +232,15 @@ def customer_profile_unranked(t: RetailTables) -> DataFrame:
                                    "created_at")
     profile = (customers.join(order_stats, "customer_id", "left")
                .join(line_stats, "customer_id", "left"))
-    spend = F.coalesce(F.col("_spend"), F.lit(0).cast("decimal(10,2)"))
+    spend = F.coalesce(F.col("_spend"), F.lit(0).cast("long"))
     orders_n = F.coalesce(F.col("lifetime_order_count"), F.lit(0))
     return profile.select(
         "customer_id", "email", "name", "tier", "created_at",
         orders_n.cast("bigint").alias("lifetime_order_count"),
         spend.alias("_spend_exact"),
-        as_money_double(spend).alias("lifetime_spend"),
+        from_cents(spend).alias("lifetime_spend"),
         computed_tier(spend).alias("computed_tier"),
-        F.when(orders_n > 0, spend.cast("double") / orders_n).alias("avg_order_value"),
+        F.when(orders_n > 0, from_cents(spend) / orders_n).alias("avg_order_value"),
         F.coalesce(F.col("distinct_categories_purchased"), F.lit(0))
          .cast("bigint").alias("distinct_categories_purchased"),
         "last_order_date")
@@ -267,7 +268,7 @@ def customer_order_activity(t: RetailTables) -> DataFrame:
 def sales_by_weekday(exact_detail: DataFrame, weekday) -> DataFrame:
     return (exact_detail.groupBy("category", "customer_tier",
                                  weekday(F.col("order_created_at")).alias("day_of_week"))
-            .agg(as_money_double(F.sum("_subtotal")).alias("revenue"),
+            .agg(from_cents(F.sum("_subtotal")).alias("revenue"),
                  F.count(F.lit(1)).alias("line_item_count")))
 
 
@@ -284,7 +285,7 @@ def sales_by_dim_iso(t: RetailTables) -> DataFrame:
 def order_totals_exact(t: RetailTables) -> DataFrame:
     lines = t.order_items.select("order_id", "quantity", "unit_price")
     per_order = (lines.groupBy("order_id")
-                 .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_order_total")))
+                 .agg(F.sum(line_cents()).alias("_order_total")))
     orders = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id",
                                   F.col("created_at").alias("order_created_at"))
     customers = t.customers.select(F.col("id").alias("customer_id"),
@@ -297,19 +298,19 @@ def order_totals(t: RetailTables) -> DataFrame:
     """One row per order with lines and an existing customer, with its exact total."""
     return order_totals_exact(t).select(
         "order_id", "customer_id", "customer_tier", "order_created_at",
-        as_money_double(F.col("_order_total")).alias("order_total"))
+        from_cents(F.col("_order_total")).alias("order_total"))
 
 
 def customer_spend(t: RetailTables) -> DataFrame:
-    """Exact spend per customer over lines joined to their order."""
+    """Exact spend per customer, in cents, over lines joined to their order."""
     return (t.order_items.select("order_id", "quantity", "unit_price")
             .join(t.shop_orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id")
             .groupBy("customer_id")
-            .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_spend")))
+            .agg(F.sum(line_cents()).alias("_spend")))
 
 
 def customer_rank(t: RetailTables) -> DataFrame:
     """Rank of buying customers by lifetime spend; customers without lines are absent."""
     ranked = global_rank(customer_spend(t), "_spend", "spend_rank")
-    return ranked.select("customer_id", as_money_double(F.col("_spend")).alias("total_spend"),
+    return ranked.select("customer_id", from_cents(F.col("_spend")).alias("total_spend"),
                          "spend_rank")

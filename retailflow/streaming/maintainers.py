@@ -74,7 +74,7 @@ class SalesByDim:
             detail = _having(detail, "line_item_id", lines)
         return (detail.groupBy("category", "customer_tier",
                                sunday_weekday(F.col("order_created_at")).alias("day_of_week"))
-                .agg((F.sum("_subtotal") * sign).alias("revenue_exact"),
+                .agg((F.sum("_subtotal") * sign).alias("revenue_cents"),
                      (F.count(F.lit(1)) * sign).alias("line_item_count")))
 
     def initial(self, t: RetailTables) -> DataFrame:
@@ -85,7 +85,7 @@ class SalesByDim:
         lines = touched_lines(old, new, changes)
         delta = self._partials(new, lines, 1).unionByName(self._partials(old, lines, -1))
         merged = (previous.unionByName(delta).groupBy(*self.GROUP)
-                  .agg(F.sum("revenue_exact").alias("revenue_exact"),
+                  .agg(F.sum("revenue_cents").alias("revenue_cents"),
                        F.sum("line_item_count").alias("line_item_count")))
         # Groups left with no lines are deleted.
         return merged.where(F.col("line_item_count") != 0)
@@ -93,7 +93,7 @@ class SalesByDim:
     @staticmethod
     def finish(partials: DataFrame) -> DataFrame:
         return partials.select("category", "customer_tier", "day_of_week",
-                               F.col("revenue_exact").cast("double").alias("revenue"),
+                               (F.col("revenue_cents").cast("double") / 100.0).alias("revenue"),
                                F.col("line_item_count").cast("bigint").alias("line_item_count"))
 
 
@@ -125,7 +125,7 @@ class CustomerProfile:
         kept = _lacking(previous.select(*PROFILE_COLUMNS), "customer_id", touched)
         current = kept.unionByName(fresh)
         # Spend came from exact cents, so the double converts back exactly.
-        spend = F.col("lifetime_spend").cast("decimal(38,2)")
+        spend = F.round(F.col("lifetime_spend") * 100).cast("long")
         ranked = global_rank(current.withColumn("_spend", spend), "_spend", "spend_rank")
         return ranked.drop("_spend")
 

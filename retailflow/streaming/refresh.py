@@ -59,7 +59,7 @@ def refresh_data_products(t: RetailTables, root: str, as_of: str = P.DEFAULT_AS_
                           F.count(F.lit(1)).alias("line_item_count")))
     publish("order_summary", summary_exact.select(
         "order_id", "customer_id", "status", "order_created_at", "order_updated_at", "customer_tier",
-        F.col("_order_total").cast("double").alias("order_total"), "total_items", "line_item_count"))
+        (F.col("_order_total").cast("double") / 100.0).alias("order_total"), "total_items", "line_item_count"))
     recent = summary_exact.where(P.trailing_window("order_created_at", as_of, P.HISTOGRAM_WINDOW_DAYS))
     publish("revenue_histogram", P.histogram_of_totals(recent, "_order_total"))
     publish("sales_by_dim", P.sales_by_weekday(exact, sunday_weekday))
