@@ -12,8 +12,8 @@ from retailflow.functions import cents, epoch_ms_or_zero, from_cents, is_json_ob
 from retailflow.operators.changes import apply_changes, change_feed, keyed_upserts, vanished_keys
 from retailflow.operators.dedup import latest_by_key
 from retailflow.plans import products as P
-from retailflow.sources.changes import (distinct_log, image_timestamp_texts, typed_image,
-                                        valid_changes)
+from retailflow.sources.changes import (distinct_log, image_fields, image_timestamp_texts,
+                                        valid_changes, with_parsed_image)
 from retailflow.sources.schemas import BASE_TABLES, TABLE_KEYS
 from retailflow.sources.tables import RetailTables
 
@@ -22,8 +22,13 @@ LOG_END_AS_OF = "2025-01-15 00:00:00"
 
 def current_table(snapshot: DataFrame, change_log: DataFrame, table: str,
                   keep_deleted: bool = False) -> DataFrame:
-    """One base table with every valid change of the log applied in log order."""
-    return apply_changes(snapshot, valid_changes(change_log, table), TABLE_KEYS[table], keep_deleted)
+    """One base table with every valid change of the log applied in log order.
+
+    Redelivered copies need no removal first: they are identical and share a log
+    position, so folding by position yields the same row either way.
+    """
+    changes = valid_changes(change_log, table, distinct=False)
+    return apply_changes(snapshot, changes, TABLE_KEYS[table], keep_deleted)
 
 
 def change_counts(change_log: DataFrame) -> dict[str, int]:
@@ -38,10 +43,18 @@ def current_tables(t: RetailTables, change_log: DataFrame) -> RetailTables:
     Row bounds carry over: a current table holds at most its snapshot rows plus
     one row per change of that table.
     """
-    changes = change_counts(change_log)
-    bounds = {name: t.row_bound(name) + changes.get(name, 0) for name in BASE_TABLES}
+    counted: dict[str, int] = {}
+
+    def bound(name: str):
+        def compute() -> int:
+            if not counted:
+                counted.update(change_counts(change_log) or {"": 0})
+            return t.row_bound(name) + counted.get(name, 0)
+        return compute
+
     return RetailTables(**{name: current_table(getattr(t, name), change_log, name)
-                           for name in BASE_TABLES}, bounds=bounds)
+                           for name in BASE_TABLES},
+                        bounds={name: bound(name) for name in BASE_TABLES})
 
 
 def unwrap_envelope(change_log: DataFrame) -> DataFrame:
@@ -49,7 +62,8 @@ def unwrap_envelope(change_log: DataFrame) -> DataFrame:
     log = distinct_log(change_log.where(F.col("table_name") == "shop_orders"))
     log = log.where(F.col("op").isin("c", "u") & F.col("after").isNotNull()
                     & is_json_object(F.col("after")))
-    return log.select("seq", *typed_image(F.col("after"), "shop_orders"))
+    log = with_parsed_image(log, "after", "shop_orders", "_a")
+    return log.select("seq", *image_fields("_a", "shop_orders"))
 
 
 def latest_orders_by_version(change_log: DataFrame) -> DataFrame:

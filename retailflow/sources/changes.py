@@ -35,10 +35,18 @@ def typed_field(text: Column, dtype, ts_parser=parse_ts_or_null) -> Column:
     return text.try_cast(dtype)
 
 
-def typed_image(image: Column, table: str, ts_parser=parse_ts_or_null) -> list[Column]:
-    """Columns of ``table`` decoded from one JSON image column (struct of text)."""
-    parsed = F.from_json(image, text_schema(table))
-    return [typed_field(parsed[f.name], f.dataType, ts_parser).alias(f.name)
+def with_parsed_image(df: DataFrame, image: str, table: str, alias: str) -> DataFrame:
+    """``df`` plus ``alias``: the JSON ``image`` parsed once into a struct of text.
+
+    Parsing in its own projection keeps one JSON parse per row; the typed columns
+    then read fields of the parsed struct (see ``image_fields``).
+    """
+    return df.withColumn(alias, F.from_json(F.col(image), text_schema(table)))
+
+
+def image_fields(alias: str, table: str, ts_parser=parse_ts_or_null) -> list[Column]:
+    """Typed columns of ``table`` from a struct parsed by ``with_parsed_image``."""
+    return [typed_field(F.col(f"{alias}.{f.name}"), f.dataType, ts_parser).alias(f.name)
             for f in TABLE_SCHEMAS[table].fields]
 
 
@@ -77,24 +85,29 @@ def quarantine_broken(change_log: DataFrame) -> DataFrame:
             .select("seq", "table_name", "op", bad_field.alias("bad_field"), raw.alias("raw")))
 
 
-def valid_changes(change_log: DataFrame, table: str) -> DataFrame:
+def valid_changes(change_log: DataFrame, table: str, distinct: bool = True) -> DataFrame:
     """Decoded valid changes of one table: log fields, key columns from ``row_key``,
     and the after image's typed columns (all null for a delete).
 
     Columns: seq, txn_id, commit_ts, op, the table's columns, and ``_before`` as
-    a struct of the before image's typed columns.
+    a struct of the before image's typed columns. With ``distinct`` false,
+    redelivered copies are kept (for consumers that fold by log position).
     """
     keys = TABLE_KEYS[table]
-    log = distinct_log(change_log.where(F.col("table_name") == F.lit(table))).where(~broken_flag())
+    log = change_log.where(F.col("table_name") == F.lit(table))
+    if distinct:
+        log = distinct_log(log)
+    log = log.where(~broken_flag())
     key_schema = StructType([f for f in TABLE_SCHEMAS[table].fields if f.name in keys])
-    key_text = F.from_json(F.col("row_key"), StructType(
-        [StructField(f.name, StringType(), True) for f in key_schema.fields]))
-    after_cols = typed_image(F.col("after"), table)
-    before_cols = typed_image(F.col("before"), table)
+    log = log.withColumn("_key", F.from_json(F.col("row_key"), StructType(
+        [StructField(f.name, StringType(), True) for f in key_schema.fields])))
+    log = with_parsed_image(with_parsed_image(log, "after", table, "_a"), "before", table, "_b")
+    after_cols = image_fields("_a", table)
+    before_cols = image_fields("_b", table)
     out_cols = []
     for field, col in zip(TABLE_SCHEMAS[table].fields, after_cols):
         if field.name in keys:
-            out_cols.append(typed_field(key_text[field.name], field.dataType).alias(field.name))
+            out_cols.append(typed_field(F.col(f"_key.{field.name}"), field.dataType).alias(field.name))
         else:
             out_cols.append(col)
     return log.select("seq", "txn_id", "commit_ts", "op", *out_cols,

@@ -48,10 +48,18 @@ class RetailTables:
         return replace(self, bounds=self.bounds, **tables)
 
     def row_bound(self, name: str) -> int:
-        """An upper bound on the rows of table ``name`` (counted once, then reused)."""
-        if name not in self.bounds:
-            self.bounds[name] = getattr(self, name).count()
-        return self.bounds[name]
+        """An upper bound on the rows of table ``name``, found once, then reused.
+
+        A bound may be given as a number or as a function computing it on first
+        use; without one the table's rows are counted.
+        """
+        found = self.bounds.get(name)
+        if found is None:
+            found = getattr(self, name).count()
+        elif callable(found):
+            found = found()
+        self.bounds[name] = found
+        return found
 
 
 def scan_retail(spark: SparkSession, folder: str) -> RetailTables:

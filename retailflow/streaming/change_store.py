@@ -98,7 +98,7 @@ class ChangeStore:
             else:
                 state = initial_state(getattr(self.snapshot, table))
             if log is not None:
-                state = fold(state, valid_changes(log, table), table)
+                state = fold(state, valid_changes(log, table, distinct=False), table)
             states[table] = state
         return states
 
@@ -109,14 +109,19 @@ class ChangeStore:
         """
         found = self.manifest()
         upto_eff = found[0] if (upto is None and found) else upto
-        if upto_eff is None or upto_eff < 0:
-            received = {}
-        else:
-            rows = (self.received(upto=upto_eff).groupBy("table_name")
-                    .agg(F.count(F.lit(1)).alias("n")).collect())
-            received = {r["table_name"]: r["n"] for r in rows}
-        bounds = {t: self.snapshot.row_bound(t) + received.get(t, 0) for t in BASE_TABLES}
-        return RetailTables(**{t: live(s) for t, s in self.states(upto).items()}, bounds=bounds)
+        received: dict[str, int] = {}
+
+        def bound(name: str):
+            def compute() -> int:
+                if not received and upto_eff is not None and upto_eff >= 0:
+                    rows = (self.received(upto=upto_eff).groupBy("table_name")
+                            .agg(F.count(F.lit(1)).alias("n")).collect())
+                    received.update({r["table_name"]: r["n"] for r in rows} or {"": 0})
+                return self.snapshot.row_bound(name) + received.get(name, 0)
+            return compute
+
+        return RetailTables(**{t: live(s) for t, s in self.states(upto).items()},
+                            bounds={t: bound(t) for t in BASE_TABLES})
 
     # -- writes ------------------------------------------------------------
     def write_received(self, rows: DataFrame, batch: int, part: str = "stream") -> None:
