@@ -201,7 +201,8 @@ def product_lookup_flat(t: RetailTables, sku: str | None = None) -> DataFrame:
     stats = (per_buyer.groupBy("sku", "category")
              .agg(F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"),
                   F.count("customer_id").alias("_buyers"),
-                  F.count(F.when(F.col("_orders") >= 2, 1)).alias("_repeat")))
+                  F.count(F.when(F.col("customer_id").isNotNull() & (F.col("_orders") >= 2), 1))
+                   .alias("_repeat")))
     stats = stats.select(
         "sku", "category", F.col("_units").cast("double").alias("total_units_sold"),
         from_cents(F.col("_revenue")).alias("total_revenue"),

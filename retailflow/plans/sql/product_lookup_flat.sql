@@ -4,7 +4,7 @@ s AS (
          count(DISTINCT customer_id) AS buyers FROM flat GROUP BY sku, category),
 r AS (
   SELECT sku, category, count(*) AS repeaters FROM (
-    SELECT sku, category, customer_id FROM flat GROUP BY sku, category, customer_id
+    SELECT sku, category, customer_id FROM flat WHERE customer_id IS NOT NULL GROUP BY sku, category, customer_id
     HAVING count(DISTINCT order_id) >= 2) GROUP BY sku, category),
 ranked AS (
   SELECT s.sku, s.category, s.units::DOUBLE AS total_units_sold, s.revenue::DOUBLE AS total_revenue,

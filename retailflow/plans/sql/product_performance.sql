@@ -7,7 +7,7 @@ sales AS (
   FROM lines GROUP BY product_id),
 repeaters AS (
   SELECT product_id, count(*) AS repeat_buyers FROM (
-    SELECT product_id, customer_id FROM lines GROUP BY product_id, customer_id
+    SELECT product_id, customer_id FROM lines WHERE customer_id IS NOT NULL GROUP BY product_id, customer_id
     HAVING count(DISTINCT order_id) >= 2) GROUP BY product_id),
 stats AS (
   SELECT p.id AS product_id, p.sku, p.name, p.category, p.price::DOUBLE AS price,
