@@ -17,7 +17,7 @@ from retailflow.sources import changes, topics
 from retailflow.session import checkpoint_root
 from retailflow.sources.tables import read_table, scan_retail
 from retailflow import suite
-from retailflow.sinks import layouts, mirror
+from retailflow.sinks import layouts, mirror, upserts
 from retailflow.streaming import maintainers, refresh
 from retailflow.streaming.change_store import transaction_visibility
 from retailflow.streaming.topic_ingest import ingest_topics
@@ -236,8 +236,12 @@ def change_feed_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return current.change_feed_order_summary(scan_retail(spark, folder), _log(spark, folder))
 
 
-def serving_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return current.serving_upserts(scan_retail(spark, folder), _log(spark, folder))
+def serving_upsert_sink(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keyed upserts and deletes of order_summary; also written as upsert messages."""
+    rows = current.serving_upserts(scan_retail(spark, folder), _log(spark, folder))
+    target = target or scratch_target(spark, "order-summary-upserts")
+    upserts.write_upsert_batch(upserts.upsert_messages(rows, ["order_id"]), target, 0)
+    return rows
 
 
 def histogram_retractions(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,8 +316,11 @@ def check_row_match(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_row_match(scan_retail(spark, folder))
 
 
-def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.data_quality_suite(scan_retail(spark, folder))
+def data_quality_suite(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """Key, reference and value constraints of the snapshot; results are also
+    appended with the run time to a results table."""
+    out = checks.data_quality_suite(scan_retail(spark, folder))
+    return checks.write_check_results(out, results or scratch_target(spark, "quality-results"))
 
 
 def _probes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ stacked with ``unionByName`` into a single result.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -201,3 +202,13 @@ def data_quality_suite(t: RetailTables) -> DataFrame:
     ]
     return _stack([df.select(F.lit(name).alias("check_name"), (F.col("v") == 0).alias("passed"),
                              F.col("v").cast("bigint").alias("violations")) for name, df in checks])
+
+
+def write_check_results(results: DataFrame, path: str) -> DataFrame:
+    """Append check rows with the run id and time to a results table; return
+    this run's rows as read back, so the checks are computed only once."""
+    run_id = uuid.uuid4().hex
+    (results.withColumn("run_id", F.lit(run_id)).withColumn("run_at", F.current_timestamp())
+     .write.mode("append").parquet(path))
+    written = results.sparkSession.read.parquet(path)
+    return written.where(F.col("run_id") == run_id).select(*results.columns)

@@ -122,6 +122,8 @@ class CdcSync:
                 previous = m.initial(store.tables(upto=-1))
             else:
                 previous = self.spark.read.parquet(versions.version_path(self.target + "/products", m.name, prev_version))
+            if hasattr(m, "store"):
+                m.store, m.version = store, version
             result = m.update(previous, old, new, changes)
             versions.write_version(result, self.target + "/products", m.name, version)
             written[key] = version

@@ -199,4 +199,60 @@ class InventoryPosition:
         return keyed_upserts(previous, current, ["product_id", "warehouse_id"])
 
 
-ALL = {m.name: m for m in (SalesByDim(), CustomerProfile(), ProductPerformance(), InventoryPosition())}
+
+
+
+class SpendPartials:
+    """Net spend change per customer and commit day from the order-line changes of
+    each micro-batch, merged into a table of mergeable partial sums (cents).
+
+    A change whose log position was received by an earlier batch (a redelivery)
+    is skipped, so partials never overcount; a retried batch recomputes its
+    version from the same previous one. A line whose order has not been seen yet
+    stays pending under its order id until a later batch names the order's
+    customer. Lifetime spend = snapshot spend + the sum of the partials (see
+    ``retailflow.plans.current.customer_spend_merged``).
+    """
+
+    name = "customer_spend_partials"
+    store = None
+    version = 0
+
+    def initial(self, t: RetailTables) -> DataFrame:
+        return t.customers.sparkSession.createDataFrame(
+            [], "customer_id bigint, commit_day date, delta_cents bigint, changes bigint, "
+                "pending_order bigint")
+
+    def update(self, previous: DataFrame, old: RetailTables, new: RetailTables,
+               changes: dict[str, DataFrame]) -> DataFrame:
+        from retailflow.plans.current import line_effects, order_owner
+        store, version = self.store, self.version
+        batch = store.received(after=version - 1, upto=version)
+        earlier = store.received(upto=version - 1).select("seq").distinct()
+        fresh = batch.join(earlier, "seq", "left_anti")
+        effects = (line_effects(fresh).dropDuplicates(["seq"])
+                   .groupBy("order_id", F.to_date("commit_ts").alias("commit_day"))
+                   .agg(F.sum("_effect").alias("delta_cents"), F.count(F.lit(1)).alias("changes")))
+        waiting = (previous.where(F.col("pending_order").isNotNull())
+                   .select(F.col("pending_order").alias("order_id"), "commit_day", "delta_cents", "changes"))
+        owners = order_owner(store.snapshot, store.received(upto=version))
+        placed = effects.unionByName(waiting).join(owners, "order_id", "left")
+        resolved = placed.where(F.col("customer_id").isNotNull()).select(
+            "customer_id", "commit_day", "delta_cents", "changes", F.lit(None).cast("bigint").alias("pending_order"))
+        pending = placed.where(F.col("customer_id").isNull()).select(
+            "customer_id", "commit_day", "delta_cents", "changes", F.col("order_id").alias("pending_order"))
+        merged = (previous.where(F.col("pending_order").isNull()).unionByName(resolved)
+                  .groupBy("customer_id", "commit_day")
+                  .agg(F.sum("delta_cents").alias("delta_cents"), F.sum("changes").alias("changes"))
+                  .withColumn("pending_order", F.lit(None).cast("bigint")))
+        return merged.unionByName(pending)
+
+    @staticmethod
+    def finish(partials: DataFrame) -> DataFrame:
+        return partials.where(F.col("pending_order").isNull()).select(
+            "customer_id", "commit_day", (F.col("delta_cents").cast("double") / 100.0).alias("spend_delta"),
+            F.col("changes").cast("bigint").alias("changes"))
+
+
+ALL = {m.name: m for m in (SalesByDim(), CustomerProfile(), ProductPerformance(), InventoryPosition(),
+                           SpendPartials())}

@@ -179,3 +179,15 @@ def test_json_object_detection(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["o"] for r in df.select(is_json_object(F.col("t")).alias("o")).collect()]
     assert got == [True, True, False, False, False, False, False, False, False]
+
+
+def test_upsert_messages_round_trip(spark, tmp_path):
+    from retailflow.sinks.upserts import read_upserted, upsert_messages, write_upsert_batch
+    old = spark.createDataFrame([(1, "a", 1.5), (2, "b", 2.0), (3, "c", None)], "k long, s string, x double")
+    new = spark.createDataFrame([(1, "a", 1.5), (2, "bb", 2.0), (4, "d", 4.0)], "k long, s string, x double")
+    msgs = upsert_messages(keyed_upserts(old, new, ["k"]), ["k"])
+    root = str(tmp_path / "upserts")
+    write_upsert_batch(msgs, root, 0)
+    write_upsert_batch(msgs, root, 0)  # a retried batch replaces its own messages
+    state = read_upserted(spark, root, new.schema, ["k"], initial=old)
+    assert_same_rows(state.toPandas(), new.toPandas())

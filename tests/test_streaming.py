@@ -109,6 +109,10 @@ def test_maintained_product_equals_recompute(spark, streamed, name):
     got = streamed.product(name)
     if name == "sales_by_dim":
         got, want = M.SalesByDim.finish(got), P.sales_by_dim(cur)
+    elif name == "customer_spend_partials":
+        log = read_table(spark, folder(SF), "change_log")
+        got = M.SpendPartials.finish(got)
+        want = C.customer_spend_partials(scan_retail(spark, folder(SF)), log)
     elif name == "customer_profile":
         want = P.customer_profile(cur).select(*got.columns)
     elif name == "product_performance":
