@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailflow.functions import cents, epoch_ms_or_zero, from_cents, is_json_object, iso_or_zero, utc_date
 from retailflow.operators.changes import apply_changes, change_feed, keyed_upserts, vanished_keys
 from retailflow.operators.dedup import latest_by_key
+from retailflow.operators.joins import lookup_side
 from retailflow.plans import products as P
 from retailflow.sources.changes import (distinct_log, image_fields, image_timestamp_texts,
                                         valid_changes, with_parsed_image)
@@ -115,7 +116,8 @@ def order_detail_price_fanout(t: RetailTables, change_log: DataFrame) -> DataFra
     before = t.products.select(F.col("id").alias("product_id"), F.col("price").alias("old_price"))
     changed = before.join(now, "product_id").where(~F.col("old_price").eqNullSafe(F.col("current_price")))
     lines = t.order_items.select(F.col("id").alias("line_item_id"), "product_id", "unit_price")
-    return lines.join(F.broadcast(changed), "product_id").select(
+    changed = lookup_side(changed)
+    return lines.join(changed, "product_id").select(
         "line_item_id", "product_id", "unit_price", "old_price", "current_price")
 
 

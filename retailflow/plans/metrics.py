@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.operators.joins import lookup_side
+
 SERVING_PATHS = ["maintained_view", "olap_via_views", "olap_direct"]
 ALL_PATHS = ["base_oltp", "maintained_view", "olap_via_views", "olap_direct"]
 LAG_CAP_MS = 30_000.0
@@ -70,8 +72,8 @@ def reaction_time(timings: DataFrame, intervals: DataFrame, commits: DataFrame,
     stats = latency_stats(timings).where(F.col("runs") > 0)
     fresh = freshness_summary(commits, arrivals).select("path", F.col("median_ms").alias("_fresh"))
     waits = intervals.select("query", "path", "interval_ms").distinct()
-    rows = (stats.join(F.broadcast(fresh), "path", "left")
-            .join(F.broadcast(waits), ["query", "path"], "left"))
+    rows = (stats.join(lookup_side(fresh), "path", "left")
+            .join(lookup_side(waits), ["query", "path"], "left"))
     freshness = F.when(F.col("path") == "base_oltp", F.lit(0.0)).otherwise(F.coalesce(F.col("_fresh"), F.lit(0.0)))
     wait = F.coalesce(F.col("interval_ms") / 2.0, F.lit(0.0))
     out = rows.select("query", "path", freshness.alias("freshness_ms"), wait.alias("batch_wait_ms"),

@@ -64,7 +64,7 @@ def inventory_lookup_base(t: RetailTables, sku: str | None = None) -> DataFrame:
     product = (t.products.where(F.col("sku") == F.lit(sku))
                .select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                        "category", cents(F.col("price")).alias("_price"), cents(F.col("cost")).alias("_cost")))
-    product = F.broadcast(product)  # rows of one SKU: bounded by the SKU's uniqueness
+    product = lookup_side(product)
     units = (t.order_items.join(product.select("product_id"), "product_id", "left_semi")
              .groupBy("product_id").agg(F.sum("quantity").alias("_units")))
     stock = t.inventory.join(product, "product_id").join(units, "product_id", "left")
@@ -181,8 +181,9 @@ def product_lookup_base(t: RetailTables, sku: str | None = None) -> DataFrame:
     in the SKU's category (the rank needs nothing else)."""
     sku = first_sku(t) if sku is None else sku
     categories = t.products.where(F.col("sku") == F.lit(sku)).select("category").distinct()
-    peers = t.products.join(F.broadcast(categories), "category", "left_semi")
-    peer_ids = F.broadcast(peers.select(F.col("id").alias("product_id")))
+    bound = t.row_bound("products")
+    peers = t.products.join(lookup_side(categories, rows_at_most=bound), "category", "left_semi")
+    peer_ids = lookup_side(peers.select(F.col("id").alias("product_id")), rows_at_most=bound)
     items = t.order_items.join(peer_ids, "product_id", "left_semi")
     narrowed = t.with_tables(products=peers, order_items=items)
     return (P.product_performance(narrowed).where(F.col("sku") == F.lit(sku))
