@@ -244,6 +244,25 @@ def serving_upsert_sink(spark: SparkSession, folder: str, target: str | None = N
     return rows
 
 
+def histogram_served(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Revenue histogram as a keyed consumer of the upsert sink holds it: the snapshot's
+    buckets delivered whole, then the upserts and deletes for the window at the log's
+    end; read back latest per bucket by arrival, deletes applied, sorted by bucket."""
+    old, new = current.histogram_states(scan_retail(spark, folder), _log(spark, folder))
+    target = target or scratch_target(spark, "histogram-served")
+    return upserts.deliver_and_read(spark, old, new, ["bucket"], target).orderBy("bucket")
+
+
+def sales_by_dim_served(spark: SparkSession, folder: str, target: str | None = None,
+                        iso: bool = False) -> DataFrame:
+    """Sales by category, tier and weekday as delivered through the upsert sink:
+    snapshot groups first, then the keyed changes the change log makes to them."""
+    old, new = current.sales_by_dim_states(scan_retail(spark, folder), _log(spark, folder), iso)
+    target = target or scratch_target(spark, "sales-by-dim-served")
+    keys = ["category", "customer_tier", "day_of_week"]
+    return upserts.deliver_and_read(spark, old, new, keys, target).orderBy(*keys)
+
+
 def histogram_retractions(spark: SparkSession, folder: str) -> DataFrame:
     return current.histogram_retractions(scan_retail(spark, folder), _log(spark, folder))
 

@@ -58,12 +58,17 @@ def keyed_upserts(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     row. ``old`` and ``new`` hold one row per key."""
     keys = list(keys)
     values = [c for c in new.columns if c not in keys]
-    o = old.select(*keys, F.struct(*values).alias("_old"))
+    o = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys], F.struct(*values).alias("_old"))
     n = new.select(*keys, F.struct(*values).alias("_new"))
-    both = o.join(n, keys, "full_outer")
+    # Null-safe: a key with a null part (a group of unknown category, say) is still
+    # one key, so it must pair with itself rather than come out as a delete plus an upsert.
+    same_key = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys]
+    both = o.join(n, same_key, "full_outer")
     changed = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
-    op = F.when(F.col("_new").isNull(), F.lit("d")).otherwise(F.lit("u"))
-    return changed.select(*keys, op.alias("op"),
+    gone = F.col("_new").isNull()
+    op = F.when(gone, F.lit("d")).otherwise(F.lit("u"))
+    key_cols = [F.when(gone, F.col(f"_old_{k}")).otherwise(F.col(k)).alias(k) for k in keys]
+    return changed.select(*key_cols, op.alias("op"),
                           *[F.col("_new")[c].alias(c) for c in values])
 
 

@@ -108,6 +108,20 @@ def histogram_retractions(t: RetailTables, change_log: DataFrame,
     return vanished_keys(old, new, ["bucket"])
 
 
+def histogram_states(t: RetailTables, change_log: DataFrame, old_as_of: str = P.DEFAULT_AS_OF,
+                     new_as_of: str = LOG_END_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """The revenue histogram over the snapshot, and over the current tables at the log's end."""
+    return (P.revenue_histogram(t, old_as_of),
+            P.revenue_histogram(current_tables(t, change_log), new_as_of))
+
+
+def sales_by_dim_states(t: RetailTables, change_log: DataFrame,
+                        iso: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Sales by category, tier and weekday over the snapshot and over the current tables."""
+    plan = P.sales_by_dim_iso if iso else P.sales_by_dim
+    return plan(t), plan(current_tables(t, change_log))
+
+
 def order_detail_price_fanout(t: RetailTables, change_log: DataFrame) -> DataFrame:
     """Snapshot lines of products whose price changed, with old and current price
     beside the line's own locked unit_price."""

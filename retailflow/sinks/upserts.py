@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retailflow.operators.changes import keyed_upserts
 from retailflow.operators.dedup import latest_by_key
 
 
@@ -44,3 +45,17 @@ def read_upserted(spark: SparkSession, root: str, schema: StructType, keys: Sequ
                            F.struct(*base.columns).alias("_row")).unionByName(rows)
     latest = latest_by_key(rows, "key", "_order")
     return latest.where(F.col("op") != "d").select("_row.*")
+
+
+def deliver_and_read(spark: SparkSession, old: DataFrame, new: DataFrame, keys: Sequence[str],
+                     root: str) -> DataFrame:
+    """Deliver ``old`` whole as batch 0 and the keyed changes to ``new`` as batch 1,
+    then read back the state a keyed consumer of ``root`` holds.
+
+    Only changed keys travel in batch 1, so its size follows the change, not the
+    table; the read is one shuffle on the key.
+    """
+    keys = list(keys)
+    write_upsert_batch(upsert_messages(old.withColumn("op", F.lit("u")), keys), root, 0)
+    write_upsert_batch(upsert_messages(keyed_upserts(old, new, keys), keys), root, 1)
+    return read_upserted(spark, root, new.schema, keys)
