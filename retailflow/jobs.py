@@ -412,6 +412,18 @@ def inventory_position_incremental(spark: SparkSession, folder: str, target: str
     return _maintained(spark, folder, maintainers.InventoryPosition(), target)
 
 
+def stock_position_upserts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keyed upserts and deletes of stock positions (product, warehouse) that the
+    inventory maintainer emits per micro-batch while the change log streams in; a
+    keyed consumer replaying them in batch order onto the snapshot positions holds
+    the maintained state."""
+    m = maintainers.InventoryPosition()
+    target = target or scratch_target(spark, "stock-position-upserts")
+    sync = sync_changes(spark, scan_retail(spark, folder), stream_source_path(folder, "change_log"),
+                        target, maintainers=[m])
+    return sync.upsert_log(m.name).orderBy("batch_version", "product_id", "warehouse_id")
+
+
 def mirror_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean mirrors of the snapshot with rejected rows quarantined; counts per table."""
     target = target or scratch_target(spark, "mirror")

@@ -161,6 +161,15 @@ class CdcSync:
         v = found[1]["tables"][f"products/{name}"]
         return self.spark.read.parquet(versions.version_path(self.target + "/products", name, v))
 
+    def upsert_log(self, name: str) -> DataFrame:
+        """Every keyed upsert and delete a maintainer emitted, with the batch version
+        that emitted it, up to the committed version (a batch that died before its
+        commit is rewritten by its retry and never read)."""
+        found = self.store.manifest()
+        v = found[1]["tables"][f"upserts/{name}"]
+        rows = self.spark.read.parquet(f"{self.target}/upserts/{name}")
+        return rows.withColumnRenamed("v", "batch_version").where(F.col("batch_version") <= F.lit(v))
+
     def summary(self) -> DataFrame:
         return summary(self.store)
 

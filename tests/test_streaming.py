@@ -5,6 +5,7 @@ full recompute; no committed version shows part of a transaction."""
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,26 @@ def test_maintained_product_equals_recompute(spark, streamed, name):
 def test_stock_upserts_reach_the_new_state(spark, streamed):
     last, payload = streamed.store.manifest()
     assert "upserts/inventory_position" in payload["tables"]
+
+
+def test_stock_upsert_log_replays_to_the_maintained_state(spark, streamed):
+    log = streamed.upsert_log("inventory_position").toPandas()
+    assert log["batch_version"].nunique() >= 2
+    keys = ["product_id", "warehouse_id"]
+    values = [c for c in log.columns if c not in keys + ["op", "batch_version"]]
+    # Brute-force keyed consumer: start from the snapshot positions, apply each
+    # message in batch order.
+    columns = list(M.POSITION_COLUMNS)
+    snapshot = M.InventoryPosition().initial(scan_retail(spark, folder(SF))).toPandas()
+    state = {(r["product_id"], r["warehouse_id"]): tuple(r[c] for c in columns)
+             for r in snapshot.to_dict("records")}
+    for row in log.sort_values("batch_version", kind="stable").to_dict("records"):
+        key = (row["product_id"], row["warehouse_id"])
+        if row["op"] == "d":
+            state.pop(key, None)
+        else:
+            state[key] = tuple(row[c] for c in columns)
+    replayed = pd.DataFrame(list(state.values()), columns=columns)
+    maintained = streamed.product("inventory_position").select(*columns).toPandas()
+    assert set(values) <= set(columns)
+    assert_same_rows(replayed, maintained)
