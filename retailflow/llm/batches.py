@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of input handled at once; a longer single text is handled alone.
 BATCH_BYTES = 8 << 20
+#: The same where numpy arrays of many times the text's size are made of it.
+ARRAY_BYTES = 2 << 20
 
 
 def pieces_of(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -19,11 +21,11 @@ def pieces_of(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.Re
         yield batch.slice(at, rows)
 
 
-def map_texts(df: DataFrame, column: str, added: str, function: Callable[[list], list[pa.Array]]) -> DataFrame:
+def map_texts(df: DataFrame, column: str, added: str, function: Callable[[list], list[pa.Array]], arrays: bool = False) -> DataFrame:
     """Add columns computed from one column's values; existing columns of those names are replaced.
 
     added: the new columns as a schema string. function: from a list of values to
-    one Arrow array for each new column.
+    one Arrow array for each new column. arrays: give it an Arrow array instead of a list.
     """
     new = StructType.fromDDL(added)
     source = df.withColumn("_given", df[column]).drop(*new.names)
@@ -32,8 +34,9 @@ def map_texts(df: DataFrame, column: str, added: str, function: Callable[[list],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces_of(batch):
-                given = part.column(part.num_columns - 1).to_pylist()
+            for part in pieces_of(batch, ARRAY_BYTES if arrays else BATCH_BYTES):
+                given = part.column(part.num_columns - 1)
+                given = given if arrays else given.to_pylist()
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *function(given)], names=schema.names)
 
     return source.select(*[source[f.name] for f in kept], "_given").mapInArrow(run, schema)

@@ -31,8 +31,14 @@ PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+
 #: Characters beyond those whose classes PIECES knows; texts with them are split by the library.
 UNUSUAL = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0377\u0400-\u052f\u2010-\u2027\u20a0-\u20bf\u3040-\u3096\u30a1-\u30fa\u4e00-\u9fff\uac00-\ud7a3]")
 
-#: Pieces remembered by a worker before it starts over; bounds its memory.
-MEMORY = 400_000
+#: A space amid white space: the run around it falls into pieces as a whole.
+BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
+
+#: Bits of a token id where two are packed in one integer.
+WIDTH = 20
+
+#: Words remembered by a worker before it starts over; bounds its memory.
+MEMORY = 1_000_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -50,16 +56,21 @@ def split_pieces(text: str) -> list[str]:
     return [text[a:b] for _, (a, b) in found]
 
 
+def words_apart(text: str) -> list[str] | None:
+    """The text cut at its spaces, if each part with the space before it splits on its own; else None."""
+    return None if BLANK_RUN.search(text) else text.split(" ")
+
+
 class Remembered(dict):
     """A dict that computes missing values, and empties itself when it is full."""
 
-    def __init__(self, compute, limit: int = MEMORY, longest: int = 200):
+    def __init__(self, compute, limit: int = MEMORY):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(key) <= self.longest:
+        if isinstance(key, int) or len(key) <= 200:
             if len(self) >= self.limit:
                 self.clear()
             self[key] = value
@@ -79,37 +90,52 @@ class BytePairCoder:
         raw = {k: bytes(of[c] for c in k) for k in spec["model"]["vocab"]}
         self.ids = {raw[k]: i for k, i in spec["model"]["vocab"].items()}
         self.strings = {i: b for b, i in self.ids.items()}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        #: Rank of the merge of two tokens, by both ids in one integer; and the id that each merge makes.
+        self.ranks: dict[int, int] = {}
+        self.merged: list[int] = []
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges.setdefault((self.ids[raw[a]], self.ids[raw[b]]), (rank, self.ids[raw[a] + raw[b]]))
+            self.ranks.setdefault(self.ids[raw[a]] << WIDTH | self.ids[raw[b]], rank)
+            self.merged.append(self.ids[raw[a] + raw[b]])
         self.bytes = [self.ids[bytes([b])] for b in range(256)]
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.strings |= {i: s.encode() for s, i in self.added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.split = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.added else None
-        self.packed = Remembered(lambda piece: struct.pack(f"<{len(ids := self.merge(piece.encode()))}I", *ids))
+        self.following = Remembered(lambda word: self.pack(" " + word))
+        longest = max(self.strings) + 1
+        self.lengths = np.array([len(self.strings.get(i, b"")) for i in range(longest)])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(self.strings.get(i, b"") for i in range(longest)), np.uint8)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        symbols: list[int | None] = [self.bytes[b] for b in piece]
-        n, merges = len(symbols), self.merges
+        symbols, ranks, merged = [self.bytes[b] for b in piece], self.ranks, self.merged
+        n = len(symbols)
+        queue = [r << 32 | i for i in range(n - 1) if (r := ranks.get(symbols[i] << WIDTH | symbols[i + 1])) is not None]
+        if not queue:
+            return symbols
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = [(*m, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (m := merges.get(pair))]
         heapq.heapify(queue)
         while queue:
-            _, merged, i = heapq.heappop(queue)
-            if symbols[i] is None or (j := after[i]) >= n or merges.get((symbols[i], symbols[j]), (0, -1))[1] != merged:
+            first = heapq.heappop(queue)
+            rank, i = first >> 32, first & 0xFFFFFFFF
+            if symbols[i] < 0 or (j := after[i]) >= n or ranks.get(symbols[i] << WIDTH | symbols[j]) != rank:
                 continue  # stale: one of the two symbols has been merged meanwhile
-            symbols[i], symbols[j] = merged, None
+            symbols[i] = whole = merged[rank]
+            symbols[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if m := merges.get((merged, symbols[k])):
-                    heapq.heappush(queue, (*m, i))
-            if (h := before[i]) >= 0 and (m := merges.get((symbols[h], merged))):
-                heapq.heappush(queue, (*m, h))
-        return [s for s in symbols if s is not None]
+                if (r := ranks.get(whole << WIDTH | symbols[k])) is not None:
+                    heapq.heappush(queue, r << 32 | i)
+            if (h := before[i]) >= 0 and (r := ranks.get(symbols[h] << WIDTH | whole)) is not None:
+                heapq.heappush(queue, r << 32 | h)
+        return [s for s in symbols if s >= 0]
+
+    def pack(self, text: str) -> bytes:
+        ids = [i for piece in split_pieces(text) for i in self.merge(piece.encode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def parts(self, text: str) -> Iterator[tuple[str, int | None]]:
         """Runs of ordinary text, and added tokens with their ids."""
@@ -122,18 +148,28 @@ class BytePairCoder:
 
     def encode_packed(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(
-            b"".join(map(self.packed.__getitem__, split_pieces(part))) if token is None else struct.pack("<I", token)
-            for part, token in self.parts(text)
-        )
+        packed = []
+        for part, token in self.parts(text):
+            if token is not None:
+                packed.append(struct.pack("<I", token))
+            elif (words := words_apart(part)) is None:
+                packed.append(self.pack(part))
+            else:
+                packed.append(self.pack(words[0]))
+                packed.extend(map(self.following.__getitem__, words[1:]))
+        return b"".join(packed)
 
     def encode(self, text: str) -> list[int]:
         packed = self.encode_packed(text)
         return list(struct.unpack(f"<{len(packed) // 4}I", packed))
 
     def decode(self, ids) -> str:
-        """Bytes that aren't valid UTF-8 become replacement characters."""
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+        """The vocabulary's strings, one after the other; bytes that aren't valid UTF-8 become replacement characters."""
+        ids = np.asarray(ids, np.int64)
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        at = np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(lengths.sum())
+        return self.letters[at].tobytes().decode("utf-8", "replace")
 
 
 def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -183,7 +219,7 @@ def round_trip(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
     def both(texts: list[str | None]) -> list[pa.Array]:
         own = coder(definition)
         packed = [own.encode_packed(t or "") for t in texts]
-        decoded = [own.decode(np.frombuffer(p, "<u4").tolist()) for p in packed]
+        decoded = [own.decode(np.frombuffer(p, "<u4")) for p in packed]
         return [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(decoded, pa.string())]
 
     return map_texts(df, text, "packed_ids binary, n_tokens long, decoded string", both)

@@ -9,7 +9,9 @@ it for any budget, without encoding it again.
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.batches import map_texts
-from retailflow.llm.bpe import BytePairCoder, Remembered, split_pieces
+from retailflow.llm.bpe import WIDTH, BytePairCoder, Remembered, split_pieces, words_apart
 
 #: White space before a word: its last character belongs to the word, unless the text ends there.
 RUNS = re.compile(r"\s{2,}(?=\S)")
@@ -30,9 +32,9 @@ class PrefixCounter:
         self.coder = BytePairCoder(definition)
         self.longest = max(map(len, self.coder.ids))
         #: Of each merged token: the rank of its merge, and the two tokens it was made from.
-        self.made = {whole: (rank, *pair) for pair, (rank, whole) in self.coder.merges.items()}
-        self.pairs = Remembered(lambda pair: self.may_follow(*pair))
-        self.steps = Remembered(lambda piece: np.diff(self.piece_counts(piece), prepend=0).astype(np.int32).tobytes())
+        self.made = {self.coder.merged[rank]: (rank, *divmod(pair, 1 << WIDTH)) for pair, rank in self.coder.ranks.items()}
+        self.pairs = Remembered(lambda pair: self.may_follow(*divmod(pair, 1 << WIDTH)))
+        self.following = Remembered(lambda word: self.steps(" " + word))
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether encoding the two tokens' joined text gives these two tokens again.
@@ -40,11 +42,11 @@ class PrefixCounter:
         Undo their merges from the latest to the earliest. The boundary would not
         have lasted if the symbols beside it had a merge that came first.
         """
-        merges, made, first = self.coder.merges, self.made, (-1, -1, -1)
-        until = len(merges)
+        ranks, made, first = self.coder.ranks, self.made, (-1, -1, -1)
+        until = len(ranks)
         while True:
-            joined = merges.get((a, b))
-            if joined is not None and joined[0] < until:
+            joined = ranks.get(a << WIDTH | b)
+            if joined is not None and joined < until:
                 return False
             (rank_a, _, right), (rank_b, left, _) = made.get(a, first), made.get(b, first)
             if rank_a < 0 and rank_b < 0:
@@ -56,12 +58,12 @@ class PrefixCounter:
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token count of each prefix of one piece, by characters."""
-        raw, known = piece.encode(), self.pairs
+        raw, known, ids = piece.encode(), self.pairs, self.coder.ids
         last, count = [-1], [0]
         for end in range(1, len(raw) + 1):
             for start in range(max(0, end - self.longest), end):
-                if (token := self.coder.ids.get(raw[start:end])) is not None:
-                    if not start or known[last[start], token]:
+                if (token := ids.get(raw[start:end])) is not None:
+                    if not start or known[last[start] << WIDTH | token]:
                         break
             last.append(token)
             count.append(count[start] + 1)
@@ -73,6 +75,14 @@ class PrefixCounter:
             counts[1] = 2
         return counts
 
+    def steps(self, text: str) -> bytes:
+        """What each character adds to the count, as 32-bit integers."""
+        found = []
+        for piece in split_pieces(text):
+            counts = self.piece_counts(piece)
+            found += map(sub, counts, [0, *counts])
+        return struct.pack(f"<{len(found)}i", *found)
+
     def counts(self, text: str) -> np.ndarray:
         """Token counts of text[:0], text[:1], ... up to the whole text."""
         found = [np.zeros(1, np.int64)]
@@ -81,13 +91,15 @@ class PrefixCounter:
             if not part:
                 continue
             if token is None:
-                pieces = split_pieces(part)
-                here = total + np.cumsum(np.frombuffer(b"".join(map(self.steps.__getitem__, pieces)), np.int32), dtype=np.int64)
+                words = words_apart(part)
+                added = [self.steps(part)] if words is None else [self.steps(words[0]), *map(self.following.__getitem__, words[1:])]
+                here = total + np.cumsum(np.frombuffer(b"".join(added), np.int32), dtype=np.int64)
                 for run in RUNS.finditer(part):
                     a, b = run.span()
                     here[b - 1] = (here[a - 1] if a else total) + len(self.coder.merge(run[0].encode()))
-                tail = pieces[-1]
+                tail = part
             else:  # a mark cut short is ordinary text, which may join the piece before it
+                tail = split_pieces(tail)[-1] if tail else ""
                 base = total - len(self.coder.encode(tail))
                 here = np.array([base + len(self.coder.encode(tail + part[:k])) for k in range(1, len(part))] + [total + 1])
                 tail = ""
