@@ -134,8 +134,15 @@ class BytePairCoder:
         return [s for s in symbols if s >= 0]
 
     def pack(self, text: str) -> bytes:
-        ids = [i for piece in split_pieces(text) for i in self.merge(piece.encode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        """Ids of a text; of several pieces, those that begin with a space are remembered as words."""
+        pieces, packed = split_pieces(text), []
+        for piece in pieces:
+            if len(pieces) > 1 and piece[0] == " ":
+                packed.append(self.following[piece[1:]])
+            else:
+                ids = self.merge(piece.encode())
+                packed.append(struct.pack(f"<{len(ids)}I", *ids))
+        return b"".join(packed)
 
     def parts(self, text: str) -> Iterator[tuple[str, int | None]]:
         """Runs of ordinary text, and added tokens with their ids."""

@@ -58,13 +58,12 @@ class PrefixCounter:
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token count of each prefix of one piece, by characters."""
-        raw, known, ids = piece.encode(), self.pairs, self.coder.ids
+        raw, known, find, longest = piece.encode(), self.pairs, self.coder.ids.get, self.longest
         last, count = [-1], [0]
         for end in range(1, len(raw) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if (token := ids.get(raw[start:end])) is not None:
-                    if not start or known[last[start] << WIDTH | token]:
-                        break
+            start = end - longest if end > longest else 0
+            while (token := find(raw[start:end])) is None or start and not known[last[start] << WIDTH | token]:
+                start += 1
             last.append(token)
             count.append(count[start] + 1)
         if len(raw) == len(piece):
@@ -77,11 +76,14 @@ class PrefixCounter:
 
     def steps(self, text: str) -> bytes:
         """What each character adds to the count, as 32-bit integers."""
-        found = []
-        for piece in split_pieces(text):
-            counts = self.piece_counts(piece)
-            found += map(sub, counts, [0, *counts])
-        return struct.pack(f"<{len(found)}i", *found)
+        pieces, found = split_pieces(text), []
+        for piece in pieces:
+            if len(pieces) > 1 and piece[0] == " ":
+                found.append(self.following[piece[1:]])
+            else:
+                counts = self.piece_counts(piece)
+                found.append(struct.pack(f"<{len(counts)}i", *map(sub, counts, [0, *counts])))
+        return b"".join(found)
 
     def counts(self, text: str) -> np.ndarray:
         """Token counts of text[:0], text[:1], ... up to the whole text."""
