@@ -23,7 +23,7 @@ from retailflow.llm.words import BASE, raw_bytes
 
 SLOTS, WIDTH, LONGEST = 1 << 15, 12, 3
 #: Labelled texts that the classifier learns from, at most, and characters read of each of these.
-SAMPLE, SAMPLE_CHARS = 4000, 2000
+SAMPLE, SAMPLE_CHARS = 4000, 1000
 #: A text is rejected below this share of the score that all but a thousandth of rightly told texts reach.
 REJECTED = 0.6
 UNKNOWN = "und"
