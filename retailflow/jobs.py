@@ -18,6 +18,7 @@ from retailflow.session import checkpoint_root
 from retailflow.sources.tables import read_table, scan_retail
 from retailflow import suite
 from retailflow.sinks import layouts, mirror, upserts
+from retailflow.sinks.versions import write_version
 from retailflow.streaming import maintainers, refresh
 from retailflow.streaming.change_store import transaction_visibility
 from retailflow.streaming.topic_ingest import ingest_topics
@@ -192,8 +193,15 @@ def decode_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return changes.decode_change_log(_log(spark, folder))
 
 
-def quarantine_broken(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.quarantine_broken(_log(spark, folder))
+def kept(df: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Written as one batch of a table of its own; a retry replaces the batch."""
+    target = target or scratch_target(df.sparkSession, name)
+    return df.sparkSession.read.parquet(write_version(df, target, name, 0))
+
+
+def quarantine_broken(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Broken change records, kept in their own table."""
+    return kept(changes.quarantine_broken(_log(spark, folder)), "quarantine", target)
 
 
 def decode_timestamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +249,7 @@ def serving_upsert_sink(spark: SparkSession, folder: str, target: str | None = N
     rows = current.serving_upserts(scan_retail(spark, folder), _log(spark, folder))
     target = target or scratch_target(spark, "order-summary-upserts")
     upserts.write_upsert_batch(upserts.upsert_messages(rows, ["order_id"]), target, 0)
-    return rows
+    return rows.select("order_id", "op", "status", "order_total", "total_items", "line_item_count")
 
 
 def histogram_served(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -271,8 +279,10 @@ def order_detail_price_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return current.order_detail_price_fanout(scan_retail(spark, folder), _log(spark, folder))
 
 
-def customer_spend_partials(spark: SparkSession, folder: str) -> DataFrame:
-    return current.customer_spend_partials(scan_retail(spark, folder), _log(spark, folder))
+def customer_spend_partials(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Spend changes per customer and day, kept as one batch of partial sums."""
+    partials = current.customer_spend_partials(scan_retail(spark, folder), _log(spark, folder))
+    return kept(partials, "spend-partials", target)
 
 
 def customer_spend_merged(spark: SparkSession, folder: str) -> DataFrame:

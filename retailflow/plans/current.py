@@ -96,8 +96,7 @@ def serving_upserts(t: RetailTables, change_log: DataFrame) -> DataFrame:
             "customer_id", "order_created_at", "order_updated_at", "customer_tier"]
     old = P.order_summary(t).select(*cols)
     new = P.order_summary(current_tables(t, change_log)).select(*cols)
-    return keyed_upserts(old, new, ["order_id"]).select(
-        "order_id", "op", "status", "order_total", "total_items", "line_item_count")
+    return keyed_upserts(old, new, ["order_id"]).select("order_id", "op", *cols[1:])
 
 
 def histogram_retractions(t: RetailTables, change_log: DataFrame,
@@ -137,8 +136,9 @@ def order_detail_price_fanout(t: RetailTables, change_log: DataFrame) -> DataFra
 
 def order_owner(t: RetailTables, change_log: DataFrame) -> DataFrame:
     """order_id -> customer_id from the snapshot orders and every valid order image."""
-    logged = valid_changes(change_log, "shop_orders").where(F.col("op") != "d").select(
-        F.col("id").alias("order_id"), "customer_id", F.col("seq").alias("_seq"))
+    logged = valid_changes(change_log, "shop_orders").select(
+        F.coalesce("id", "_before.id").alias("order_id"),
+        F.coalesce("customer_id", "_before.customer_id").alias("customer_id"), F.col("seq").alias("_seq"))
     snap = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id",
                                 F.lit(-(2 ** 63)).alias("_seq"))
     owners = snap.unionByName(logged).where(F.col("customer_id").isNotNull())

@@ -57,9 +57,10 @@ def order_detail_exact(t: RetailTables) -> DataFrame:
     ``_price``, ``_cost``) for exact downstream sums."""
     items = t.order_items.select(F.col("id").alias("line_item_id"), "order_id", "product_id",
                                  "quantity", cents(F.col("unit_price")).alias("_unit_price"))
-    lines = items.join(_orders(t), "order_id")
+    # Customers join the orders, so that lines never travel by customer, where one account may hold many.
+    orders = _orders(t).join(lookup_side(_customers(t), rows_at_most=t.row_bound("customers")), "customer_id")
+    lines = items.join(orders, "order_id")
     lines = lines.join(lookup_side(_products(t), rows_at_most=t.row_bound("products")), "product_id")
-    lines = lines.join(lookup_side(_customers(t), rows_at_most=t.row_bound("customers")), "customer_id")
     return lines.withColumn("_subtotal", F.col("quantity").cast("long") * F.col("_unit_price"))
 
 

@@ -18,13 +18,16 @@ from pyspark.sql.types import StructType
 from retailflow.operators.changes import keyed_upserts
 from retailflow.operators.dedup import latest_by_key
 
+#: Timestamps keep their microseconds.
+JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def upsert_messages(changes: DataFrame, keys: Sequence[str], op: str = "op") -> DataFrame:
     """Messages from rows carrying key columns, value columns and an op column."""
     keys = list(keys)
     values = [c for c in changes.columns if c not in keys and c != op]
-    value = F.when(F.col(op) == "d", F.lit(None).cast("string")).otherwise(F.to_json(F.struct(*keys, *values)))
-    return changes.select(F.to_json(F.struct(*keys)).alias("key"), value.alias("value"), F.col(op).alias("op"))
+    value = F.when(F.col(op) == "d", F.lit(None).cast("string")).otherwise(F.to_json(F.struct(*keys, *values), JSON))
+    return changes.select(F.to_json(F.struct(*keys), JSON).alias("key"), value.alias("value"), F.col(op).alias("op"))
 
 
 def write_upsert_batch(messages: DataFrame, root: str, batch_id: int) -> None:
@@ -37,10 +40,10 @@ def read_upserted(spark: SparkSession, root: str, schema: StructType, keys: Sequ
     keys = list(keys)
     msgs = spark.read.parquet(root)
     rows = msgs.select("key", "op", F.col("batch").cast("long").alias("_order"),
-                       F.from_json("value", schema).alias("_row"))
+                       F.from_json("value", schema, JSON).alias("_row"))
     if initial is not None:
         base = initial.select(*[f.name for f in schema.fields])
-        rows = base.select(F.to_json(F.struct(*keys)).alias("key"), F.lit("u").alias("op"),
+        rows = base.select(F.to_json(F.struct(*keys), JSON).alias("key"), F.lit("u").alias("op"),
                            F.lit(-1).cast("long").alias("_order"),
                            F.struct(*base.columns).alias("_row")).unionByName(rows)
     latest = latest_by_key(rows, "key", "_order")

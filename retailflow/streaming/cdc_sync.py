@@ -76,6 +76,8 @@ class CdcSync:
         found = self.store.manifest()
         payload = found[1] if found else {}
         version = int(batch_id) + int(payload.get("flushes", 0))
+        if found and version <= found[0]:
+            return  # committed before a crash kept the stream from noting it
         self._apply(batch, version, payload, hold=self.hold, flushes=int(payload.get("flushes", 0)))
 
     def _apply(self, batch: DataFrame, version: int, payload: dict, hold: bool, flushes: int) -> None:
@@ -180,9 +182,9 @@ def sync_changes(spark: SparkSession, snapshot: RetailTables, source: str, targe
     """Run the sync over every log file available now, then apply held rows."""
     sync = CdcSync(spark, snapshot, target, maintainers)
     query = sync.start(read_change_stream(spark, source, files_per_batch))
-    query.awaitTermination(timeout_s)
-    if query.isActive:
+    if query.awaitTermination(timeout_s) is False:
         query.stop()
+        raise TimeoutError(f"the change log was not applied whole within {timeout_s} s")
     if query.exception():
         raise query.exception()
     sync.finish()

@@ -147,6 +147,8 @@ class ScheduledRefresh:
                     pending.discard(name)
             if pending:
                 time.sleep(0.5)
+        if pending:
+            raise TimeoutError(f"no version within {timeout_s} s of: {', '.join(sorted(pending))}")
 
     def stop(self) -> None:
         for q in self.queries.values():
@@ -157,7 +159,7 @@ class ScheduledRefresh:
         for name, (seconds, _) in self.schedule.items():
             found = versions.latest_manifest(self.spark, f"{self.root}/{name}")
             if found is None:
-                continue
+                raise LookupError(f"{name} has no committed version")
             v = found[1]["tables"][name]
             frames.append(self.spark.read.parquet(versions.version_path(f"{self.root}/{name}", name, v))
                           .agg(F.count(F.lit(1)).alias("row_count"))

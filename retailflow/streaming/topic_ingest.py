@@ -116,9 +116,9 @@ def ingest_topics(spark: SparkSession, source: str, target: str, files_per_batch
                   timeout_s: float | None = None) -> TopicIngest:
     ingest = TopicIngest(spark, target)
     query = ingest.start(source, files_per_batch)
-    query.awaitTermination(timeout_s)
-    if query.isActive:
+    if query.awaitTermination(timeout_s) is False:
         query.stop()
+        raise TimeoutError(f"the topics were not read whole within {timeout_s} s")
     if query.exception():
         raise query.exception()
     return ingest
