@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import bpe, decontamination, language_id, near_duplicates, substrings
+from retailflow.llm.components import without_keys
 from retailflow.session import checkpoint_root
 
 
@@ -24,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
     classes = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return without_keys(docs, classes.where("doc_id <> class_id"), "doc_id")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

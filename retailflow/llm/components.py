@@ -14,6 +14,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Keys that every task may hold, at most.
+FEW = 1_000_000
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of df whose key is not among the given ones; these are sent to every task only if they are few."""
+    keys = checkpointed(keys.select(key).distinct())
+    return df.join(F.broadcast(keys) if keys.count() <= FEW else keys, key, "left_anti").select(df.columns)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Rows `node, component` for every node of the edges `a, b`; the component is its smallest node.
 

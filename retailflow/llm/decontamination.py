@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.batches import pieces_of
-from retailflow.llm.components import checkpointed
+from retailflow.llm.components import checkpointed, without_keys
 from retailflow.llm.words import BASE, SIGNS, Words, mixed, words_of
 
 #: Which words of a run are hashed (1) and which may differ (0).
@@ -135,4 +135,4 @@ def leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
 
 def without_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that contain no benchmark item; all columns stay."""
-    return df.join(leaks(df, benchmark, key, text).select(key).distinct(), key, "left_anti").select(df.columns)
+    return without_keys(df, leaks(df, benchmark, key, text), key)

@@ -194,14 +194,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     texts = checkpointed(texts)
 
     width = 4 * VALUES // BANDS
-    banded = texts.select("text_id", "size", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("sketch", b * width + 1, F.lit(width))))).alias("band", "key"))
-    one = F.xxhash64("text_id")
-    groups = banded.groupBy("band", "key").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.sum(F.shiftright(one, 24)).alias("sum"), F.bit_xor(one).alias("xor")).where("rows > 1")
+    # A band's number is in the lowest bits of its key.
+    band_key = lambda b: F.shiftleft(F.xxhash64(b, F.substring("sketch", b * width + 1, F.lit(width))), 5).bitwiseOR(b.cast("long"))
+    keys = texts.select("text_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band_key)).alias("key"))
+    met = checkpointed(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")).join(texts.select("text_id", "size"), "text_id")
+    one, band = F.xxhash64("text_id"), F.col("key").bitwiseAND(F.lit(BANDS - 1)).cast("int")
+    groups = met.groupBy("key").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.sum(F.shiftright(one, 24)).alias("sum"), F.bit_xor(one).alias("xor"))
     # The same texts often meet in many bands: the first of these is enough.
-    groups = groups.groupBy("rows", "sum", "xor").agg(F.min(F.struct("band", "key", "bytes")).alias("g"))
+    groups = groups.groupBy("rows", "sum", "xor").agg(F.min(F.struct(band.alias("band"), "key", "bytes")).alias("g"))
     blocks = F.greatest(F.ceil(F.col("rows") / BLOCK_ROWS), F.ceil(F.col("g.bytes") / BLOCK_BYTES)).cast("int")
     groups = groups.select("g.band", "g.key", blocks.alias("blocks"))
-    member = banded.join(groups, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("text_id", "key"), F.col("blocks")).cast("int"))
+    member = met.join(groups, "key").withColumn("block", F.pmod(F.xxhash64("text_id", "key"), F.col("blocks")).cast("int"))
     cells = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("text_id", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     filled = cells.join(texts.select("text_id", "content", "sketch"), "text_id").join(given.withColumnRenamed("doc_id", "text_id"), "text_id").where(F.md5("text") == F.col("content")).drop("content")
