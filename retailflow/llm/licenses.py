@@ -26,6 +26,8 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 THRESHOLD = 0.75
+#: Words too common to single out a line, where a notice has enough others.
+COMMON = {"a", "and", "by", "in", "is", "of", "the", "this", "to", "under", "use"}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 SIGNS = r"[^\p{L}\p{N}]+"
 
@@ -49,7 +51,7 @@ class Notices:
             self.weights += [(name, t, w / norm) for t, w in own.items()]
             # Without the terms left over, a line's cosine stays below the threshold.
             left = 0.0
-            for t in sorted(own, key=lambda t: (own[t], t)):
+            for t in sorted(own, key=lambda t: (t not in COMMON, len(t), t)):
                 left += (own[t] / norm) ** 2
                 if left >= threshold**2:
                     self.telling.add(t)
