@@ -37,8 +37,8 @@ BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
 #: Bits of a token id where two are packed in one integer.
 WIDTH = 20
 
-#: Words remembered by a worker before it starts over; bounds its memory.
-MEMORY = 1_000_000
+#: Recent words that a worker remembers, and as many from before; bounds its memory.
+MEMORY = 150_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -62,16 +62,19 @@ def words_apart(text: str) -> list[str] | None:
 
 
 class Remembered(dict):
-    """A dict that computes missing values, and empties itself when it is full."""
+    """A dict that computes missing values. When it is full, only what is used again stays."""
 
     def __init__(self, compute, limit: int = MEMORY):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if isinstance(key, int) or len(key) <= 200:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value

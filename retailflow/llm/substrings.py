@@ -22,7 +22,7 @@ from retailflow.llm.words import mixed, ranges, words_of
 
 WINDOW, MINIMISER = 20, 3
 #: Text bytes for each bucket, and for each piece that a task handles at once.
-BUCKET_BYTES, PIECE_BYTES = 4 << 20, 4 << 20
+BUCKET_BYTES, PIECE_BYTES = 4 << 20, 2 << 20
 PACKED = "bucket int, docs binary, starts binary, counts binary, sizes binary, packed binary, bytes int"
 
 

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 
 BASE, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
+#: Bytes of words hashed at once; a longer word is hashed alone.
+HASHED_BYTES = 1 << 18
+
 #: Bytes that separate words: white space; and for loose matching also ASCII signs.
 BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
 SIGNS = BLANK | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -80,12 +83,25 @@ def words_of(column: pa.Array, separators: np.ndarray = BLANK) -> Words:
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     if not len(start):
         return Words(data, start, end, np.zeros(0, np.uint64), row, first)
-    length = end - start
-    at = np.cumsum(length) - length
-    place = np.arange(length.sum()) - np.repeat(at, length)
-    longest = 1 << int(length.max()).bit_length()
-    value = LETTERS[data[inside[1:-1]]] * powers(longest)[place]
-    return Words(data, start, end, mixed(np.add.reduceat(value, at)), row, first)
+    return Words(data, start, end, hashes_of(data, start, end), row, first)
+
+
+def hashes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each word, some words at a time: the numbers for each letter take many times a text's memory."""
+    found = np.empty(len(start), np.uint64)
+    total = np.cumsum(end - start)
+    i = 0
+    while i < len(start):
+        j = max(i + 1, int(np.searchsorted(total, (total[i - 1] if i else 0) + HASHED_BYTES, "right")))
+        length = end[i:j] - start[i:j]
+        at = np.cumsum(length) - length
+        letters = ranges(start[i:j], length)
+        value = LETTERS[data[letters]]
+        letters -= np.repeat(start[i:j], length)
+        value *= powers(1 << int(length.max()).bit_length())[letters]
+        found[i:j] = mixed(np.add.reduceat(value, at))
+        i = j
+    return found
 
 
 def lower_ascii(column: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ import sys
 import pytest
 from tokenizers import Tokenizer
 
-from retailflow.llm.bpe import BytePairCoder, decode_ids, encode_texts, encoding_digests, split_pieces, tokenizer_definition
+from retailflow.llm.bpe import BytePairCoder, Remembered, decode_ids, encode_texts, encoding_digests, split_pieces, tokenizer_definition
 from retailflow.llm.token_counts import PrefixCounter, prefix_counts, token_budget
 
 # Made-up texts that exercise the splitting rules.
@@ -87,3 +87,13 @@ def test_budget(spark, definition, library):
     assert rows[3].n_bytes == 5
     assert prefix_counts(df, definition).where("doc_id = 2").head().prefix_tokens == [0]
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_remembered_values_are_bounded_and_those_in_use_stay():
+    computed = []
+    squares = Remembered(lambda n: computed.append(n) or n * n, limit=10)
+    for n in range(1, 1000):
+        assert squares[n] == n * n
+        assert squares[0] == 0
+        assert len(squares) + len(squares.older) <= 20
+    assert computed.count(0) == 1
