@@ -19,14 +19,28 @@ from retailflow.llm.batches import pieces_of
 from retailflow.llm.components import checkpointed, without_keys
 from retailflow.llm.words import BASE, SIGNS, Words, mixed, words_of
 
-#: Which words of a run are hashed (1) and which may differ (0).
-MASKS = ("11011011", "1110010111", "111010011")
+#: Which words of a run are hashed (1) and which may differ (0). Wherever up to a fifth of the words of an
+#: item of at least SHORTEST words differ, one of these masks still fits between them: that holds for all
+#: places in up to 20 words, and of a longer item either the first 10 words or the rest has no more than its fifth.
+MASKS = ("1111011", "10101111", "11011101", "110010111", "1111000011")
+#: Items of fewer words leak only as a whole.
+SHORTEST = 8
 #: Share of an item's words that must stand in the document, in order, for a leak.
 OVERLAP = 0.8
 #: Bits of the table of benchmark seeds that every task holds; its size is the same for any benchmark.
 FILTER_BITS = 22
 
 
+def masks_for(lengths: set[int]) -> dict[str, range]:
+    """The masks for items of these numbers of words, and the numbers that each is for."""
+    return dict.fromkeys(MASKS, range(SHORTEST, 1 << 31)) | {"1" * n: range(n, n + 1) for n in sorted(lengths) if 0 < n < SHORTEST}
+
+
+def slots_of(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each seed in the table of benchmark seeds."""
+    return seed >> np.uint64(64 - FILTER_BITS), seed & np.uint64((1 << FILTER_BITS) - 1)
+
+
 def seeds(words: Words, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the masked words at each position where the mask fits in one row, and these positions."""
     m = len(words.hash) - len(mask) + 1
@@ -45,23 +59,28 @@ def loose_words(column: pa.Array) -> Words:
     return words_of(pc.utf8_lower(column), SIGNS)
 
 
-def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def item_seeds(batches: Iterator[pa.RecordBatch], masks: dict[str, range]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = loose_words(batch.column(1))
-        for number, mask in enumerate(MASKS):
+        size = np.diff(words.first)
+        for number, (mask, lengths) in enumerate(masks.items()):
             found, at = seeds(words, mask, number)
+            own = (size[words.row[at]] >= lengths.start) & (size[words.row[at]] < lengths.stop)
+            found, at = found[own], at[own]
             row = words.row[at]
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(row)), pa.array((at - words.first[row]).astype(np.int32))], ["seed", "item", "item_at"])
 
 
-def document_seeds(batches: Iterator[pa.RecordBatch], known: np.ndarray, around: int) -> Iterator[pa.RecordBatch]:
+def document_seeds(batches: Iterator[pa.RecordBatch], known: np.ndarray, around: int, masks: dict[str, range]) -> Iterator[pa.RecordBatch]:
     """Stretches of words with seeds that the benchmark may have, and `around` words on either side."""
     for batch in batches:
         for part in pieces_of(batch, 4 << 20):
             words, hits = loose_words(part.column(1)), []
-            for number, mask in enumerate(MASKS):
+            for number, mask in enumerate(masks):
                 found, at = seeds(words, mask, number)
-                own = np.flatnonzero(known[found >> np.uint64(64 - FILTER_BITS)])
+                one, two = slots_of(found)
+                own = np.flatnonzero(known[one])
+                own = own[known[two[own]]]
                 hits.append((found[own], at[own]))
             found, at = (np.concatenate(x) for x in zip(*hits))
             order = np.argsort(at, kind="stable")
@@ -71,7 +90,7 @@ def document_seeds(batches: Iterator[pa.RecordBatch], known: np.ndarray, around:
             rows = []
             for i, j in zip(new, np.r_[new[1:], len(at)]):
                 r = row[i]
-                a, b = max(words.first[r], at[i] - around), min(words.first[r + 1], at[j - 1] + around + max(map(len, MASKS)))
+                a, b = max(words.first[r], at[i] - around), min(words.first[r + 1], at[j - 1] + around + max(map(len, masks)))
                 base = words.first[r]
                 rows.append((r, a - base, words.hash[a:b].view(np.int64), [{"seed": s, "at": p} for s, p in zip(found[i:j].tolist(), (at[i:j] - base).tolist())]))
             if rows:
@@ -98,8 +117,9 @@ def leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
     """One row for each document and benchmark item that it contains: key, item and `overlap`.
 
     overlap: the share of the item's words found in the document in order, at least
-    the given one. Case and ASCII signs don't count. Items of fewer than eight
-    words occur by chance and are left out, as are rows without key or text.
+    the given one. Every place with up to a fifth of the words substituted is found.
+    Items of fewer than eight words must occur whole, as parts of them occur by
+    chance. Case and ASCII signs don't count. Rows without key or text are left out.
     Repeated rows give one row.
     """
     spark = df.sparkSession
@@ -114,15 +134,18 @@ def leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), own], ["item", "item_words"])
 
     item_words = items.mapInArrow(hashed, f"item {kinds[1]}, item_words array<long>").distinct()
-    sought = checkpointed(items.mapInArrow(item_seeds, f"seed long, item {kinds[1]}, item_at int"))
-    slots = sought.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot")).distinct().collect()
+    lengths = item_words.select(F.size("item_words").alias("n")).where(F.col("n") < SHORTEST).distinct().collect()
+    masks = masks_for({r.n for r in lengths})
+    sought = checkpointed(items.mapInArrow(lambda b: item_seeds(b, masks), f"seed long, item {kinds[1]}, item_at int"))
+    both_slots = F.array(F.shiftrightunsigned("seed", 64 - FILTER_BITS), F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
+    slots = sought.select(F.explode(both_slots).alias("slot")).distinct().collect()
     known = np.zeros(1 << FILTER_BITS, bool)
     known[[s.slot for s in slots]] = True
     table = spark.sparkContext.broadcast(np.packbits(known))
     around = item_words.agg(F.max(F.size("item_words"))).head()[0] or 0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return document_seeds(batches, np.unpackbits(table.value).astype(bool), around)
+        return document_seeds(batches, np.unpackbits(table.value).astype(bool), around, masks)
 
     found = checkpointed(given.mapInArrow(search, f"doc {kinds[0]}, begin int, words array<long>, hits array<struct<seed: long, at: int>>"))
     hits = found.select("doc", "begin", F.explode("hits").alias("hit")).select("doc", "begin", "hit.seed", "hit.at")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.llm.decontamination import leaks, without_leaks
+from retailflow.llm.decontamination import MASKS, leaks, without_leaks
 from retailflow.llm.fingerprints import combined, edit_report, fingerprint
 from retailflow.llm.language_id import fit_languages, tell_languages
 from retailflow.llm.language_model import CLASSES, LogBilinear, score_texts
@@ -103,6 +103,23 @@ def test_leaks_tolerate_substitutions(spark, docs):
     assert leaks(df, benchmark.limit(0)).count() == leaks(df.limit(0), benchmark).count() == 0
 
 
+def test_leaks_are_found_wherever_a_fifth_is_substituted(spark):
+    def hit(n, changed):
+        return any(not any(mask[i - at : i - at + 1] == "1" for i in changed if i >= at) for mask in MASKS for at in range(n - len(mask) + 1))
+
+    assert all(hit(n, changed) for n in range(8, 21) for changed in itertools.combinations(range(n), n // 5))
+
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (1, 3, 7, 8, 10, 15, 40)}
+    texts = [(n, [w if i % 5 != 4 else "other" for i, w in enumerate(item)]) for n, item in items.items() if n >= 8]
+    texts += [(10, ["other" if i in changed else w for i, w in enumerate(items[10])]) for changed in itertools.combinations(range(10), 2)]
+    texts += [(n, items[n]) for n in (1, 3, 7)]
+    texts += [(None, items[7][:6]), (None, items[3][:2]), (None, ["other" if i in (1, 4, 7) else w for i, w in enumerate(items[10])])]
+    df = spark.createDataFrame([(i, " ".join(["before", *words, "after"])) for i, (_, words) in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in leaks(df, benchmark).collect())
+    assert found == [(i, n) for i, (n, _) in enumerate(texts) if n]
+
+
 def test_shards_are_contiguous_and_even(docs, rows):
     found = sorted(sharded(docs, 4).collect(), key=lambda r: r.doc_id)
     assert [r.size for r in found] == [len((t or "").encode()) + 1 for _, t, *_ in rows]
