@@ -3,8 +3,9 @@
 A fingerprint is the sum of wide vectors hashed from the paragraphs, so it can be
 updated: add the vector of a new paragraph, subtract that of a deleted one. Four
 numbers modulo 2**62 tell whether two documents have the same paragraphs. The
-others hold four counters modulo 2**15 each: every sentence of a paragraph raises
-a random half of them, so the counters' correlation shows how much text is shared.
+others hold two counters modulo 2**31 each, more than a text can have sentences:
+every sentence of a paragraph raises a random half of the counters, so their
+correlation shows how much text is shared.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from retailflow.llm.ordering import range_of
 
 EXACT, HASHES = 4, 3
 MODULUS = (1 << 62) - 1
-COUNTERS, ONES = 0x7FFF7FFF7FFF7FFF, 0x0001000100010001
+COUNTERS, ONES = 0x7FFFFFFF7FFFFFFF, 0x0001000100010001
+#: Sentences counted with four counters to a number, before these are spread over two numbers.
+COUNTED, NARROW, SPREAD = 0x7FFF, 0x7FFF7FFF7FFF7FFF, 0x00007FFF00007FFF
 #: A sentence's end within a paragraph.
 SENTENCE = r"\n|(?<=[.!?]) "
 ROWS = 4000
@@ -28,24 +31,28 @@ def total(items: Column, size: int, vector, mask: int) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """array<long>: 4 numbers for equality, the number of sentences, and 48 packed groups of counters. A null text is empty."""
+    """array<long>: 4 numbers for equality, the number of sentences, and 96 packed pairs of counters. A null text is empty."""
     text = F.coalesce(text, F.lit(""))
     exact = lambda paragraph: F.array(*[F.xxhash64(paragraph, F.lit(k)).bitwiseAND(F.lit(MODULUS)) for k in range(EXACT)])
     shifts = F.array(*[F.lit(s) for s in range(16)])
-    raised = lambda sentence: F.flatten(F.array(*[F.transform(shifts, lambda s, k=k: F.call_function("shiftrightunsigned", F.xxhash64(sentence, F.lit(100 + k)), s).bitwiseAND(F.lit(ONES))) for k in range(HASHES)]))
-    sentences = F.split(text, SENTENCE)
-    return F.concat(total(F.split(text, "\n"), EXACT, exact, MODULUS), F.array(F.size(sentences).cast("long")), total(sentences, 16 * HASHES, raised, COUNTERS))
+    bits = lambda number: F.transform(shifts, lambda s: F.call_function("shiftrightunsigned", number, s).bitwiseAND(F.lit(ONES)))
+    raised = lambda sentence: F.flatten(F.transform(F.array(*[F.xxhash64(sentence, F.lit(100 + k)) for k in range(HASHES)]), bits))
+    spread = lambda packed: F.concat(F.transform(packed, lambda x: x.bitwiseAND(F.lit(SPREAD))), F.transform(packed, lambda x: F.shiftrightunsigned(x, 16).bitwiseAND(F.lit(SPREAD))))
+    parts = lambda sentences: F.transform(F.sequence(F.lit(1), F.size(sentences), F.lit(COUNTED)), lambda i: F.slice(sentences, i, F.lit(COUNTED)))
+    counted = lambda sentences: total(parts(sentences), 32 * HASHES, lambda part: spread(total(part, 16 * HASHES, raised, NARROW)), COUNTERS)
+    sized = F.transform(F.array(F.split(text, SENTENCE)), lambda sentences: F.concat(F.array(F.size(sentences).cast("long")), counted(sentences)))
+    return F.concat(total(F.split(text, "\n"), EXACT, exact, MODULUS), F.element_at(sized, 1))
 
 
 def combined(a: Column, b: Column, sign: int = 1) -> Column:
     """Fingerprint of all paragraphs of both; with sign -1, of the first without those of the second."""
-    high = 0x8000800080008000 - (1 << 64)  # kept apart from the counters, so that no difference borrows from the next
+    high = 0x8000000080000000 - (1 << 64)  # kept apart from the counters, so that no difference borrows from the next
 
     exact = lambda x, y: (x + F.lit(sign) * y).bitwiseAND(F.lit(MODULUS))
     counters = (lambda x, y: (x + y).bitwiseAND(F.lit(COUNTERS))) if sign > 0 else (lambda x, y: (x.bitwiseOR(F.lit(high)) - y).bitwiseAND(F.lit(COUNTERS)))
     part = lambda v, i, n: F.slice(v, i, n)
     n = EXACT + 1
-    return F.concat(F.zip_with(part(a, 1, n), part(b, 1, n), exact), F.zip_with(part(a, n + 1, 16 * HASHES), part(b, n + 1, 16 * HASHES), counters))
+    return F.concat(F.zip_with(part(a, 1, n), part(b, 1, n), exact), F.zip_with(part(a, n + 1, 32 * HASHES), part(b, n + 1, 32 * HASHES), counters))
 
 
 def as_text(vector: Column) -> Column:
@@ -55,8 +62,8 @@ def as_text(vector: Column) -> Column:
 def deviations(vector: Column) -> Column:
     """How far each counter lies from half the sentences, times two."""
     n = F.element_at(vector, EXACT + 1)
-    packed = F.slice(vector, EXACT + 2, 16 * HASHES)
-    lanes = F.flatten(F.transform(packed, lambda x: F.array(*[F.shiftrightunsigned(x, 16 * k).bitwiseAND(F.lit(0x7FFF)) for k in range(4)])))
+    packed = F.slice(vector, EXACT + 2, 32 * HASHES)
+    lanes = F.flatten(F.transform(packed, lambda x: F.array(*[F.shiftrightunsigned(x, 32 * k).bitwiseAND(F.lit(0x7FFFFFFF)) for k in range(2)])))
     return F.transform(lanes, lambda c: (2 * c - n).cast("double"))
 
 

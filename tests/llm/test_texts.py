@@ -147,6 +147,15 @@ def test_fingerprints_add_up(spark, docs, rows):
     assert edit_report(docs.limit(0)).count() == 0
 
 
+def test_likeness_of_very_long_texts(spark):
+    lines = [f"line {i}" for i in range(200_000)]
+    long, other, blank = "\n".join(lines[:100_000]), "\n".join(lines[100_000:]), "\n" * 70_000
+    df = spark.createDataFrame([(1, long), (2, other), (3, blank + "end"), (4, blank[:30_000] + "end")], "doc_id long, text string")
+    found = {r.doc_id: r for r in edit_report(df).collect()}
+    assert 0.3 < found[1].near_edited < 0.7 and found[1].near_next < 0.3
+    assert found[3].near_next > 0.99
+
+
 def test_languages_are_told_and_signs_rejected(spark):
     rng = random.Random(2)
     kinds = {"aa": ["thra", "oth", "wen", "thi"], "bb": ["ñol", "quez", "ción", "lla"]}
