@@ -14,7 +14,7 @@ from retailflow.llm.decontamination import MASKS, leaks, without_leaks
 from retailflow.llm.fingerprints import combined, edit_report, fingerprint
 from retailflow.llm.language_id import fit_languages, tell_languages
 from retailflow.llm.language_model import CLASSES, LogBilinear, score_texts
-from retailflow.llm.licenses import scan_licenses
+from retailflow.llm.licenses import full_texts, scan_licenses
 from retailflow.llm.near_duplicates import near_duplicates
 from retailflow.llm.sharding import sharded
 from retailflow.llm.substrings import without_repeats
@@ -194,3 +194,26 @@ def test_nearest_licence_is_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/c/COPYING", "intro\nLicensed under the Apache License, Version 2.0."), ("a/b/c/d/y.py", None), ("a/z.py", "# Licensed under CC BY-NC 4.0.\nof the"), ("q/w.py", "under the license plate"), (None, "x")]
     found = {r.path: (r.license, r.license_from) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/x.py": ("MIT", "a/LICENSE"), "a/b/c/COPYING": ("Apache-2.0", "a/b/c/COPYING"), "a/b/c/d/y.py": ("Apache-2.0", "a/b/c/COPYING"), "a/z.py": ("CC-BY-NC-4.0", "a/z.py"), "q/w.py": (None, None), None: (None, None)}
+
+
+def test_standard_licence_texts_and_headers_are_known(spark):
+    texts = {name: own[-1] for name, own in full_texts().items()}
+    apache = "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at"
+    gnu = "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version."
+    commented = lambda text, sign: "".join(f"{sign} {line}\n" for line in text.split("\n"))
+    files = {
+        "mit/LICENSE": ("Copyright (c) 2020 The authors\n\n" + texts["MIT"], "MIT"),
+        "mit/src/x.py": ("x = 1", "MIT"),
+        "bsd2/LICENSE": ("Copyright 2020, The authors\n" + texts["BSD-2-Clause"], "BSD-2-Clause"),
+        "bsd3/LICENSE.md": ("Copyright 2020, The authors\n" + texts["BSD-3-Clause"], "BSD-3-Clause"),
+        "gpl2/COPYING": (texts["GPL-2.0"], "GPL-2.0"),
+        "gpl3/COPYING": (texts["GPL-3.0"], "GPL-3.0"),
+        "a/title.txt": ("The MIT License (MIT)", "MIT"),
+        "a/apache.py": (commented(apache, "#") + "\nimport os\n", "Apache-2.0"),
+        "a/gnu.c": ("/*\n" + commented(gnu, " *") + " */\nint main() {}\n", "GPL-2.0"),
+        "a/bsd.js": (commented("Copyright 2020\n" + texts["BSD-3-Clause"], "//") + "let a = 1;\n", "BSD-3-Clause"),
+        "a/tag.rs": ("// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}", "MIT OR Apache-2.0"),
+        "a/none.txt": ("You need a license and permission to drive here.\nAsk the public office.", None),
+    }
+    df = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(df).collect()} == {path: name for path, (_, name) in files.items()}
