@@ -5,6 +5,9 @@ share a minimiser (their smallest hash of 3 words) travel as one packed string t
 the minimiser's bucket; sorting the bucket's windows finds each one that has an
 earlier twin. Within a task only the first of equal windows travels, so a passage
 in a third of all documents puts no more than one string per task in its bucket.
+A short phrase that is as common has other words around it each time, so its windows
+differ but share a minimiser. Windows are therefore counted first; those of overfull
+buckets travel as hashes, dealt out by these, so that equal ones still meet.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from retailflow.llm.words import mixed, ranges, words_of
 WINDOW, MINIMISER = 20, 3
 #: Text bytes for each bucket, and for each piece that a task handles at once.
 BUCKET_BYTES, PIECE_BYTES = 4 << 20, 2 << 20
+#: Windows that a bucket may hold before they are dealt out by their own hashes.
+BUCKET_WINDOWS = 1 << 21
 PACKED = "bucket int, docs binary, starts binary, counts binary, sizes binary, packed binary, bytes int"
 
 
@@ -44,36 +49,70 @@ def window_hashes(words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([one, words.sequences(window)[0]], 1), at
 
 
+def buckets_of(words, at: np.ndarray, buckets: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The minimiser of each window that begins at one of these words, and its bucket."""
+    small = np.zeros(0, np.uint64)
+    if len(words.hash) >= window:  # smallest hash of 3 words in each window
+        n = len(words.hash) - MINIMISER + 1
+        small = mixed((words.hash[:n] * np.uint64(3) + words.hash[1 : n + 1]) * np.uint64(5) + words.hash[2 : n + 2])
+        span, width = window - MINIMISER + 1, 1
+        while width < span:
+            step = min(width, span - width)
+            small = np.minimum(small[:-step], small[step:])
+            width += step
+    small = small[at]
+    return small, (mixed(small) % np.uint64(buckets)).astype(np.int32)
+
+
+def count_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> Iterator[pa.RecordBatch]:
+    """How many windows each bucket would get."""
+    total = np.zeros(buckets, np.int64)
+    for batch in batches:
+        for part in pieces_of(batch, PIECE_BYTES):
+            words = words_of(part.column(1))
+            m = max(0, len(words.hash) - window + 1)
+            at = np.flatnonzero(words.row[:m] == words.row[window - 1 :][:m])
+            total += np.bincount(buckets_of(words, at, buckets, window)[1], minlength=buckets)
+    own = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(total[own])], ["bucket", "windows"])
+
+
 def runs(place: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of each run of consecutive places with one key."""
     begins = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (key[1:] != key[:-1])]) if len(place) else np.zeros(0, np.int64)
     return begins, np.diff(np.r_[begins, len(place)])
 
 
-def pack_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Send each window to its bucket; windows with an earlier twin in the same piece go as such, without words."""
+def pack_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int, overfull: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Send each window to its bucket; windows with an earlier twin in the same piece go as such, without words.
+
+    Windows of overfull buckets go as hashes to the bucket that these give.
+    """
     names = [c.split()[0] for c in PACKED.split(", ")]
     for batch in batches:
         for part in pieces_of(batch, PIECE_BYTES):
             ids = part.column(0).to_numpy(zero_copy_only=False)
             order = np.argsort(ids, kind="stable")
             ids, words = ids[order], words_of(part.column(1).take(pa.array(order)))
-            small = np.zeros(0, np.uint64)
-            if len(words.hash) >= window:  # smallest hash of 3 words in each window
-                n = len(words.hash) - MINIMISER + 1
-                small = mixed((words.hash[:n] * np.uint64(3) + words.hash[1 : n + 1]) * np.uint64(5) + words.hash[2 : n + 2])
-                span, width = window - MINIMISER + 1, 1
-                while width < span:
-                    step = min(width, span - width)
-                    small = np.minimum(small[:-step], small[step:])
-                    width += step
+            own = words.hash
             hashes, at = window_hashes(words, window)
-            small, row = small[at], words.row[at]
+            words.hash = own
+            small, bucket = buckets_of(words, at, buckets, window)
+            row = words.row[at]
             start = at - words.first[row]
             twin = earlier_twins(hashes, np.unique(ids, return_inverse=True)[1][row] << 32 | start)
-            bucket = (mixed(small) % np.uint64(buckets)).astype(np.int32)
+            types = [pa.int32(), *[pa.binary()] * 5, pa.int32()]
+            dealt = np.isin(bucket, overfull) & ~twin
+            if dealt.any():
+                sent = np.flatnonzero(dealt)
+                to = (hashes[sent, 0] % np.uint64(buckets)).astype(np.int32)
+                by = np.argsort(to, kind="stable")
+                sent, to = sent[by], to[by]
+                cuts = np.flatnonzero(np.diff(to, prepend=-1))
+                rows = [(int(to[i]), ids[row[sent[i:j]]].astype(np.int64).tobytes(), start[sent[i:j]].astype(np.int32).tobytes(), None, b"", hashes[sent[i:j]].tobytes(), 0) for i, j in zip(cuts, np.r_[cuts[1:], len(sent)])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
             for known in (True, False):
-                kept = np.flatnonzero(twin == known)
+                kept = np.flatnonzero((twin == known) & ~dealt)
                 begins, counts = runs(at[kept] + row[kept], np.zeros(len(kept)) if known else small[kept])
                 if not len(begins):
                     continue
@@ -87,7 +126,6 @@ def pack_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -
                 for i, j in zip(cuts, np.r_[cuts[1:], len(begins)]):
                     text = b"" if known else words.data[ranges(a[i:j], sizes[i:j].astype(np.int64))].tobytes()
                     rows.append((int(bucket[begins[i]]), ids[row[begins[i:j]]].astype(np.int64).tobytes(), start[begins[i:j]].astype(np.int32).tobytes(), counts[i:j].astype(np.int32).tobytes(), None if known else sizes[i:j].tobytes(), pa.compress(text, "zstd", asbytes=True), len(text)))
-                types = [pa.int32(), *[pa.binary()] * 5, pa.int32()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
@@ -97,7 +135,24 @@ def repeated_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
     def result(doc, start, count) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(count, pa.int32())], ["_doc", "_start", "_count"])
 
-    def sorted_bucket(rows: list[dict]) -> pa.RecordBatch:
+    def repeated(docs: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        doc = np.cumsum(np.diff(docs, prepend=docs[:1]) != 0)  # they come in order
+        twin = np.flatnonzero(earlier_twins(hashes, doc << 32 | start))
+        first, count = runs(start[twin], doc[twin])
+        return result(docs[twin[first]], start[twin[first]], count)
+
+    def sorted_bucket(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        for hashed in (True, False):
+            own = [r for r in rows if (r["sizes"] == b"") == hashed]
+            if own:
+                yield (sorted_hashes if hashed else sorted_texts)(own)
+
+    def sorted_hashes(rows: list[dict]) -> pa.RecordBatch:
+        docs, starts, hashes = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("docs", np.int64), ("starts", np.int32), ("packed", np.uint64)))
+        order = np.lexsort((starts, docs))
+        return repeated(docs[order], starts[order], hashes.reshape(-1, 2)[order])
+
+    def sorted_texts(rows: list[dict]) -> pa.RecordBatch:
         joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
         docs, starts, sizes = joined("docs", np.int64), joined("starts", np.int32), joined("sizes", np.int32)
         text = np.frombuffer(b"".join(pa.decompress(r["packed"], r["bytes"], "zstd", asbytes=True) for r in rows), np.uint8)
@@ -117,10 +172,7 @@ def repeated_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
             found.append((hashes, own[run], starts[own[run]] + at - words.first[run]))
             i = j
         hashes, run, start = (np.concatenate(x) for x in zip(*found))
-        doc = np.unique(docs, return_inverse=True)[1][run]
-        twin = np.flatnonzero(earlier_twins(hashes, doc << 32 | start))
-        first, count = runs(start[twin], doc[twin])
-        return result(docs[run[twin[first]]], start[twin[first]], count)
+        return repeated(docs[run], start, hashes)
 
     rows: list[dict] = []
     for batch in batches:
@@ -129,11 +181,11 @@ def repeated_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
                 yield result(*(np.frombuffer(row[k], t) for k, t in (("docs", np.int64), ("starts", np.int32), ("counts", np.int32))))
                 continue
             if rows and rows[0]["bucket"] != row["bucket"]:
-                yield sorted_bucket(rows)
+                yield from sorted_bucket(rows)
                 rows = []
             rows.append(row)
     if rows:
-        yield sorted_bucket(rows)
+        yield from sorted_bucket(rows)
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -148,7 +200,9 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     given = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("_doc"), text)
     size = given.agg(F.sum(F.octet_length(text))).head()[0] or 0
     buckets = max(16, size // BUCKET_BYTES + 1)
-    packed = given.mapInArrow(lambda b: pack_windows(b, buckets, window), PACKED)
+    counted = given.mapInArrow(lambda b: count_windows(b, buckets, window), "bucket int, windows long").groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    overfull = np.array([r.bucket for r in counted.where(F.col("windows") > BUCKET_WINDOWS).select("bucket").collect()], np.int32)
+    packed = given.mapInArrow(lambda b: pack_windows(b, buckets, window, overfull), PACKED)
     found = packed.repartition(min(buckets, 100_000), "bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: repeated_windows(b, window), "_doc long, _start int, _count int")
     by_doc = found.groupBy("_doc").agg(F.collect_list(F.struct("_start", "_count")).alias("_runs")).select("_doc", "_runs._start", "_runs._count")
 

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.llm import substrings
 from retailflow.llm.decontamination import MASKS, leaks, without_leaks
 from retailflow.llm.fingerprints import combined, edit_report, fingerprint
 from retailflow.llm.language_id import fit_languages, tell_languages
@@ -91,6 +93,25 @@ def test_repeats_equal_a_window_set(docs, rows):
     assert found[0].size == "x" and without_repeats(docs.limit(0)).count() == 0
 
 
+def test_windows_around_a_common_phrase_are_spread(spark, docs, monkeypatch):
+    rng = random.Random(4)
+    phrase = " ".join(some_words(rng, 19))
+    texts = [f"a{i} b{i} {phrase} c{i} d{i}" for i in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], ["_doc", "text"])
+    counts = next(substrings.count_windows(iter([batch]), 16, 20)).to_pydict()
+    assert sum(counts["windows"]) == 2000 * 4 and max(counts["windows"]) > 2000
+    overfull = np.array([b for b, n in zip(*counts.values()) if n > 1000], np.int32)
+    sent = Counter()
+    for part in substrings.pack_windows(iter([batch]), 16, 20, overfull):
+        for row in part.to_pylist():
+            sent[row["bucket"]] += len(row["docs"]) // 8 if row["counts"] is None else int(np.frombuffer(row["counts"], np.int32).sum())
+    assert sum(sent.values()) == 2000 * 4 and max(sent.values()) < 1000
+
+    usual = sorted(without_repeats(docs).select("doc_id", "kept_text").collect())
+    monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 50)
+    assert sorted(without_repeats(docs).select("doc_id", "kept_text").collect()) == usual
+
+
 def test_leaks_tolerate_substitutions(spark, docs):
     rng = random.Random(9)
     item = some_words(rng, 30)
