@@ -9,6 +9,7 @@ the probabilities and the score below which a text is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.batches import map_texts
+from retailflow.llm.batches import ARRAY_BYTES, map_texts, pieces_of
 from retailflow.llm.words import BASE, raw_bytes
 
 SLOTS, WIDTH, LONGEST = 1 << 15, 12, 3
-#: Labelled texts that the classifier learns from, at most, and characters read of each of these.
-SAMPLE, SAMPLE_CHARS = 4000, 1000
+#: Labelled texts that the classifier learns from, at most; each counts over its whole length.
+SAMPLE = 4000
 #: A text is rejected below this share of the score that all but a thousandth of rightly told texts reach.
 REJECTED = 0.6
 UNKNOWN = "und"
@@ -76,20 +77,29 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 0.5, seed: int = 1) -> LanguageModel:
+def slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label of each text, the slots of its subwords and how often each occurs, as bytes."""
+    for batch in batches:
+        for part in pieces_of(batch, ARRAY_BYTES):
+            found = [(np.zeros(0, np.int32), np.zeros(0, np.int32)), *subwords(part.column(0))]
+            slots, rows = (np.concatenate(x) for x in zip(*found))
+            kinds, counts = np.unique(rows.astype(np.int64) * SLOTS + slots, return_counts=True)
+            cuts = np.searchsorted(kinds, np.arange(part.num_rows + 1) * SLOTS)
+            slots, counts = (kinds % SLOTS).astype(np.uint16), counts.astype(np.uint32)
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (slots, counts)]
+            yield pa.RecordBatch.from_arrays([part.column(1), *packed], ["label", "slots", "counts"])
+
+
+def train(kinds: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 5, rate: float = 0.5, seed: int = 1) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((SLOTS, 1)), np.zeros(1), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     right = np.searchsorted(languages, labels)
-    slots, rows = (np.concatenate(x) for x in zip(*subwords(pa.array([*texts, "end"], pa.string()))))
-    order = np.argsort(rows, kind="stable")
-    slots, first = slots[order], np.searchsorted(rows[order], np.arange(len(texts) + 1))
-    kinds = [np.unique(slots[a:b], return_counts=True) for a, b in zip(first, first[1:])]
     embeddings = rng.normal(0, 0.1, (SLOTS, WIDTH))
     layer, bias = rng.normal(0, 0.1, (WIDTH, len(languages))), np.zeros(len(languages))
-    shuffled = rng.permutation(len(texts))
-    held = shuffled[: len(texts) // 5]
+    shuffled = rng.permutation(len(kinds))
+    held = shuffled[: len(kinds) // 5]
     own = shuffled[len(held) :]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -107,13 +117,12 @@ def train(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 0.
             embeddings[slot] -= step * 20 * share[:, None] * back
     model = LanguageModel(languages, embeddings @ layer, bias, 1.0, 0.0)
     held = held if len(held) else own
-    column = pa.array([texts[r] for r in held], pa.string())
+    means = np.array([count @ model.weights[slot] / max(1, count.sum()) for slot, count in (kinds[r] for r in held)]) + bias
     losses = {}
     for sharpness in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0):
-        model.sharpness = sharpness
-        losses[sharpness] = -np.log(model.scores(column)[np.arange(len(held)), right[held]] + 1e-9).mean()
+        losses[sharpness] = -np.log(softmax(means * sharpness)[np.arange(len(held)), right[held]] + 1e-9).mean()
     model.sharpness = min(losses, key=losses.get)
-    found = model.scores(column)
+    found = softmax(means * model.sharpness)
     best = found.max(1)[found.argmax(1) == right[held]]
     model.least = float(np.quantile(best, 0.001)) * REJECTED if len(best) else 0.0
     return model
@@ -126,9 +135,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang",
     chosen = [given.where(F.col(label) == name).select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key")).limit(max(1, SAMPLE // len(names))) for name in names]
     if not chosen:
         return train([], [])
-    sample = given.join(F.broadcast(reduce(DataFrame.union, chosen)), F.col(key) == F.col("_key")).select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), label)
-    rows = sorted(map(tuple, sample.collect()))
-    return train([t for t, _ in rows], [n for _, n in rows])
+    sample = given.join(F.broadcast(reduce(DataFrame.union, chosen)), F.col(key) == F.col("_key")).select(text, F.col(label).cast("string"))
+    rows = sorted((bytes(r.slots), bytes(r.counts), r.label) for r in sample.mapInArrow(slot_counts, "label string, slots binary, counts binary").collect())
+    return train([(np.frombuffer(slots, np.uint16), np.frombuffer(counts, np.uint32)) for slots, counts, _ in rows], [name for *_, name in rows])
 
 
 def tell_languages(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

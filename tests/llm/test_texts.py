@@ -187,6 +187,16 @@ def test_languages_are_told_and_signs_rejected(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].rejected) == ("und", 0.0, True) for i in (998, 999))
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    rng = random.Random(3)
+    kinds = {"aa": ["thra", "oth", "wen", "thi"], "bb": ["ñol", "quez", "ción", "lla"]}
+    own = [(" ".join(rng.choices(kinds[k], k=400)), k) for k in ["aa", "bb"] * 40]
+    opening = "terms of use " * 100
+    learned = spark.createDataFrame([(i, opening + t, k) for i, (t, k) in enumerate(own)], "doc_id long, text string, lang string")
+    found = tell_languages(spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(own)], learned.schema), fit_languages(learned)).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+
+
 def test_base_scores_equal_counts_by_hand(spark, docs, rows):
     found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t, *_ in rows}
