@@ -21,6 +21,14 @@ def pieces_of(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.Re
         yield batch.slice(at, rows)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name like this one that the table doesn't use, whatever the case of its letters."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_texts(df: DataFrame, column: str, added: str, function: Callable[[list], list[pa.Array]], arrays: bool = False) -> DataFrame:
     """Add columns computed from one column's values; existing columns of those names are replaced.
 
@@ -28,8 +36,8 @@ def map_texts(df: DataFrame, column: str, added: str, function: Callable[[list],
     one Arrow array for each new column. arrays: give it an Arrow array instead of a list.
     """
     new = StructType.fromDDL(added)
-    source = df.withColumn("_given", df[column]).drop(*new.names)
-    kept = [f for f in source.schema.fields if f.name != "_given"]
+    source = df.select(*[df[c] for c in df.columns if c.lower() not in {n.lower() for n in new.names}], df[column].alias(free_name(df, "given")))
+    kept = source.schema.fields[:-1]
     schema = StructType([*kept, *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,4 +47,4 @@ def map_texts(df: DataFrame, column: str, added: str, function: Callable[[list],
                 given = given if arrays else given.to_pylist()
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *function(given)], names=schema.names)
 
-    return source.select(*[source[f.name] for f in kept], "_given").mapInArrow(run, schema)
+    return source.mapInArrow(run, schema)

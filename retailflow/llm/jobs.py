@@ -1,4 +1,4 @@
-"""Jobs on the text tables of a folder: `documents` and `benchmark`.
+"""Jobs on the text tables of a folder: `documents`, `benchmark` and `embeddings`.
 
 Each takes (spark, folder) and returns a DataFrame. The tokenizer file comes from
 the folder in the environment variable TOKENIZER_DIR.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import bpe, decontamination, fingerprints, language_id, language_model, near_duplicates, sharding, substrings, token_counts
+from retailflow.llm import bpe, decontamination, fingerprints, language_id, language_model, near_duplicates, sharding, substrings, token_counts, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicate documents that each belongs to."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 components of most variance of every embedding, uncorrelated and of variance one."""
+    return whitening.components_of(table(spark, folder, "embeddings"))
