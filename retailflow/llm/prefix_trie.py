@@ -31,6 +31,8 @@ PIECE_TURNS, SHARD_TURNS = 1_000, 100_000
 SHARD_PIECES = 4_096
 #: A node with more than this share of all nodes as children is sent to every task; so there are no more than 1,000.
 HEAVY_SHARE = 0.001
+#: Ids that are sorted and joined at once, at most.
+ID_RANGE = 10_000
 
 PIECES = "conv_id long, start long, path binary, before long, turns binary, chars array<long>, last boolean"
 NODES = "node binary, parent binary, depth long, before long, chars long, n_convs long, smallest long, shared long, leaves long, ends array<long>"
@@ -159,24 +161,35 @@ def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def hash_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One digest for each node's ids, which come in order."""
+    """One digest for each node's joined ids, which come in ranges, in order."""
 
     def digests() -> Iterator[tuple]:
         node, running = None, None
         for batch in batches:
-            for own, conv_id in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for own, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if own != node:
                     if running:
                         yield node, running.hexdigest()
-                    node, running = own, hashlib.sha256(str(conv_id).encode())
+                    node, running = own, hashlib.sha256(ids.encode())
                 else:
-                    running.update(f",{conv_id}".encode())
+                    running.update(f",{ids}".encode())
         if running:
             yield node, running.hexdigest()
 
     return batches_of(digests(), "node binary, ends_sha256 string")
 
 
+def end_digests(nodes: DataFrame) -> DataFrame:
+    """`ends_sha256` of each node where a conversation ends.
+
+    Ranges of ids are sorted and joined in many tasks; one task reads only a node's
+    joined ranges, since the digest is sequential.
+    """
+    ends = nodes.select("node", F.explode("ends").alias("conv_id"))
+    ranges = ends.groupBy("node", F.floor(F.col("conv_id") / ID_RANGE).alias("range")).agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    return ranges.repartition("node").sortWithinPartitions("node", "range").select("node", "ids").mapInArrow(hash_ends, "node binary, ends_sha256 string")
+
+
 def turn_digest(role: str, text: str) -> Column:
     """32 bytes that tell apart all pairs of role and text; a null counts as empty."""
     role_text, text_text = F.coalesce(F.col(role), F.lit("")), F.coalesce(F.col(text), F.lit(""))
@@ -224,8 +237,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     one's members but one, times the length of its last text. ends_sha256: digest of
     the comma-joined ids of members that end here.
 
-    A conversation of any length is cut into pieces, so none fills a task; only the
-    ids that end at one node pass one task in a row, since their digest is sequential.
+    A conversation of any length is cut into pieces, so none fills a task.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     given = turns.where("conv_id is not null").select(
@@ -244,8 +256,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     shares = whole.join(owners, "conv_id", "left").select("conv_id", F.coalesce("found_before", "all_chars").alias("shared"), F.coalesce("leaf", F.lit(0)).alias("leaf"))
 
     walked = checkpointed(pieces.join(shares, "conv_id").mapInArrow(nodes_of, NODES))
-    ends = walked.select("node", F.explode("ends").alias("conv_id")).repartition("node").sortWithinPartitions("node", "conv_id").mapInArrow(hash_ends, "node binary, ends_sha256 string")
-    nodes = with_parents(checkpointed(merged(walked))).join(ends, "node", "left")
+    nodes = with_parents(checkpointed(merged(walked))).join(end_digests(walked), "node", "left")
     return nodes.select(
         F.col("smallest").alias("conv_id"), "depth", "parent_conv_id", "n_convs", "n_children", F.col("leaves").alias("n_leaves"),
         F.col("shared").alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(EMPTY_HASH)).alias("ends_sha256"),
