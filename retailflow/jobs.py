@@ -22,7 +22,8 @@ from retailflow.sinks.versions import write_version
 from retailflow.streaming import maintainers, refresh
 from retailflow.streaming.change_store import transaction_visibility
 from retailflow.streaming.topic_ingest import ingest_topics
-from retailflow.streaming.cdc_sync import stream_source_path, sync_changes
+from retailflow.streaming.cdc_sync import CdcSync, stream_source_path, sync_changes
+from retailflow.streaming.live_products import LiveProducts
 
 
 def order_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,6 +435,36 @@ def stock_position_upserts(spark: SparkSession, folder: str, target: str | None
     return sync.upsert_log(m.name).orderBy("batch_version", "product_id", "warehouse_id")
 
 
+def _live(spark: SparkSession, folder: str, names: list[str], target: str | None, final_as_of: str | None = None) -> CdcSync:
+    """Stream the change log onto the snapshot, with these products kept current."""
+    target = target or scratch_target(spark, "live")
+    return sync_changes(spark, scan_retail(spark, folder), stream_source_path(folder, "change_log"), target,
+                        products=LiveProducts(names, final_as_of=final_as_of))
+
+
+def live_data_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All data products kept current together from the change log; per product its
+    rows, and the keys that came and went since the snapshot."""
+    sync = _live(spark, folder, refresh.RELEASE_PRODUCTS, target, current.LOG_END_AS_OF)
+    return sync.products.key_changes(sync.store, sync.live_root, refresh.RELEASE_PRODUCTS)
+
+
+def order_summary_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """order_summary kept current by signed differences of changed order lines."""
+    return _live(spark, folder, ["order_summary"], target).live("order_summary")
+
+
+def order_detail_served(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The flat table of order lines, filled after the snapshot from keyed upserts and
+    deletes alone: a price change reaches every line of the product as a message."""
+    return _live(spark, folder, ["order_detail"], target).live("order_detail")
+
+
+def inventory_position_served(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The flat table of stock positions, filled after the snapshot from keyed upserts and deletes alone."""
+    return _live(spark, folder, ["inventory_position"], target).live("inventory_position")
+
+
 def mirror_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean mirrors of the snapshot with rejected rows quarantined; counts per table."""
     target = target or scratch_target(spark, "mirror")

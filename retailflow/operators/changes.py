@@ -2,9 +2,8 @@
 
 ``apply_changes`` folds a table's ordered row changes into its snapshot: per key,
 changes apply in log order after the snapshot row; an insert or update makes the
-row equal to its after image, a delete removes it. It is one keyed "latest"
-aggregate over the union of snapshot and changes, so a key changed many times
-costs one row per task in the shuffle.
+row equal to its after image, a delete removes it. Only the changes are aggregated,
+to the last one of each key; they then replace the snapshot's rows of these keys.
 
 ``change_feed`` gives the signed difference between two versions of a table, and
 ``keyed_upserts`` the upsert/delete messages that turn one version into the
@@ -15,29 +14,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.dedup import latest_by_key
+from retailflow.operators.joins import lookup_side
 
-SNAPSHOT_SEQ = -(2 ** 63)
+def same_key(keys: Sequence[str], prefix: str) -> list[Column]:
+    """Join conditions between key columns and their prefixed twins; null equals null."""
+    return [F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) for k in keys]
+
+
+def overlay(rows: DataFrame, changed: DataFrame, keys: Sequence[str], op: str = "_op",
+            rows_at_most: int | None = None) -> DataFrame:
+    """``rows`` with the rows of changed keys replaced, or removed where ``op`` is 'd'.
+
+    Unchanged rows are only scanned: they pass no aggregate, and no shuffle either
+    while the changed keys are few enough to send to every task.
+    """
+    touched = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    kept = rows.join(lookup_side(touched, rows_at_most=rows_at_most), same_key(keys, "_k_"), "left_anti")
+    return kept.unionByName(changed.where(F.col(op) != "d").select(*rows.columns))
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str],
-                  keep_deleted: bool = False) -> DataFrame:
+                  keep_deleted: bool = False, rows_at_most: int | None = None) -> DataFrame:
     """Current table: ``snapshot`` with ``changes`` applied in ``seq`` order.
 
     ``changes`` carries ``seq``, ``op`` and the table's columns (the after image;
     null for deletes). With ``keep_deleted`` delete records are ignored, so rows
     removed at the source remain, as on an ingestion path that never sees deletes.
+    ``rows_at_most``: a known bound on the number of changes.
     """
-    columns = snapshot.columns
-    state = snapshot.select(*columns, F.lit(SNAPSHOT_SEQ).alias("_seq"), F.lit("s").alias("_op"))
     if keep_deleted:
         changes = changes.where(F.col("op") != "d")
-    delta = changes.select(*columns, F.col("seq").alias("_seq"), F.col("op").alias("_op"))
-    latest = latest_by_key(state.unionByName(delta), list(keys), "_seq")
-    return latest.where(F.col("_op") != "d").select(*columns)
+    latest = latest_by_key(changes.select(*snapshot.columns, "seq", "op"), list(keys), "seq")
+    return overlay(snapshot, latest, keys, "op", rows_at_most)
 
 
 def change_feed(old: DataFrame, new: DataFrame, diff_col: str = "diff") -> DataFrame:

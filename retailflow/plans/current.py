@@ -22,14 +22,16 @@ LOG_END_AS_OF = "2025-01-15 00:00:00"
 
 
 def current_table(snapshot: DataFrame, change_log: DataFrame, table: str,
-                  keep_deleted: bool = False) -> DataFrame:
+                  keep_deleted: bool = False, rows_at_most: int | None = None) -> DataFrame:
     """One base table with every valid change of the log applied in log order.
 
     Redelivered copies need no removal first: they are identical and share a log
     position, so folding by position yields the same row either way.
     """
+    if rows_at_most is None:  # a count on the scanned column, without decoding images
+        rows_at_most = change_log.where(F.col("table_name") == table).count()
     changes = valid_changes(change_log, table, distinct=False)
-    return apply_changes(snapshot, changes, TABLE_KEYS[table], keep_deleted)
+    return apply_changes(snapshot, changes, TABLE_KEYS[table], keep_deleted, rows_at_most)
 
 
 def change_counts(change_log: DataFrame) -> dict[str, int]:
@@ -44,16 +46,12 @@ def current_tables(t: RetailTables, change_log: DataFrame) -> RetailTables:
     Row bounds carry over: a current table holds at most its snapshot rows plus
     one row per change of that table.
     """
-    counted: dict[str, int] = {}
+    counted = change_counts(change_log)
 
     def bound(name: str):
-        def compute() -> int:
-            if not counted:
-                counted.update(change_counts(change_log) or {"": 0})
-            return t.row_bound(name) + counted.get(name, 0)
-        return compute
+        return lambda: t.row_bound(name) + counted.get(name, 0)
 
-    return RetailTables(**{name: current_table(getattr(t, name), change_log, name)
+    return RetailTables(**{name: current_table(getattr(t, name), change_log, name, rows_at_most=counted.get(name, 0))
                            for name in BASE_TABLES},
                         bounds={name: bound(name) for name in BASE_TABLES})
 

@@ -88,7 +88,12 @@ def order_detail(t: RetailTables) -> DataFrame:
 
 
 def order_summary_exact(t: RetailTables) -> DataFrame:
-    return (order_detail_exact(t)
+    return summarize_orders(order_detail_exact(t))
+
+
+def summarize_orders(detail: DataFrame) -> DataFrame:
+    """Order summary, with exact cents, of exact order detail."""
+    return (detail
             .groupBy("order_id", "customer_id", "status", "order_created_at", "customer_tier")
             .agg(F.max("order_updated_at").alias("order_updated_at"),
                  F.sum("_subtotal").alias("_order_total"),
@@ -98,7 +103,11 @@ def order_summary_exact(t: RetailTables) -> DataFrame:
 
 def order_summary(t: RetailTables) -> DataFrame:
     """One row per order that has lines: totals, counts, status, dates, tier."""
-    return order_summary_exact(t).select(
+    return finish_order_summary(order_summary_exact(t))
+
+
+def finish_order_summary(exact: DataFrame) -> DataFrame:
+    return exact.select(
         "order_id", "customer_id", "status", "order_created_at", "order_updated_at",
         "customer_tier", from_cents(F.col("_order_total")).alias("order_total"),
         "total_items", "line_item_count")
@@ -145,7 +154,11 @@ def units_sold_by_product(order_items: DataFrame) -> DataFrame:
 
 def inventory_position(t: RetailTables) -> DataFrame:
     """Stock per product and warehouse with product attributes and units sold."""
-    units = units_sold_by_product(t.order_items)
+    return stock_positions(t, units_sold_by_product(t.order_items))
+
+
+def stock_positions(t: RetailTables, units: DataFrame) -> DataFrame:
+    """``inventory_position`` with the units sold per product (``_units``) given."""
     stock = t.inventory.join(lookup_side(_products(t), rows_at_most=t.row_bound("products")), "product_id")
     stock = stock.join(units, "product_id", "left")
     sold = F.coalesce(F.col("_units"), F.lit(0))
@@ -255,8 +268,12 @@ def customer_profile(t: RetailTables) -> DataFrame:
 
 def customer_order_activity(t: RetailTables) -> DataFrame:
     """Order lines with the customer's profile metrics: the per-customer serving view."""
-    detail = order_detail(t)
-    profile = customer_profile(t).select("customer_id", "computed_tier", "avg_order_value",
+    return activity_of(order_detail(t), customer_profile(t))
+
+
+def activity_of(detail: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``customer_order_activity`` from finished order detail and customer profiles."""
+    profile = profiles.select("customer_id", "computed_tier", "avg_order_value",
                                          "distinct_categories_purchased", "last_order_date",
                                          "spend_rank")
     return detail.join(profile, "customer_id").select(

@@ -4,13 +4,15 @@ change log read as a stream.
 Each micro-batch, in one ``foreachBatch`` call:
 
 1. joins the rows held back by the previous batch;
-2. holds back rows of the newest commit instant seen so far, since that
-   transaction may continue in the next delivery file, so all rows of one
-   transaction are applied in the same batch and become visible together;
+2. holds back rows committed within ``lateness`` of the newest commit seen so far,
+   so all rows of one transaction are applied in the same batch and become visible
+   together. The log doesn't say how many rows a transaction has, so a row that
+   arrives later than that is still applied, but its transaction was visible in
+   part; such rows are counted (``late_changes``);
 3. writes the ready rows (valid and broken) under the batch's own folder -
    broken rows stay there as the quarantine, never applied;
-4. optionally compacts the state and updates maintained products
-   (``retailflow.streaming.maintainers``) from the state before and after;
+4. writes the rows of the base tables that change, now and then full copies, and
+   updates maintained products (``retailflow.streaming.maintainers``);
 5. commits one manifest for the batch, which publishes all of it at once.
 
 Structured Streaming's checkpoint records which log files were consumed, and
@@ -34,6 +36,7 @@ from retailflow.sources.changes import valid_changes
 from retailflow.sources.schemas import BASE_TABLES, CHANGE_LOG
 from retailflow.sources.tables import RetailTables
 from retailflow.streaming.change_store import ChangeStore, summary
+from retailflow.streaming.live_products import LiveProducts
 
 
 def stream_source_path(folder: str, name: str) -> str:
@@ -58,17 +61,22 @@ def read_change_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
+#: How long after a transaction's commit its last row may be delivered, in commit time.
+LATENESS = dt.timedelta(minutes=10)
+
+
 class CdcSync:
     """Applies micro-batches of the change log to a ``ChangeStore`` under ``target``."""
 
     def __init__(self, spark: SparkSession, snapshot: RetailTables, target: str,
-                 maintainers: Sequence = (), hold_open_transactions: bool = True,
-                 compact_every: int = 10):
+                 maintainers: Sequence = (), lateness: dt.timedelta = LATENESS,
+                 compact_every: int = 10, products: LiveProducts | None = None):
         self.spark = spark
         self.target = target.rstrip("/")
         self.store = ChangeStore(spark, self.target, snapshot)
         self.maintainers = list(maintainers)
-        self.hold = hold_open_transactions
+        self.products = products
+        self.lateness = lateness
         self.compact_every = max(1, compact_every)
 
     # -- one batch ---------------------------------------------------------
@@ -78,42 +86,60 @@ class CdcSync:
         version = int(batch_id) + int(payload.get("flushes", 0))
         if found and version <= found[0]:
             return  # committed before a crash kept the stream from noting it
-        self._apply(batch, version, payload, hold=self.hold, flushes=int(payload.get("flushes", 0)))
+        self._apply(batch, version, payload, flushes=int(payload.get("flushes", 0)))
 
-    def _apply(self, batch: DataFrame, version: int, payload: dict, hold: bool, flushes: int) -> None:
+    def _apply(self, batch: DataFrame, version: int, payload: dict, flushes: int, last: bool = False) -> None:
+        """``last``: nothing follows, so nothing is held back."""
         store = self.store
         incoming = batch.select(*CHANGE_LOG.fieldNames())
         if version > 0:
             incoming = incoming.unionByName(store.pending(version - 1))
         incoming = incoming.persist()
-        newest = incoming.agg(F.max("commit_ts")).first()[0]
-        previous = payload.get("watermark")
-        marks = [m for m in (newest, dt.datetime.fromisoformat(previous) if previous else None) if m]
-        watermark = max(marks) if marks else None
-        if hold and watermark is not None:
-            ready = incoming.where(F.col("commit_ts") < F.lit(watermark))
-            held = incoming.where(F.col("commit_ts") >= F.lit(watermark))
-        else:
-            ready, held = incoming, incoming.limit(0)
+        instant = lambda name: dt.datetime.fromisoformat(payload[name]) if payload.get(name) else None
+        newest = max(filter(None, (incoming.agg(F.max("commit_ts")).first()[0], instant("newest"))), default=None)
+        released = instant("released")
+        mark = max(filter(None, (newest and newest - self.lateness, released)), default=None)
+        ready, held = incoming, incoming.limit(0)
+        if not last and mark is not None:
+            ready, held = incoming.where(F.col("commit_ts") < F.lit(mark)), incoming.where(F.col("commit_ts") >= F.lit(mark))
+        late = self._late_rows(ready, released, version)
         store.write_received(ready, version)
         store.write_pending(held, version)
         incoming.unpersist()
 
-        base = payload.get("base")
-        if version % self.compact_every == 0 or not hold:
-            store.compact(version)
-            base = version
+        bases = list(payload.get("bases", []))
+        store.apply(version, bases)
+        if (version + 1) % self.compact_every == 0:
+            store.compact(version, bases)
+            bases.append(version)
         tables = dict(payload.get("tables", {}))
         if self.maintainers:
-            tables.update(self._maintain(version, payload))
+            tables.update(self._maintain(version, payload, bases))
+        as_of = None
+        if self.products:
+            if "as_of" not in payload:
+                self.products.start(store, self.live_root)
+            as_of = self.products.update(store, self.live_root, version, bases, payload, newest, last)
+        released = newest if last else mark
         versions.commit(self.spark, self.target, version, tables,
-                        {"base": base, "flushes": flushes,
-                         "watermark": watermark.isoformat() if watermark else previous})
-
-    def _maintain(self, version: int, payload: dict) -> dict[str, int]:
+                        {"bases": bases, "flushes": flushes, "late": int(payload.get("late", 0)) + late, **({"as_of": as_of} if as_of else {}),
+                         "newest": newest and newest.isoformat(), "released": released and released.isoformat()})
+
+    def _late_rows(self, ready: DataFrame, released: dt.datetime | None, version: int) -> int:
+        """Rows first delivered after others of their commit instant were released."""
+        if released is None:
+            return 0
+        behind = ready.where(F.col("commit_ts") < F.lit(released)).select("seq").distinct()
+        reach = behind.agg(F.min("seq"), F.max("seq")).first()
+        if reach[0] is None:
+            return 0
+        earlier = self.store.received(upto=version - 1).where(F.col("seq").between(*reach)).select("seq")
+        return behind.join(earlier, "seq", "left_anti").count()
+
+    def _maintain(self, version: int, payload: dict, bases: list[int]) -> dict[str, int]:
         store = self.store
-        old = store.tables(upto=version - 1)
-        new = store.tables(upto=version)
+        old = store.tables(version - 1, bases)
+        new = store.tables(version, bases)
         received = store.received(after=version - 1, upto=version)
         changes = {t: valid_changes(received, t) for t in BASE_TABLES}
         written = {}
@@ -121,7 +147,7 @@ class CdcSync:
             key = f"products/{m.name}"
             prev_version = payload.get("tables", {}).get(key)
             if prev_version is None:
-                previous = m.initial(store.tables(upto=-1))
+                previous = m.initial(store.tables(-1, []))
             else:
                 previous = self.spark.read.parquet(versions.version_path(self.target + "/products", m.name, prev_version))
             if hasattr(m, "store"):
@@ -152,10 +178,24 @@ class CdcSync:
         if found is None:
             return
         last, payload = found
-        if self.store.pending(last).limit(1).count() == 0:
+        moved_on = self.products and self.products.final_as_of and self.products.final_as_of > payload["as_of"]
+        if not moved_on and self.store.pending(last).limit(1).count() == 0:
             return
         empty = self.spark.createDataFrame([], CHANGE_LOG)
-        self._apply(empty, last + 1, payload, hold=False, flushes=int(payload.get("flushes", 0)) + 1)
+        self._apply(empty, last + 1, payload, flushes=int(payload.get("flushes", 0)) + 1, last=True)
+
+    def late_changes(self) -> int:
+        """Log rows that came too late to be applied with the rest of their transaction."""
+        found = self.store.manifest()
+        return int(found[1].get("late", 0)) if found else 0
+
+    @property
+    def live_root(self) -> str:
+        return f"{self.target}/live"
+
+    def live(self, name: str, version: int | None = None) -> DataFrame:
+        """A live product as published, or at an earlier version."""
+        return self.products.read(self.store, self.live_root, name, version)
 
     def product(self, name: str) -> DataFrame:
         """The committed version of a maintained product."""
@@ -178,9 +218,10 @@ class CdcSync:
 
 def sync_changes(spark: SparkSession, snapshot: RetailTables, source: str, target: str,
                  files_per_batch: int | None = None, maintainers: Sequence = (),
-                 timeout_s: float | None = None) -> CdcSync:
+                 timeout_s: float | None = None, lateness: dt.timedelta = LATENESS,
+                 products: LiveProducts | None = None) -> CdcSync:
     """Run the sync over every log file available now, then apply held rows."""
-    sync = CdcSync(spark, snapshot, target, maintainers)
+    sync = CdcSync(spark, snapshot, target, maintainers, lateness, products=products)
     query = sync.start(read_change_stream(spark, source, files_per_batch))
     if query.awaitTermination(timeout_s) is False:
         query.stop()

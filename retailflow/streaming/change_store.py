@@ -6,14 +6,16 @@ Layout under ``root``:
   (valid and broken, redeliveries included), exactly as delivered;
 * ``pending/batch=<b>`` - rows held back after batch ``b`` because their
   transaction may still be incomplete;
-* ``state/<table>/v=<b>`` - compacted state per table, tombstones included, so a
-  late redelivery of an old change can never resurrect a deleted row;
+* ``state/<table>`` - the table as a keyed table (``retailflow.sinks.keyed``): every
+  batch publishes the rows that it changed, and a compaction writes a full copy now
+  and then. Deleted rows stay in it, marked, so a late redelivery of an old change
+  can never resurrect them;
 * ``_manifest/<b>`` - the commit of batch ``b`` (see ``retailflow.sinks.versions``).
 
-A table's state at batch ``b`` is the latest compacted state plus the valid
-changes received after it, folded by log position. Every write of a batch
-overwrites that batch's own folders, so a retried batch replaces rather than
-adds; readers see only batches named by a committed manifest.
+A batch reads its own log rows and the state rows of the keys that they change, so
+its work follows the batch and one scan of the state, never the log's history. Every
+write of a batch overwrites that batch's own folders, so a retried batch replaces
+rather than adds; readers see only batches named by a committed manifest.
 """
 
 from __future__ import annotations
@@ -22,27 +24,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.changes import SNAPSHOT_SEQ
+from retailflow.operators.changes import same_key
 from retailflow.operators.dedup import latest_by_key
 from retailflow.sinks import versions
+from retailflow.sinks.keyed import KeyedTable, having
 from retailflow.sources.changes import broken_flag, valid_changes
 from retailflow.sources.schemas import BASE_TABLES, CHANGE_LOG, TABLE_KEYS
 from retailflow.sources.tables import RetailTables
 
-
-def initial_state(snapshot: DataFrame) -> DataFrame:
-    return snapshot.select("*", F.lit(SNAPSHOT_SEQ).alias("_seq"), F.lit("s").alias("_op"))
+#: Log position of rows that the snapshot brought.
+SNAPSHOT_SEQ = -(2 ** 63)
 
 
-def fold(state: DataFrame, changes: DataFrame, table: str) -> DataFrame:
-    """Fold decoded changes into a state table (rows with ``_seq`` and ``_op``)."""
-    cols = [c for c in state.columns if c not in ("_seq", "_op")]
-    delta = changes.select(*cols, F.col("seq").alias("_seq"), F.col("op").alias("_op"))
-    return latest_by_key(state.unionByName(delta), TABLE_KEYS[table], "_seq")
+def initial_state(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select("*", F.lit(SNAPSHOT_SEQ).alias("_seq"), F.lit(False).alias("_gone"))
 
 
 def live(state: DataFrame) -> DataFrame:
-    return state.where(F.col("_op") != "d").drop("_seq", "_op")
+    return state.where(~F.col("_gone")).drop("_seq", "_gone")
 
 
 class ChangeStore:
@@ -50,6 +49,8 @@ class ChangeStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshot = snapshot
+        self.keyed = {t: KeyedTable(spark, f"{self.root}/state", t, TABLE_KEYS[t]) for t in BASE_TABLES}
+        self.received_rows: dict[int, dict[str, int]] = {}
 
     # -- paths -------------------------------------------------------------
     def received_path(self, batch: int, part: str = "stream") -> str:
@@ -82,47 +83,45 @@ class ChangeStore:
         except AnalysisException:
             return self.spark.createDataFrame([], CHANGE_LOG)
 
-    def states(self, upto: int | None = None) -> dict[str, DataFrame]:
-        """State tables (with tombstones) as of the committed batch, or ``upto``."""
-        found = self.manifest()
-        committed = found[0] if found else None
-        upto = committed if upto is None else upto
-        base = found[1].get("base") if found else None
-        if base is not None and upto is not None and base > upto:
-            base = None
-        states: dict[str, DataFrame] = {}
-        log = self.received(after=base, upto=upto) if upto is not None else None
-        for table in BASE_TABLES:
-            if base is not None:
-                state = self.spark.read.parquet(versions.version_path(self.root + "/state", table, base))
-            else:
-                state = initial_state(getattr(self.snapshot, table))
-            if log is not None:
-                state = fold(state, valid_changes(log, table, distinct=False), table)
-            states[table] = state
-        return states
-
-    def tables(self, upto: int | None = None) -> RetailTables:
+    def state(self, table: str, upto: int, bases: list[int]) -> DataFrame:
+        """One table at batch ``upto``, deleted rows included."""
+        base = max((b for b in bases if b <= upto), default=-1)
+        keyed = self.keyed[table]
+        full = keyed.full(base) if base >= 0 else initial_state(getattr(self.snapshot, table))
+        return keyed.read(full, base, upto)
+
+    def tables(self, upto: int | None = None, bases: list[int] | None = None) -> RetailTables:
         """The live base tables as of the committed batch (or ``upto``).
 
-        Row bounds: snapshot rows plus every change received for the table.
+        ``bases``: batches that wrote full copies, as the manifest lists them. Row
+        bounds: snapshot rows plus every change received for the table.
         """
-        found = self.manifest()
-        upto_eff = found[0] if (upto is None and found) else upto
-        received: dict[str, int] = {}
+        if upto is None or bases is None:
+            found = self.manifest() or (-1, {})
+            upto = found[0] if upto is None else upto
+            bases = found[1].get("bases", []) if bases is None else bases
 
         def bound(name: str):
-            def compute() -> int:
-                if not received and upto_eff is not None and upto_eff >= 0:
-                    rows = (self.received(upto=upto_eff).groupBy("table_name")
-                            .agg(F.count(F.lit(1)).alias("n")).collect())
-                    received.update({r["table_name"]: r["n"] for r in rows} or {"": 0})
-                return self.snapshot.row_bound(name) + received.get(name, 0)
-            return compute
-
-        return RetailTables(**{t: live(s) for t, s in self.states(upto).items()},
+            return lambda: self.snapshot.row_bound(name) + self.rows_received(upto).get(name, 0)
+
+        return RetailTables(**{t: live(self.state(t, upto, bases)) for t in BASE_TABLES},
                             bounds={t: bound(t) for t in BASE_TABLES})
 
+    def rows_received(self, upto: int) -> dict[str, int]:
+        """Log rows per table up to a batch."""
+        if upto not in self.received_rows:
+            rows = self.received(upto=upto).groupBy("table_name").count().collect() if upto >= 0 else []
+            self.received_rows[upto] = {r["table_name"]: r["count"] for r in rows}
+        return self.received_rows[upto]
+
+    def row_changes(self, table: str, batch: int) -> DataFrame:
+        """Per key that a batch changed: ``_old`` and ``_new``, the live row before and after (null when there is none)."""
+        rows = initial_state(getattr(self.snapshot, table))
+        changed = self.keyed[table].changed(batch - 1, batch, rows.schema)
+        columns = getattr(self.snapshot, table).columns
+        old = F.when(~F.col("_old._gone"), F.struct(*[F.col("_old")[c].alias(c) for c in columns]))
+        return changed.select(old.alias("_old"), F.when(~F.col("_gone"), F.struct(*columns)).alias("_new"))
+
     # -- writes ------------------------------------------------------------
     def write_received(self, rows: DataFrame, batch: int, part: str = "stream") -> None:
         rows.select(*CHANGE_LOG.fieldNames()).write.mode("overwrite").parquet(self.received_path(batch, part))
@@ -130,10 +129,25 @@ class ChangeStore:
     def write_pending(self, rows: DataFrame, batch: int) -> None:
         rows.select(*CHANGE_LOG.fieldNames()).write.mode("overwrite").parquet(self.pending_path(batch))
 
-    def compact(self, batch: int) -> None:
-        """Write the state as of ``batch`` as new state versions."""
-        for table, state in self.states(upto=batch).items():
-            versions.write_version(state, self.root + "/state", table, batch)
+    def apply(self, batch: int, bases: list[int]) -> None:
+        """Publish the rows that the log rows received by ``batch`` change."""
+        log = self.received(after=batch - 1, upto=batch)
+        received = {r["table_name"]: r["count"] for r in log.groupBy("table_name").count().collect()}
+        for table, keyed in self.keyed.items():
+            keys, columns = keyed.keys, getattr(self.snapshot, table).columns
+            state = self.state(table, batch - 1, bases)
+            latest = latest_by_key(valid_changes(log, table, distinct=False).select(*columns, "seq", "op"), keys, "seq")
+            known = having(state, latest.select(*keys), rows_at_most=received.get(table, 0))
+            known = known.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*state.columns).alias("_old"))
+            newer = latest.join(known, same_key(keys, "_k_"), "left").where(
+                F.col("_old").isNull() | (F.col("seq") > F.col("_old._seq")))
+            keyed.write_changed(newer.select(*columns, F.col("seq").alias("_seq"), (F.col("op") == "d").alias("_gone"),
+                                             F.lit("u").alias("_op"), "_old"), batch)
+
+    def compact(self, batch: int, bases: list[int]) -> None:
+        """Write full copies as of ``batch``."""
+        for table, keyed in self.keyed.items():
+            keyed.write_full(self.state(table, batch, bases), batch)
 
 
 def summary(store: ChangeStore) -> DataFrame:

@@ -71,7 +71,7 @@ def test_stream_equals_batch_apply(spark, streamed):
 def test_several_batches_were_committed(streamed):
     version, payload = streamed.store.manifest()
     assert version >= 3
-    assert payload["watermark"]
+    assert payload["released"]
 
 
 def test_restart_neither_loses_nor_repeats(spark):
