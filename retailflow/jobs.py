@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import analytics, checks, current, direct, metrics, operational, products
+from retailflow.plans import analytics, checks, current, direct, metrics, operational, products, serving
 from retailflow.sources import changes, topics
 from retailflow.session import checkpoint_root
 from retailflow.sources.tables import read_table, scan_retail
@@ -342,8 +342,15 @@ def check_category_domain(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_category_domain(scan_retail(spark, folder))
 
 
-def check_row_match(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_row_match(scan_retail(spark, folder))
+def check_row_match(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Products of a published release against the source tables; a new release is
+    published where none is named."""
+    t = scan_retail(spark, folder)
+    if release is None:
+        release = scratch_target(spark, "checked-release")
+        refresh.refresh_data_products(t, release)
+    names = ("order_detail", "inventory_position", "customer_profile")
+    return checks.check_row_match(t, {name: refresh.read_product(spark, release, name) for name in names})
 
 
 def data_quality_suite(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
@@ -465,6 +472,11 @@ def inventory_position_served(spark: SparkSession, folder: str, target: str | No
     return _live(spark, folder, ["inventory_position"], target).live("inventory_position")
 
 
+def serving_release(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Serving products published by lookup key; per product its rows, and those of one key found in the release."""
+    return serving.release_report(scan_retail(spark, folder), target or scratch_target(spark, "serving"))
+
+
 def mirror_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean mirrors of the snapshot with rejected rows quarantined; counts per table."""
     target = target or scratch_target(spark, "mirror")

@@ -137,11 +137,9 @@ def _mismatches(served: DataFrame, fresh: DataFrame, keys: list[str], text: list
     return both.agg(F.count(F.when(differs, 1)).alias("n"))
 
 
-def check_row_match(t: RetailTables, served: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Served product rows against a fresh computation from the source tables."""
-    served = served or {"order_detail": P.order_detail(t),
-                        "inventory_position": P.inventory_position(t),
-                        "customer_profile": P.customer_profile(t)}
+def check_row_match(t: RetailTables, served: dict[str, DataFrame]) -> DataFrame:
+    """Served product rows (order_detail, inventory_position, customer_profile)
+    against a fresh computation from the source tables."""
     items, orders = t.order_items, t.shop_orders
     fresh_detail = (items.alias("i")
                     .join(orders.alias("o"), F.col("o.id") == F.col("i.order_id"))
