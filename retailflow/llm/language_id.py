@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from retailflow.llm.batches import ARRAY_BYTES, map_texts, pieces_of
 from retailflow.llm.words import BASE, raw_bytes
 
 SLOTS, WIDTH, LONGEST = 1 << 15, 12, 3
-#: Labelled texts that the classifier learns from, at most; each counts over its whole length.
-SAMPLE = 4000
+#: Labelled texts that the classifier learns from, about, and of each language at least; each counts over its whole length.
+SAMPLE, LEAST_OF_EACH = 4000, 20
 #: A text is rejected below this share of the score that all but a thousandth of rightly told texts reach.
 REJECTED = 0.6
 UNKNOWN = "und"
@@ -129,13 +128,16 @@ def train(kinds: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Learn from at most SAMPLE labelled texts, chosen by a hash of the key, alike for every language."""
-    given = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    names = [r[0] for r in given.groupBy(label).count().orderBy(F.desc("count")).limit(1000).collect()]
-    chosen = [given.where(F.col(label) == name).select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key")).limit(max(1, SAMPLE // len(names))) for name in names]
-    if not chosen:
-        return train([], [])
-    sample = given.join(F.broadcast(reduce(DataFrame.union, chosen)), F.col(key) == F.col("_key")).select(text, F.col(label).cast("string"))
+    """Learn from about SAMPLE labelled texts, chosen by a hash, as many of every language.
+
+    Every language is learned, however many there are: of each come LEAST_OF_EACH texts
+    or more, or all that it has.
+    """
+    given = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"), F.col(key).alias("key"))
+    sizes = given.groupBy("label").count()
+    each = max(LEAST_OF_EACH, SAMPLE // max(1, sizes.count()))
+    place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) / float(1 << 40)
+    sample = given.join(F.broadcast(sizes), "label").where(place * F.col("count") < each).select("text", "label")
     rows = sorted((bytes(r.slots), bytes(r.counts), r.label) for r in sample.mapInArrow(slot_counts, "label string, slots binary, counts binary").collect())
     return train([(np.frombuffer(slots, np.uint16), np.frombuffer(counts, np.uint32)) for slots, counts, _ in rows], [name for *_, name in rows])
 

@@ -187,6 +187,14 @@ def test_languages_are_told_and_signs_rejected(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].rejected) == ("und", 0.0, True) for i in (998, 999))
 
 
+def test_every_language_is_learned(spark):
+    # Each made-up language writes its own number with one pair of letters.
+    names = [f"{i:04}" for i in range(1_100)]
+    letters = lambda name: "".join("abcdefghij"[int(d)] for d in name)
+    rows = [(i, letters(n) * 3, n) for i, n in enumerate(names)]
+    assert fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == names
+
+
 def test_languages_are_learned_from_whole_texts(spark):
     rng = random.Random(3)
     kinds = {"aa": ["thra", "oth", "wen", "thi"], "bb": ["ñol", "quez", "ción", "lla"]}
