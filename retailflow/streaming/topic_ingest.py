@@ -9,8 +9,9 @@ the latest (partition, offset) per ``msg_key`` wins, and since deletes never
 arrive on this path, deleted rows stay.
 
 The broken-message limit is applied per block of consecutive offsets of one
-topic partition (``block_rows`` messages), the unit a topic consumer polls, so
-the tolerance does not depend on how many files a micro-batch happens to read.
+topic partition (``block_rows`` offsets), the unit a topic consumer polls. A block's
+broken messages add up across micro-batches, so the tolerance does not depend on how
+the stream is cut.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from retailflow.sources.schemas import BASE_TABLES, TOPIC_MESSAGES, TOPIC_OF_TAB
 from retailflow.sources.topics import ARRIVAL, decode_topic, message_kind
 
 MAX_BROKEN_PER_BLOCK = 10
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 500
 
 
 class TooManyBrokenMessages(RuntimeError):
@@ -43,8 +44,13 @@ class TopicIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_kind", message_kind()).persist()
         block = F.floor(F.col("kafka_offset") / F.lit(self.block_rows))
-        worst = (batch.where(F.col("_kind") == "broken")
-                 .groupBy("topic", "kafka_partition", block.alias("_block"))
+        place = ["topic", "kafka_partition", "kafka_offset"]
+        broken = batch.where(F.col("_kind") == "broken").select(*place)
+        first = broken.agg(F.min(block)).first()[0]
+        if first is not None:
+            broken = broken.unionByName(self.quarantined(batch_id, first * self.block_rows).select(*place))
+        # Blocks are judged whole: an offset that was delivered twice counts once.
+        worst = (broken.distinct().groupBy("topic", "kafka_partition", block.alias("_block"))
                  .agg(F.count(F.lit(1)).alias("n"))
                  .agg(F.max("n")).first()[0])
         if worst is not None and worst > self.max_broken:
@@ -64,6 +70,14 @@ class TopicIngest:
          .write.mode("overwrite").parquet(f"{self.target}/stats/batch={int(batch_id)}"))
         batch.unpersist()
 
+    def quarantined(self, before: int, from_offset: int) -> DataFrame:
+        """Broken messages of earlier batches from an offset on."""
+        try:
+            kept = self.spark.read.schema(TOPIC_MESSAGES).parquet(f"{self.target}/quarantine")
+        except AnalysisException:
+            return self.spark.createDataFrame([], TOPIC_MESSAGES)
+        return kept.where((F.col("batch") < int(before)) & (F.col("kafka_offset") >= F.lit(int(from_offset))))
+
     def start(self, source: str, files_per_batch: int | None = None,
               kafka_options: dict[str, str] | None = None) -> StreamingQuery:
         if kafka_options:
