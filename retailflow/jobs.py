@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans import analytics, checks, current, direct, metrics, operational, products, serving
+from retailflow.plans import analytics, checks, current, direct, divergence, history, metrics, operational, products, serving
 from retailflow.sources import changes, topics
 from retailflow.session import checkpoint_root
 from retailflow.sources.tables import read_table, scan_retail
@@ -290,6 +290,21 @@ def customer_spend_merged(spark: SparkSession, folder: str) -> DataFrame:
     return current.customer_spend_merged(scan_retail(spark, folder), _log(spark, folder))
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each order with the period in which it was valid."""
+    return history.order_history(read_table(spark, folder, "shop_orders"), _log(spark, folder))
+
+
+def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders placed on a day reached each status, and how long that took."""
+    return history.order_funnel(_log(spark, folder))
+
+
+def path_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows on which tables rebuilt from raw topics disagree with those kept from the change log."""
+    return divergence.path_divergence(scan_retail(spark, folder), _log(spark, folder), _topics(spark, folder))
+
+
 def _topics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_messages")
 
@@ -472,6 +487,21 @@ def inventory_position_served(spark: SparkSession, folder: str, target: str | No
     return _live(spark, folder, ["inventory_position"], target).live("inventory_position")
 
 
+def customer_rank_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """customer_rank kept current from running spend totals per customer."""
+    return _live(spark, folder, ["customer_rank"], target).live("customer_rank")
+
+
+def business_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Events that services react to, each written once: low stock, completed orders, changed spend tiers."""
+    return _live(spark, folder, ["business_events"], target).live("business_events")
+
+
+def revenue_histogram_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The 90-day revenue histogram as of every midnight while changes stream in and old orders leave."""
+    return _live(spark, folder, ["daily_histogram"], target, current.LOG_END_AS_OF).live("daily_histogram")
+
+
 def serving_release(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Serving products published by lookup key; per product its rows, and those of one key found in the release."""
     return serving.release_report(scan_retail(spark, folder), target or scratch_target(spark, "serving"))

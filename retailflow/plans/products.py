@@ -329,6 +329,11 @@ def customer_spend(t: RetailTables) -> DataFrame:
 
 def customer_rank(t: RetailTables) -> DataFrame:
     """Rank of buying customers by lifetime spend; customers without lines are absent."""
-    ranked = global_rank(customer_spend(t), "_spend", "spend_rank")
+    return finish_customer_rank(customer_spend(t))
+
+
+def finish_customer_rank(spend: DataFrame) -> DataFrame:
+    """``customer_rank`` from exact spend per customer (``_spend``)."""
+    ranked = global_rank(spend, "_spend", "spend_rank")
     return ranked.select("customer_id", from_cents(F.col("_spend")).alias("total_spend"),
                          "spend_rank")

@@ -115,14 +115,14 @@ class CdcSync:
         tables = dict(payload.get("tables", {}))
         if self.maintainers:
             tables.update(self._maintain(version, payload, bases))
-        as_of = None
+        live = {}
         if self.products:
             if "as_of" not in payload:
                 self.products.start(store, self.live_root)
-            as_of = self.products.update(store, self.live_root, version, bases, payload, newest, last)
+            live = self.products.update(store, self.live_root, version, bases, payload, newest, mark, last)
         released = newest if last else mark
         versions.commit(self.spark, self.target, version, tables,
-                        {"bases": bases, "flushes": flushes, "late": int(payload.get("late", 0)) + late, **({"as_of": as_of} if as_of else {}),
+                        {"bases": bases, "flushes": flushes, "late": int(payload.get("late", 0)) + late, **live,
                          "newest": newest and newest.isoformat(), "released": released and released.isoformat()})
 
     def _late_rows(self, ready: DataFrame, released: dt.datetime | None, version: int) -> int:

@@ -7,9 +7,9 @@ signed differences without reading any table whole. Products with ranks or disti
 counts recompute the touched customers or products and rank again. Every product of a
 version is published by the sync's one commit.
 
-A maintainer is either keyed (``changes`` gives the rows to upsert and delete, see
-``retailflow.sinks.keyed``) or whole (``rows`` gives all rows, for products in which
-one change can move every row's rank).
+A maintainer is keyed (``changes`` gives the rows to upsert and delete, see
+``retailflow.sinks.keyed``), whole (``rows`` gives all rows, for products in which one
+change can move every row's rank) or a log (``rows`` gives rows that each version adds).
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from retailflow.operators.ranking import global_rank
 from retailflow.plans import products as P
 from retailflow.session import checkpoint_root
 from retailflow.sinks.keyed import KeyedTable, having, transitions
+from retailflow.sinks.versions import version_path, write_version
 from retailflow.sources.tables import RetailTables
+from retailflow.streaming import timelines
 from retailflow.streaming.change_store import ChangeStore
 
 START = -1  # version of the products over the snapshot
@@ -46,6 +48,7 @@ class Step:
     new: RetailTables
     old_as_of: str
     as_of: str
+    instants: list[dt.datetime]
     made: dict = field(default_factory=dict)
     sizes: dict = field(default_factory=dict)
 
@@ -53,6 +56,13 @@ class Step:
         """``_old`` and ``_new`` of each changed row of a base table."""
         return self.store.row_changes(table, self.version)
 
+    def log(self) -> DataFrame:
+        """The log rows that this version applies."""
+        return self.store.received(after=self.version - 1, upto=self.version)
+
+    def kept(self, df: DataFrame) -> tuple[DataFrame, int]:
+        return kept(df)
+
     def most(self, *tables: str) -> int:
         """At most so many distinct values do a column's old and new rows hold, in changed base tables."""
         for t in tables:
@@ -75,6 +85,8 @@ class Step:
 
 def read_live(spark: SparkSession, root: str, maintainer, version: int, bases: list[int]) -> DataFrame:
     """A product's stored rows at a version; ``bases`` are the versions with full copies."""
+    if maintainer.log:
+        return spark.read.option("basePath", f"{root}/{maintainer.name}").parquet(*[version_path(root, maintainer.name, v) for v in range(version + 1)]).drop("v")
     table = KeyedTable(spark, root, maintainer.name, maintainer.keys)
     if maintainer.whole:
         return table.full(version)
@@ -125,7 +137,7 @@ def add_up(step: Step, name: str, keys: Sequence[str], moved: DataFrame, sums: S
 class Maintainer:
     name: str
     keys: list[str]
-    whole = False
+    whole = log = False
 
     def initial(self, t: RetailTables, as_of: str) -> DataFrame:
         raise NotImplementedError
@@ -276,8 +288,7 @@ class ProductPerformance(Maintainer):
         return P.product_performance(t)
 
     def rows(self, step: Step) -> DataFrame:
-        moved = step.rows("shop_orders").where(~F.col("_old.customer_id").eqNullSafe(F.col("_new.customer_id")) | F.col("_old").isNull() | F.col("_new").isNull())
-        lines = having(step.new.order_items, both(moved, "id"), {"order_id": "id"}, step.most("shop_orders"))
+        lines = having(step.new.order_items, rehomed(step), {"order_id": "id"}, step.most("shop_orders"))
         ids = both(step.rows("products"), "id").union(both(step.rows("order_items"), "product_id")).union(lines.select("product_id"))
         ids, n = kept(ids.toDF("product_id").distinct())
         narrowed = step.new.with_tables(products=having(step.new.products, ids, {"id": "product_id"}, n), order_items=having(step.new.order_items, ids, rows_at_most=n))
@@ -321,13 +332,70 @@ class CustomerOrderActivity(Maintainer):
         return P.activity_of(P.finish_order_detail(step.now("order_detail")), step.now("customer_profile"))
 
 
+def rehomed(step: Step) -> DataFrame:
+    """Orders that came, went or changed hands."""
+    moved = ~F.col("_old.customer_id").eqNullSafe(F.col("_new.customer_id")) | F.col("_old").isNull() | F.col("_new").isNull()
+    return both(step.rows("shop_orders").where(moved), "id")
+
+
+class CustomerSpend(Maintainer):
+    """Running spend and lines of each customer; an order that changes hands takes its lines along."""
+
+    name, keys = "customer_spend", ["customer_id"]
+
+    def _spend(self, t: RetailTables, sign: int) -> DataFrame:
+        orders = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id")
+        return t.order_items.join(orders, "order_id").groupBy("customer_id").agg((F.sum(P.line_cents()) * sign).alias("_spend"), (F.count("*") * sign).alias("_lines"))
+
+    def initial(self, t, as_of):
+        return self._spend(t, 1)
+
+    def changes(self, step: Step) -> DataFrame:
+        ids, n = kept(rehomed(step).union(both(step.rows("order_items"), "order_id")).toDF("order_id").distinct())
+        sides = [self._spend(t.with_tables(order_items=having(t.order_items, ids, rows_at_most=n), shop_orders=having(t.shop_orders, ids, {"id": "order_id"}, n)), sign)
+                 for t, sign in ((step.new, 1), (step.old, -1))]
+        moved = sides[0].union(sides[1]).groupBy("customer_id").agg(F.sum("_spend").alias("_spend"), F.sum("_lines").alias("_lines"))
+        return add_up(step, self.name, self.keys, moved, ["_spend", "_lines"], "_lines")
+
+
+class CustomerRank(Maintainer):
+    """Ranks over the running totals: one row for each buying customer, never their lines."""
+
+    name, keys, whole = "customer_rank", ["customer_id"], True
+
+    def initial(self, t, as_of):
+        return P.customer_rank(t)
+
+    def rows(self, step: Step) -> DataFrame:
+        return P.finish_customer_rank(step.now("customer_spend"))
+
+
+class BusinessEvents(Maintainer):
+    """Stock running low, orders completing and customers changing tier, from the snapshot's instant on."""
+
+    name, log = "business_events", True
+
+    def rows(self, step: Step) -> DataFrame:
+        return timelines.business_events(step, P.DEFAULT_AS_OF)
+
+
+class DailyHistogram(Maintainer):
+    """The revenue histogram as of every midnight, also of days without changes."""
+
+    name, log = "daily_histogram", True
+
+    def rows(self, step: Step) -> DataFrame:
+        return timelines.daily_histogram(step, step.instants)
+
+
 #: In the order in which they feed each other.
 MAINTAINERS: dict[str, Maintainer] = {m.name: m for m in (
     OrderDetail(), OrderSummary(), SalesByDim(), RevenueHistogram(), ProductCatalog(), UnitsSold(), InventoryPosition(),
-    ProductPerformance(), CustomerProfile(), CustomerOrderActivity())}
+    ProductPerformance(), CustomerProfile(), CustomerOrderActivity(), CustomerSpend(), CustomerRank(), BusinessEvents(), DailyHistogram())}
 #: Products that others are computed from.
 NEEDS = {"order_summary": ["order_detail"], "sales_by_dim": ["order_detail"], "revenue_histogram": ["order_detail", "order_summary"],
-         "inventory_position": ["units_sold"], "customer_order_activity": ["order_detail", "customer_profile"]}
+         "inventory_position": ["units_sold"], "customer_order_activity": ["order_detail", "customer_profile"], "customer_rank": ["customer_spend"],
+         "daily_histogram": ["order_detail", "order_summary"]}
 
 
 def next_midnight(instant: dt.datetime) -> str:
@@ -351,15 +419,25 @@ class LiveProducts:
     def start(self, store: ChangeStore, root: str) -> None:
         """The products over the snapshot."""
         for m in self.maintainers:
-            KeyedTable(store.spark, root, m.name, m.keys).write_full(m.initial(store.snapshot, self.as_of), START)
+            if not m.log:
+                KeyedTable(store.spark, root, m.name, m.keys).write_full(m.initial(store.snapshot, self.as_of), START)
 
     def update(self, store: ChangeStore, root: str, version: int, bases: list[int], payload: dict,
-               newest: dt.datetime | None, last: bool) -> str:
-        """Write every product of a version; the histogram's ``as_of`` of that version."""
+               newest: dt.datetime | None, released: dt.datetime | None, last: bool) -> dict[str, str]:
+        """Write every product of a version; what the next version must know.
+
+        ``released``: all changes committed before it are applied by this version.
+        """
         old_as_of = payload.get("as_of") or self.as_of
         as_of = max(filter(None, (old_as_of, newest and next_midnight(newest), self.final_as_of if last else None)))
-        step = Step(store, root, version, [b for b in bases if b < version], store.tables(version - 1, bases), store.tables(version, bases), old_as_of, as_of)
+        first = dt.datetime.fromisoformat(payload.get("day") or self.as_of)
+        known = dt.datetime.fromisoformat(as_of) if last else released and released.replace(tzinfo=None)
+        instants = [first + dt.timedelta(days=i) for i in range((known - first).days + 1)] if known else []
+        step = Step(store, root, version, [b for b in bases if b < version], store.tables(version - 1, bases), store.tables(version, bases), old_as_of, as_of, instants)
         for m in self.maintainers:
+            if m.log:
+                write_version(m.rows(step), root, m.name, version)
+                continue
             table = KeyedTable(store.spark, root, m.name, m.keys)
             if m.whole:
                 table.write_full(m.rows(step), version)
@@ -368,7 +446,7 @@ class LiveProducts:
             table.write_changed(m.changes(step), version)
             if version in bases:
                 table.write_full(step.now(m.name), version)
-        return as_of
+        return {"as_of": as_of, "day": str(instants[-1] + dt.timedelta(days=1) if instants else first)}
 
     def read(self, store: ChangeStore, root: str, name: str, version: int | None = None) -> DataFrame:
         """A product as published, or at an earlier version (-1: over the snapshot)."""
