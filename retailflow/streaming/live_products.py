@@ -51,6 +51,7 @@ class Step:
     instants: list[dt.datetime]
     made: dict = field(default_factory=dict)
     sizes: dict = field(default_factory=dict)
+    decoded: dict = field(default_factory=dict)
 
     def rows(self, table: str) -> DataFrame:
         """``_old`` and ``_new`` of each changed row of a base table."""

@@ -33,8 +33,13 @@ EVENT_COLUMNS = ["event", "entity", "txn_id", "commit_ts", "old_value", "new_val
 FIRST, LAST = "1900-01-01 00:00:00", "9999-01-01 00:00:00"
 
 
-def changed_keys(step, table: str) -> DataFrame:
-    return valid_changes(step.log(), table, distinct=False).select(*TABLE_KEYS[table]).distinct()
+def changes_of(step, table: str) -> tuple[DataFrame, int]:
+    """The last change of each key in each transaction, decoded once per version, and their number."""
+    if table not in step.decoded:
+        changes = valid_changes(step.log(), table, distinct=False)
+        columns = getattr(step.new, table).columns
+        step.decoded[table] = step.kept(latest_by_key(changes.select(*columns, "seq", "op", "txn_id", "commit_ts"), [*TABLE_KEYS[table], "txn_id"], "seq"))
+    return step.decoded[table]
 
 
 def states(step, table: str, found: DataFrame | None = None) -> DataFrame:
@@ -47,10 +52,11 @@ def states(step, table: str, found: DataFrame | None = None) -> DataFrame:
     """
     keys = TABLE_KEYS[table]
     columns = getattr(step.new, table).columns
-    changes = valid_changes(step.log(), table, distinct=False)
-    changes = latest_by_key(changes.select(*columns, "seq", "op", "txn_id", "commit_ts"), [*keys, "txn_id"], "seq")
-    wanted = changes.select(*keys) if found is None else changes.select(*keys).union(found.select(*keys))
-    held = having(step.store.state(table, step.version - 1, step.bases), wanted.distinct())
+    changes, n = changes_of(step, table)
+    wanted = changes.select(*keys)
+    if found is not None:
+        wanted, n = step.kept(wanted.union(found.select(*keys)).distinct())
+    held, _ = step.kept(having(step.store.state(table, step.version - 1, step.bases), wanted.distinct(), rows_at_most=n))
     known = held.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_seq").alias("_known"))
     fresh = changes.join(known, same_key(keys, "_k_"), "left").where(F.col("_known").isNull() | (F.col("seq") > F.col("_known")))
     base = held.select(*keys, F.lit(SNAPSHOT_SEQ).alias("seq"), F.lit(None).cast("long").alias("txn_id"), F.lit(None).cast("timestamp").alias("commit_ts"),
@@ -76,10 +82,12 @@ def spend_by_transaction(step) -> DataFrame:
     parts = F.explode(F.array(F.struct(F.col("row.order_id").alias("order_id"), amount("row").alias("cents")),
                               F.struct(F.col("before.order_id").alias("order_id"), (-amount("before")).alias("cents")))).alias("part")
     moved = lines.select("seq", "txn_id", "commit_ts", parts).select("seq", "txn_id", "commit_ts", "part.*").where("order_id is not null and cents <> 0")
+    moved, _ = step.kept(moved)
 
     ids = moved.select(F.col("order_id").alias("id"))
     owners = states(step, "shop_orders", ids).select(F.col("id").alias("order_id"), "seq", "txn_id", "commit_ts", F.struct(F.col("row.customer_id").alias("customer_id")).alias("owner"))
-    held = having(step.old.order_items, owners.select("order_id").distinct()).groupBy("order_id").agg(F.sum(P.line_cents()).alias("cents"))
+    owners, n = step.kept(owners)
+    held = having(step.old.order_items, owners.select("order_id").distinct(), rows_at_most=n).groupBy("order_id").agg(F.sum(P.line_cents()).alias("cents"))
     base = held.select("order_id", F.lit(SNAPSHOT_SEQ).alias("seq"), F.lit(None).cast("long").alias("txn_id"), "cents")
     steps = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (owners, moved, base)).groupBy("order_id", "txn_id").agg(
         F.max("seq").alias("seq"), F.max("commit_ts").alias("commit_ts"), F.max("owner").alias("owner"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
@@ -99,11 +107,13 @@ def business_events(step, since: str) -> DataFrame:
     orders = moves(states(step, "shop_orders"), ["id"])
     completed = orders.where((F.col("before.status") != COMPLETED) & (F.col("row.status") == COMPLETED))
 
-    moved = spend_by_transaction(step)
+    moved, n = step.kept(spend_by_transaction(step))
     ids = moved.select(F.col("customer_id").alias("id"))
     accounts = states(step, "customers", ids).select(F.col("id").alias("customer_id"), "seq", "txn_id", "commit_ts", F.col("row").isNotNull().alias("exists"))
-    theirs = having(step.old.shop_orders, ids.distinct(), {"customer_id": "id"})
-    spent = P.customer_spend(step.old.with_tables(shop_orders=theirs)).select("customer_id", F.lit(SNAPSHOT_SEQ).alias("seq"), F.lit(None).cast("long").alias("txn_id"), F.col("_spend").alias("cents"))
+    theirs = having(step.old.shop_orders, ids.distinct(), {"customer_id": "id"}, n)
+    theirs, m = step.kept(theirs)
+    bought = having(step.old.order_items, theirs.select("id"), {"order_id": "id"}, m)
+    spent = P.customer_spend(step.old.with_tables(shop_orders=theirs, order_items=bought)).select("customer_id", F.lit(SNAPSHOT_SEQ).alias("seq"), F.lit(None).cast("long").alias("txn_id"), F.col("_spend").alias("cents"))
     steps = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (accounts, moved, spent)).groupBy("customer_id", "txn_id").agg(
         F.max("seq").alias("seq"), F.max("commit_ts").alias("commit_ts"), F.max("exists").alias("exists"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
     order = Window.partitionBy("customer_id").orderBy("seq")
@@ -125,7 +135,7 @@ def periods(step, table: str, wanted: DataFrame) -> DataFrame:
     """Rows of the wanted keys with the midnights `_from` (included) and `_to` (not included) between which they hold."""
     keys = TABLE_KEYS[table]
     rows = states(step, table, wanted).withColumn("_from", F.coalesce(next_day(F.col("commit_ts")), ts_literal(FIRST)))
-    daily = latest_by_key(having(rows, wanted.distinct()).select(*keys, "_from", "seq", "row"), [*keys, "_from"], "seq")
+    daily = latest_by_key(rows.select(*keys, "_from", "seq", "row"), [*keys, "_from"], "seq")
     following = F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from"))
     return daily.withColumn("_to", F.coalesce(following, ts_literal(LAST))).where("row is not null").select("row.*", "_from", "_to")
 
@@ -151,16 +161,17 @@ def daily_histogram(step, instants: list[dt.datetime]) -> DataFrame:
     """
     if not instants:
         return step.old.shop_orders.sparkSession.createDataFrame([], "as_of timestamp, bucket double, order_count long, total_revenue double")
-    lines, orders = changed_keys(step, "order_items"), changed_keys(step, "shop_orders")
+    lines, orders = changes_of(step, "order_items")[0].select("id"), changes_of(step, "shop_orders")[0].select("id")
     of_lines = states(step, "order_items").select("row.order_id").where("order_id is not null")
-    of_goods = [having(t.order_items, appearing(step, "products"), {"product_id": "id"}).select("order_id") for t in (step.old, step.new)]
-    of_accounts = [having(t.shop_orders, appearing(step, "customers"), {"customer_id": "id"}).select("id") for t in (step.old, step.new)]
+    (goods, g), (accounts, a) = (step.kept(appearing(step, table)) for table in ("products", "customers"))
+    of_goods = [having(t.order_items, goods, {"product_id": "id"}, g).select("order_id") for t in (step.old, step.new) if g]
+    of_accounts = [having(t.shop_orders, accounts, {"customer_id": "id"}, a).select("id") for t in (step.old, step.new) if a]
     touched, n = step.kept(reduce(DataFrame.union, [orders, of_lines, *of_goods, *of_accounts]).toDF("id").distinct())
 
-    items = having(step.old.order_items, touched, {"order_id": "id"}, n).select("id").union(lines).distinct()
+    items = having(step.old.order_items, touched, {"order_id": "id"}, n).select("id").union(lines)
     detail = periods(step, "order_items", items).select("order_id", "product_id", P.line_cents().alias("cents"), "_from", "_to")
     placed = periods(step, "shop_orders", touched).select(F.col("id").alias("order_id"), "customer_id", F.col("created_at").alias("order_created_at"), "_from", "_to")
-    sold = while_both(detail, placed, "order_id")
+    sold, _ = step.kept(while_both(detail, placed, "order_id"))
     for table, column in (("customers", "customer_id"), ("products", "product_id")):
         present = periods(step, table, sold.select(F.col(column).alias("id"))).select(F.col("id").alias(column), "_from", "_to")
         sold = while_both(sold, present, column)
