@@ -7,6 +7,7 @@ join seeds of benchmark items; around each hit, the item is compared word by wor
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,18 +99,30 @@ def document_seeds(batches: Iterator[pa.RecordBatch], known: np.ndarray, around:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(begin, pa.int32()), pa.array(own, pa.list_(pa.int64())), pa.array(hit, pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())])))], ["doc", "begin", "words", "hits"])
 
 
+def words_in_order(stretch: np.ndarray, item: np.ndarray, offsets: list[int]) -> int:
+    """Most words of the item that stand in the stretch, at any of these offsets, in the item's order."""
+    own, places = [], []
+    for offset in offsets:
+        at = np.arange(len(item)) + offset
+        inside = np.flatnonzero((at >= 0) & (at < len(stretch)))
+        same = inside[stretch[at[inside]] == item[inside]]
+        own.append(same)
+        places.append(same + offset)
+    if len(offsets) == 1:
+        return len(own[0])
+    own, places = np.concatenate(own), np.concatenate(places)
+    ends: list[int] = []  # the earliest place at which a rising row of each length can end
+    for place in places[np.lexsort((-places, own))].tolist():
+        i = bisect_left(ends, place)
+        ends[i : i + 1] = [place]
+    return len(ends)
+
+
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the item's words that stand in the stretch at any of the offsets that its seeds gave."""
+    """Count the item's words that stand in the stretch in order, at the offsets that its seeds gave."""
     for batch in batches:
-        matched = []
-        for stretch, begin, item, offsets in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4, 5))):
-            stretch, item = np.array(stretch), np.array(item)
-            same = np.zeros(len(item), bool)
-            for offset in offsets:
-                at = np.arange(len(item)) + offset - begin
-                inside = (at >= 0) & (at < len(stretch))
-                same[inside] |= stretch[at[inside]] == item[inside]
-            matched.append(int(same.sum()))
+        columns = (batch.column(i).to_pylist() for i in (2, 3, 4, 5))
+        matched = [words_in_order(np.array(stretch), np.array(item), [o - begin for o in offsets]) for stretch, begin, item, offsets in zip(*columns)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(matched, pa.int32()), batch.column(4).value_lengths().cast(pa.int32())], ["doc", "item", "matched", "words"])
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailflow.llm import substrings
-from retailflow.llm.decontamination import MASKS, leaks, without_leaks
+from retailflow.llm.decontamination import MASKS, leaks, without_leaks, words_in_order
 from retailflow.llm.fingerprints import combined, edit_report, fingerprint
 from retailflow.llm.language_id import fit_languages, tell_languages
 from retailflow.llm.language_model import CLASSES, LogBilinear, score_texts
@@ -124,6 +124,25 @@ def test_leaks_tolerate_substitutions(spark, docs):
     assert leaks(df, benchmark.limit(0)).count() == leaks(df.limit(0), benchmark).count() == 0
 
 
+def test_reordered_words_are_no_leak(spark):
+    item = [f"word{i}" for i in range(40)]
+    texts = [item[20:] + ["three", "other", "words"] + item[:20], item[:20] + ["three", "other", "words"] + item[20:], item[30:] + item]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted((r.doc_id, r.overlap) for r in leaks(df, benchmark).collect()) == [(1, 1.0), (2, 1.0)]
+
+
+def test_words_in_order_equal_the_longest_common_row():
+    rng = random.Random(8)
+    for _ in range(200):
+        item, stretch = ([rng.randrange(6) for _ in range(rng.randint(1, n))] for n in (9, 14))
+        longest = [[0] * (len(stretch) + 1) for _ in range(len(item) + 1)]
+        for i, a in enumerate(item):
+            for j, b in enumerate(stretch):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        assert words_in_order(np.array(stretch), np.array(item), list(range(-len(item), len(stretch)))) == longest[-1][-1]
+
+
 def test_leaks_are_found_wherever_a_fifth_is_substituted(spark):
     def hit(n, changed):
         return any(not any(mask[i - at : i - at + 1] == "1" for i in changed if i >= at) for mask in MASKS for at in range(n - len(mask) + 1))
