@@ -15,7 +15,7 @@ import re
 from collections import Counter
 from importlib.resources import files as resources
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Short notices and titles by which public licences are declared in one line.
@@ -149,8 +149,8 @@ def scan_licenses(files: DataFrame, notices: dict[str, str | list[str]] | None =
     found = declared(given, own, threshold)
 
     licence_files = found.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
-    surest = Window.partitionBy("above").orderBy(F.desc("score"), "path")
-    of_folder = licence_files.select(folder(F.col("path")).alias("above"), "license", "score", "path").withColumn("n", F.row_number().over(surest)).where("n = 1").drop("n")
+    surest = F.min(F.struct((-F.col("score")).alias("unsure"), "path", "license", "score")).alias("best")
+    of_folder = licence_files.groupBy(folder(F.col("path")).alias("above")).agg(surest).select("above", "best.license", "best.score", "best.path")
     folders = given.select(folder(F.col("path")).alias("folder")).distinct()
     names = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, F.lit(1), n), "/"))
@@ -158,7 +158,9 @@ def scan_licenses(files: DataFrame, notices: dict[str, str | list[str]] | None =
     inherited = nearest.groupBy("folder").agg(F.max_by(F.struct("license", "score", "path"), F.length("above")).alias("_inherited"))
 
     source = files.drop("license", "license_score", "license_from")
-    declares = found.select(F.col("path").alias("_path"), F.struct("license", "score", "path").alias("_own"))
-    joined = source.join(declares, source[path] == F.col("_path"), "left").withColumn("_folder", folder(F.col(path)))
-    joined = joined.join(inherited, F.col("_folder") == F.col("folder"), "left").withColumn("_found", F.coalesce("_own", "_inherited"))
-    return joined.select(*source.columns, F.col("_found.license").alias("license"), F.col("_found.score").alias("license_score"), F.col("_found.path").alias("license_from"))
+    # The file's own columns travel as one, so that none can clash with those of the joins.
+    rows = source.select(F.struct("*").alias("file"), F.col(path).alias("path"))
+    declares = found.select("path", F.struct("license", "score", "path").alias("own"))
+    joined = rows.join(declares, "path", "left").withColumn("folder", folder(F.col("path"))).join(inherited, "folder", "left")
+    best = F.coalesce("own", "_inherited")
+    return joined.select("file.*", best["license"].alias("license"), best["score"].alias("license_score"), best["path"].alias("license_from"))

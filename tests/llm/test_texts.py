@@ -254,6 +254,17 @@ def test_nearest_licence_is_inherited(spark):
     assert found == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/x.py": ("MIT", "a/LICENSE"), "a/b/c/COPYING": ("Apache-2.0", "a/b/c/COPYING"), "a/b/c/d/y.py": ("Apache-2.0", "a/b/c/COPYING"), "a/z.py": ("CC-BY-NC-4.0", "a/z.py"), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_licences_of_one_directory_and_columns_of_any_name(spark):
+    # Two licence files as sure as each other, a repeated row, and columns named like those that the scan makes.
+    files = [("a/LICENSE-b", "Released under the MIT License."), ("a/LICENSE-a", "Released under the MIT License."), ("a/x.py", "code"), ("a/x.py", "code")]
+    df = spark.createDataFrame([(*f, 1, 2, 3, "old") for f in files], "path string, text string, folder int, file int, own int, license string")
+    found = scan_licenses(df)
+    assert found.columns == ["path", "text", "folder", "file", "own", "license", "license_score", "license_from"]
+    assert sorted((r.path, r.folder, r.license, r.license_from) for r in found.collect()) == [
+        ("a/LICENSE-a", 1, "MIT", "a/LICENSE-a"), ("a/LICENSE-b", 1, "MIT", "a/LICENSE-b"), ("a/x.py", 1, "MIT", "a/LICENSE-a"), ("a/x.py", 1, "MIT", "a/LICENSE-a")]
+    assert scan_licenses(df.limit(0)).count() == 0
+
+
 def test_standard_licence_texts_and_headers_are_known(spark):
     texts = {name: own[-1] for name, own in full_texts().items()}
     apache = "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at"
