@@ -5,6 +5,11 @@ text's vector is the mean of its subwords' embeddings; a linear softmax gives th
 languages' probabilities. Both are trained together by stochastic gradient descent
 on a bounded sample of labelled texts. A held-back part of the sample calibrates
 the probabilities and the score below which a text is rejected.
+
+The softmax is sure of one of its languages even where a text is in none of them.
+So a text must also be familiar: its subwords must be as usual in the language told
+as calibration finds them, which compares each language's texts with the others as
+if their own had not been learned.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ SLOTS, WIDTH, LONGEST = 1 << 15, 12, 3
 SAMPLE, LEAST_OF_EACH = 4000, 20
 #: A text is rejected below this share of the score that all but a thousandth of rightly told texts reach.
 REJECTED = 0.6
+#: Subwords of usual familiarity that are added to each text, so that a few rare ones don't reject a short text.
+BENEFIT = 10
 UNKNOWN = "und"
 #: ASCII signs, digits and white space say nothing about a language; each run of them counts as one blank.
 QUIET = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -58,17 +65,25 @@ class LanguageModel:
     bias: np.ndarray
     sharpness: float
     least: float
+    usual: np.ndarray  # of each slot in each language: logarithm of its share of the subwords
+    typical: float  # mean of these over a text in its own language
+    familiar: float  # texts below are in none of the languages
 
-    def scores(self, column: pa.Array) -> np.ndarray:
-        """Calibrated probability of each language, a row for each text."""
+    def scores(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Calibrated probability of each language, a row for each text, and how usual the text is in the likeliest."""
         total, n = np.zeros((len(column), len(self.languages))), np.zeros(len(column))
-        for slots, rows in subwords(column):
+        found = subwords(column)
+        for slots, rows in found:
             if len(rows):
                 begins = np.flatnonzero(np.diff(rows, prepend=-1))
                 n[rows[begins]] += np.diff(begins, append=len(rows))
                 for k, weights in enumerate(self.weights.T.astype(np.float32)):
                     total[rows[begins], k] += np.add.reduceat(weights[slots], begins)
-        return softmax((total / np.maximum(n, 1)[:, None] + self.bias) * self.sharpness)
+        chances = softmax((total / np.maximum(n, 1)[:, None] + self.bias) * self.sharpness)
+        told, usual = chances.argmax(1), np.full(len(column), self.typical * BENEFIT)
+        for slots, rows in found:
+            usual += np.bincount(rows, self.usual[slots, told[rows]], minlength=len(column))
+        return chances, usual / (n + BENEFIT)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -92,7 +107,7 @@ def slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(kinds: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 5, rate: float = 0.5, seed: int = 1) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([UNKNOWN], np.zeros((SLOTS, 1)), np.zeros(1), 1.0, 0.0)
+        return LanguageModel([UNKNOWN], np.zeros((SLOTS, 1)), np.zeros(1), 1.0, 0.0, np.zeros((SLOTS, 1)), 0.0, 0.0)
     rng = np.random.default_rng(seed)
     right = np.searchsorted(languages, labels)
     embeddings = rng.normal(0, 0.1, (SLOTS, WIDTH))
@@ -114,7 +129,11 @@ def train(kinds: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
             layer -= step * np.outer(mean, error)
             bias -= step * 0.1 * error
             embeddings[slot] -= step * 20 * share[:, None] * back
-    model = LanguageModel(languages, embeddings @ layer, bias, 1.0, 0.0)
+    usual = np.full((SLOTS, len(languages)), 0.5, np.float32)
+    for r in own:
+        usual[kinds[r][0], right[r]] += kinds[r][1]
+    usual = np.log(usual / usual.sum(0))
+    model = LanguageModel(languages, embeddings @ layer, bias, 1.0, 0.0, usual, 0.0, -np.inf)
     held = held if len(held) else own
     means = np.array([count @ model.weights[slot] / max(1, count.sum()) for slot, count in (kinds[r] for r in held)]) + bias
     losses = {}
@@ -122,11 +141,26 @@ def train(kinds: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
         losses[sharpness] = -np.log(softmax(means * sharpness)[np.arange(len(held)), right[held]] + 1e-9).mean()
     model.sharpness = min(losses, key=losses.get)
     found = softmax(means * model.sharpness)
-    best = found.max(1)[found.argmax(1) == right[held]]
-    model.least = float(np.quantile(best, 0.001)) * REJECTED if len(best) else 0.0
+    told = (found.argmax(1) == right[held]) & np.array([len(kinds[r][0]) > 0 for r in held])
+    if told.any():
+        model.least = float(np.quantile(found.max(1)[told], 0.001)) * REJECTED
+        model.typical, model.familiar = familiarity([kinds[r] for r in held[told]], right[held[told]], usual)
     return model
 
 
+def familiarity(kinds: list[tuple[np.ndarray, np.ndarray]], right: np.ndarray, usual: np.ndarray) -> tuple[float, float]:
+    """How usual texts are in their own language, and the least that one must be to count as in it.
+
+    That is half-way to how usual they are in the likeliest language but their own, or
+    lower, where more than a thousandth of the texts would be rejected.
+    """
+    means = np.array([count @ usual[slot] / count.sum() for slot, count in kinds])
+    own = means[np.arange(len(right)), right]
+    means[np.arange(len(right)), right] = -np.log(SLOTS)  # with no other language: as usual as any slot
+    typical = float(np.median(own))
+    return typical, float(min(np.quantile(own, 0.001), (typical + np.median(means.max(1))) / 2))
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Learn from about SAMPLE labelled texts, chosen by a hash, as many of every language.
 
@@ -146,16 +180,16 @@ def tell_languages(df: DataFrame, model: LanguageModel, text: str = "text") -> D
     """Add `lang_pred`, `score` and `rejected`.
 
     A null text, or one without a letter, is `und` with score 0. rejected: such a
-    text, or one whose score is below what calibration expects of any text in a
-    learned language. The whole text counts.
+    text, or one whose score or familiarity is below what calibration expects of any
+    text in a learned language. The whole text counts.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def tell(column: pa.Array) -> list[pa.Array]:
         own = shared.value
-        found, letters = own.scores(column), has_letter(column)
+        (found, usual), letters = own.scores(column), has_letter(column)
         names = np.where(letters, np.array(own.languages, object)[found.argmax(1)], UNKNOWN)
         score = np.where(letters, found.max(1), 0.0)
-        return [pa.array(names, pa.string()), pa.array(score), pa.array(~letters | (score < own.least))]
+        return [pa.array(names, pa.string()), pa.array(score), pa.array(~letters | (score < own.least) | (usual < own.familiar))]
 
     return map_texts(df, text, "lang_pred string, score double, rejected boolean", tell, arrays=True)

@@ -206,6 +206,21 @@ def test_languages_are_told_and_signs_rejected(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].rejected) == ("und", 0.0, True) for i in (998, 999))
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    # Made-up languages that share some syllables and have others of their own.
+    rng = random.Random(6)
+    shared = ["an", "de", "la", "to"]
+    kinds = {"aa": ["thra", "oth", "wen"], "bb": ["quez", "iro", "lla"], "cc": ["sch", "pfu", "ein"], "dd": ["vuk", "zny", "jme"]}
+    word = lambda k: "".join(rng.choices(kinds[k] * 2 + shared, k=rng.randint(1, 3)))
+    rows = [(i, " ".join(word(k) for _ in range(rng.choice([3, 40, 120]))), k) for i, k in enumerate(list(kinds) * 60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for left_out in kinds:
+        found = tell_languages(df, fit_languages(df.where((F.col("lang") != left_out) & (F.col("doc_id") < 160)))).collect()
+        own = [r.rejected for r in found if r.lang != left_out]
+        others = [r.rejected for r in found if r.lang == left_out and len(r.text.split()) > 3]
+        assert sum(own) <= 0.02 * len(own) and sum(others) >= 0.9 * len(others)
+
+
 def test_every_language_is_learned(spark):
     # Each made-up language writes its own number with one pair of letters.
     names = [f"{i:04}" for i in range(1_100)]
