@@ -3,12 +3,19 @@
 Spaced seeds: each mask hashes some positions of a run of words and ignores the
 others, so a run still matches when an ignored word differs. Seeds of documents
 join seeds of benchmark items; around each hit, the item is compared word by word.
+
+Tasks pick the seeds that the benchmark may have by Bloom filters, one for items of
+each order of length, so that a long item doesn't widen the stretches kept for short
+ones. Filters grow with the benchmark up to a fixed size; beyond it, the benchmark is
+sought in parts. A phrase that many items share meets them all in each document that
+has it, so a pair goes on only if enough of the item's words are near the phrase.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +35,12 @@ MASKS = ("1111011", "10101111", "11011101", "110010111", "1111000011")
 SHORTEST = 8
 #: Share of an item's words that must stand in the document, in order, for a leak.
 OVERLAP = 0.8
-#: Bits of the table of benchmark seeds that every task holds; its size is the same for any benchmark.
-FILTER_BITS = 22
+#: Places in a Bloom filter that each seed marks, and bits of the filter for each seed: 3 in 100,000 other seeds pass.
+PROBES, BITS_EACH = 6, 32
+#: Seeds sought at once, at most about; a filter then takes 8 MB, and there are at most as many as orders of length.
+SOUGHT = 1 << 21
+#: Bits for the words of an item or stretch, 64 in each of these numbers.
+MARKS = 4
 
 
 def masks_for(lengths: set[int]) -> dict[str, range]:
@@ -37,9 +48,34 @@ def masks_for(lengths: set[int]) -> dict[str, range]:
     return dict.fromkeys(MASKS, range(SHORTEST, 1 << 31)) | {"1" * n: range(n, n + 1) for n in sorted(lengths) if 0 < n < SHORTEST}
 
 
-def slots_of(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of each seed in the table of benchmark seeds."""
-    return seed >> np.uint64(64 - FILTER_BITS), seed & np.uint64((1 << FILTER_BITS) - 1)
+def passing(table: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Which seeds the Bloom filter lets pass."""
+    own, last = np.arange(len(seed)), np.uint64(len(table) * 8 - 1)
+    low, high = seed & np.uint64(0xFFFFFFFF), seed >> np.uint64(32) | np.uint64(1)
+    for k in range(PROBES):
+        slot = low[own] + np.uint64(k) * high[own] & last
+        own = own[table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
+    return own
+
+
+def bloom_filters(sought: DataFrame, bits: int) -> dict[int, np.ndarray]:
+    """A Bloom filter of the seeds of each order of length, put together in tasks."""
+    low, high = F.col("seed").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("seed", 32).bitwiseOR(F.lit(1))
+    slots = F.array(*[(low + high * k).bitwiseAND(F.lit((1 << bits) - 1)) + 1 for k in range(PROBES)])
+    marked = sought.select("order", F.explode(slots).alias("slot"))
+    parts = marked.groupBy("order", F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    filters: dict[int, np.ndarray] = {}
+    for row in parts.collect():
+        table = filters.setdefault(row.order, np.zeros(1 << bits - 3, np.uint8))
+        at = (row.part - 1) * len(row.marks)
+        table[at : at + len(row.marks)] = np.frombuffer(row.marks, np.uint8)
+    return filters
+
+
+def marks_of(hashes: np.ndarray) -> np.ndarray:
+    """One of 64 * MARKS bits for each different word."""
+    there = np.bincount((mixed(hashes) % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) > 0
+    return np.packbits(there, bitorder="little").view(np.int64)
 
 
 def seeds(words: Words, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,42 +97,51 @@ def loose_words(column: pa.Array) -> Words:
 
 
 def item_seeds(batches: Iterator[pa.RecordBatch], masks: dict[str, range]) -> Iterator[pa.RecordBatch]:
+    """Seeds of the items with their places, the item's number of words and its order of length, and the words' marks."""
     for batch in batches:
         words = loose_words(batch.column(1))
         size = np.diff(words.first)
+        order = np.where(size < SHORTEST, 0, np.log2(np.maximum(size, 1)).astype(np.int64))
+        marks = pa.array([marks_of(words.hash[a:b]) for a, b in zip(words.first, words.first[1:])], pa.list_(pa.int64()))
         for number, (mask, lengths) in enumerate(masks.items()):
             found, at = seeds(words, mask, number)
             own = (size[words.row[at]] >= lengths.start) & (size[words.row[at]] < lengths.stop)
             found, at = found[own], at[own]
             row = words.row[at]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(row)), pa.array((at - words.first[row]).astype(np.int32))], ["seed", "item", "item_at"])
+            columns = [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(row)), *(pa.array(x.astype(np.int32)) for x in (at - words.first[row], size[row], order[row])), marks.take(pa.array(row))]
+            yield pa.RecordBatch.from_arrays(columns, ["seed", "item", "item_at", "size", "order", "item_marks"])
 
 
-def document_seeds(batches: Iterator[pa.RecordBatch], known: np.ndarray, around: int, masks: dict[str, range]) -> Iterator[pa.RecordBatch]:
-    """Stretches of words with seeds that the benchmark may have, and `around` words on either side."""
+def document_seeds(batches: Iterator[pa.RecordBatch], filters: dict[int, np.ndarray], around: dict[int, int], masks: dict[str, range]) -> Iterator[pa.RecordBatch]:
+    """For each order of length: stretches of words with seeds that its items may have, and as many words as they have on either side."""
+    whole = np.bitwise_or.reduce(list(filters.values()))
     for batch in batches:
         for part in pieces_of(batch, 4 << 20):
             words, hits = loose_words(part.column(1)), []
             for number, mask in enumerate(masks):
                 found, at = seeds(words, mask, number)
-                one, two = slots_of(found)
-                own = np.flatnonzero(known[one])
-                own = own[known[two[own]]]
+                own = passing(whole, found)
                 hits.append((found[own], at[own]))
             found, at = (np.concatenate(x) for x in zip(*hits))
             order = np.argsort(at, kind="stable")
-            found, at = found[order].view(np.int64), at[order]
-            row = words.row[at]
-            new = np.flatnonzero((np.diff(at, prepend=-around - 1) > around) | (np.diff(row, prepend=-1) != 0))
-            rows = []
-            for i, j in zip(new, np.r_[new[1:], len(at)]):
-                r = row[i]
-                a, b = max(words.first[r], at[i] - around), min(words.first[r + 1], at[j - 1] + around + max(map(len, masks)))
-                base = words.first[r]
-                rows.append((r, a - base, words.hash[a:b].view(np.int64), [{"seed": s, "at": p} for s, p in zip(found[i:j].tolist(), (at[i:j] - base).tolist())]))
-            if rows:
-                owner, begin, own, hit = zip(*rows)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(begin, pa.int32()), pa.array(own, pa.list_(pa.int64())), pa.array(hit, pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())])))], ["doc", "begin", "words", "hits"])
+            found, at = found[order], at[order]
+            for kind, table in filters.items():
+                own = passing(table, found)
+                rows = list(stretches(words, found[own].view(np.int64), at[own], around[kind], max(map(len, masks))))
+                if rows:
+                    owner, *columns = zip(*rows)
+                    kinds = pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), *map(pa.array, columns, kinds)], ["doc", "begin", "words", "marks", "hits"])
+
+
+def stretches(words: Words, found: np.ndarray, at: np.ndarray, around: int, longest: int) -> Iterator[tuple]:
+    """Row, first word, words, their marks and seeds of each stretch; seeds no farther apart than `around` share one."""
+    row = words.row[at]
+    new = np.flatnonzero((np.diff(at, prepend=-around - 1) > around) | (np.diff(row, prepend=-1) != 0))
+    for i, j in zip(new, np.r_[new[1:], len(at)]):
+        base = words.first[row[i]]
+        own = words.hash[max(base, at[i] - around) : min(words.first[row[i] + 1], at[j - 1] + around + longest)]
+        yield row[i], max(0, at[i] - around - base), own.view(np.int64), marks_of(own), [{"seed": s, "at": p} for s, p in zip(found[i:j].tolist(), (at[i:j] - base).tolist())]
 
 
 def words_in_order(stretch: np.ndarray, item: np.ndarray, offsets: list[int]) -> int:
@@ -126,6 +171,28 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(matched, pa.int32()), batch.column(4).value_lengths().cast(pa.int32())], ["doc", "item", "matched", "words"])
 
 
+def matches(given: DataFrame, sought: DataFrame, item_words: DataFrame, n: int, masks: dict[str, range], overlap: float, kinds: tuple[str, str]) -> DataFrame:
+    """How many words of an item stand in a stretch of a document, for all pairs with a common seed that may reach the overlap."""
+    filters = bloom_filters(sought, max(15, (n * BITS_EACH).bit_length()))
+    if not filters:
+        return given.sparkSession.createDataFrame([], f"doc {kinds[0]}, item {kinds[1]}, matched int, words int")
+    around = {r.order: r.size for r in sought.groupBy("order").agg(F.max("size").alias("size")).collect()}
+    shared = given.sparkSession.sparkContext.broadcast(filters)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return document_seeds(batches, shared.value, around, masks)
+
+    found = given.mapInArrow(search, f"doc {kinds[0]}, begin int, words array<long>, marks array<long>, hits array<struct<seed: long, at: int>>")
+    found = checkpointed(found.withColumn("stretch", F.monotonically_increasing_id()))
+    hits = found.select("stretch", "marks", F.explode("hits").alias("hit")).select("stretch", "marks", "hit.seed", "hit.at")
+    # Each bit that only the item has stands for a word that the stretch lacks.
+    lacking = sum(F.bit_count(F.col("item_marks")[i].bitwiseAND(F.bitwise_not(F.col("marks")[i]))) for i in range(MARKS))
+    likely = hits.join(sought, "seed").where((F.col("size") - lacking) / F.col("size") >= overlap)
+    pairs = likely.groupBy("stretch", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("offsets"))
+    both = pairs.join(found.select("stretch", "doc", "begin", "words"), "stretch").join(item_words, "item")
+    return both.select("doc", "item", "words", "begin", "item_words", "offsets").mapInArrow(compared, f"doc {kinds[0]}, item {kinds[1]}, matched int, words int")
+
+
 def leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", overlap: float = OVERLAP) -> DataFrame:
     """One row for each document and benchmark item that it contains: key, item and `overlap`.
 
@@ -135,7 +202,6 @@ def leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
     chance. Case and ASCII signs don't count. Rows without key or text are left out.
     Repeated rows give one row.
     """
-    spark = df.sparkSession
     kinds = dict(df.dtypes)[key], dict(benchmark.dtypes)[item]
     items = benchmark.where(F.col(item).isNotNull() & F.col(text).isNotNull()).select(F.col(item).alias("item"), text)
     given = df.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("doc"), text)
@@ -149,24 +215,12 @@ def leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
     item_words = items.mapInArrow(hashed, f"item {kinds[1]}, item_words array<long>").distinct()
     lengths = item_words.select(F.size("item_words").alias("n")).where(F.col("n") < SHORTEST).distinct().collect()
     masks = masks_for({r.n for r in lengths})
-    sought = checkpointed(items.mapInArrow(lambda b: item_seeds(b, masks), f"seed long, item {kinds[1]}, item_at int"))
-    both_slots = F.array(F.shiftrightunsigned("seed", 64 - FILTER_BITS), F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
-    slots = sought.select(F.explode(both_slots).alias("slot")).distinct().collect()
-    known = np.zeros(1 << FILTER_BITS, bool)
-    known[[s.slot for s in slots]] = True
-    table = spark.sparkContext.broadcast(np.packbits(known))
-    around = item_words.agg(F.max(F.size("item_words"))).head()[0] or 0
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return document_seeds(batches, np.unpackbits(table.value).astype(bool), around, masks)
-
-    found = checkpointed(given.mapInArrow(search, f"doc {kinds[0]}, begin int, words array<long>, hits array<struct<seed: long, at: int>>"))
-    hits = found.select("doc", "begin", F.explode("hits").alias("hit")).select("doc", "begin", "hit.seed", "hit.at")
-    pairs = hits.join(sought, "seed").groupBy("doc", "begin", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("offsets"))
-    both = pairs.join(found.select("doc", "begin", "words"), ["doc", "begin"]).join(item_words, "item")
-    matched = both.select("doc", "item", "words", "begin", "item_words", "offsets").mapInArrow(compared, f"doc {kinds[0]}, item {kinds[1]}, matched int, words int")
+    sought = checkpointed(items.mapInArrow(lambda b: item_seeds(b, masks), f"seed long, item {kinds[1]}, item_at int, size int, order int, item_marks array<long>"))
+    n = sought.count()
+    parts = n // SOUGHT + 1
+    matched = [matches(given, sought.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part), item_words, n // parts, masks, overlap, kinds) for part in range(parts)]
     share = F.max(F.col("matched") / F.col("words"))
-    return matched.groupBy(F.col("doc").alias(key), F.col("item").alias(item)).agg(share.alias("overlap")).where(F.col("overlap") >= overlap)
+    return reduce(DataFrame.union, matched).groupBy(F.col("doc").alias(key), F.col("item").alias(item)).agg(share.alias("overlap")).where(F.col("overlap") >= overlap)
 
 
 def without_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

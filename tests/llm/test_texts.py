@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.llm import substrings
+from retailflow.llm import decontamination, substrings
 from retailflow.llm.decontamination import MASKS, leaks, without_leaks, words_in_order
 from retailflow.llm.fingerprints import combined, edit_report, fingerprint
 from retailflow.llm.language_id import fit_languages, tell_languages
@@ -160,6 +160,42 @@ def test_leaks_are_found_wherever_a_fifth_is_substituted(spark):
     assert found == [(i, n) for i, (n, _) in enumerate(texts) if n]
 
 
+def test_leaks_equal_a_search_of_all_pairs(spark, monkeypatch):
+    # Items of all lengths that share an opening, and texts that hold them with changes, or only the opening.
+    rng = random.Random(12)
+    opening = some_words(rng, 9)
+    items = [opening + [f"{w}{i}" for w in some_words(rng, rng.choice([3, 12, 50, 400]))] for i in range(40)]
+    texts = []
+    for i in range(120):
+        item = list(items[i % 40])
+        for k in rng.sample(range(len(item)), round(rng.choice([0, 0.15, 0.3, 0.6]) * len(item))):
+            item[k] = "other"
+        texts.append(some_words(rng, 30) + (opening if i % 5 == 0 else item) + some_words(rng, 30))
+
+    def common(text, item):
+        row = [0] * (len(item) + 1)
+        for word in text:
+            row = list(itertools.accumulate(range(1, len(item) + 1), lambda left, j: row[j - 1] + 1 if item[j - 1] == word else max(left, row[j]), initial=0))
+        return row[-1]
+
+    expected = sorted((i, n) for i, text in enumerate(texts) for n, item in enumerate(items) if len(set(text) & set(item)) >= 0.5 * len(set(item)) and common(text, item) >= 0.8 * len(item))
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id long, text string")
+    found = leaks(df.union(df), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == expected
+    monkeypatch.setattr(decontamination, "SOUGHT", 8_000)  # the benchmark in parts
+    assert sorted((r.doc_id, r.item_id) for r in leaks(df, benchmark).collect()) == expected
+
+
+def test_filters_hold_all_seeds_and_few_others(spark):
+    rng = np.random.default_rng(3)
+    own, others = (rng.integers(-(1 << 63), (1 << 63) - 1, 200_000) for _ in range(2))
+    df = spark.createDataFrame([(int(s),) for s in own[:20_000]], "seed long").withColumn("order", F.lit(4))
+    table = decontamination.bloom_filters(df, (20_000 * decontamination.BITS_EACH).bit_length())[4]
+    assert len(decontamination.passing(table, own[:20_000].view(np.uint64))) == 20_000
+    assert len(decontamination.passing(table, others.view(np.uint64))) < 50
+
+
 def test_shards_are_contiguous_and_even(docs, rows):
     found = sorted(sharded(docs, 4).collect(), key=lambda r: r.doc_id)
     assert [r.size for r in found] == [len((t or "").encode()) + 1 for _, t, *_ in rows]
