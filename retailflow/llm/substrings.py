@@ -6,7 +6,7 @@ the minimiser's bucket; sorting the bucket's windows finds each one that has an
 earlier twin. Within a task only the first of equal windows travels, so a passage
 in a third of all documents puts no more than one string per task in its bucket.
 A short phrase that is as common has other words around it each time, so its windows
-differ but share a minimiser. Windows are therefore counted first; those of overfull
+differ but share a minimiser. Evenly chosen windows are therefore counted first; those of overfull
 buckets travel as hashes, dealt out by these, so that equal ones still meet.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailflow.llm.batches import pieces_of
+from retailflow.llm.batches import free_name, pieces_of
 from retailflow.llm.words import mixed, ranges, words_of
 
 WINDOW, MINIMISER = 20, 3
@@ -28,6 +28,9 @@ WINDOW, MINIMISER = 20, 3
 BUCKET_BYTES, PIECE_BYTES = 4 << 20, 2 << 20
 #: Windows that a bucket may hold before they are dealt out by their own hashes.
 BUCKET_WINDOWS = 1 << 21
+#: One in so many windows of all texts is counted to find overfull buckets: some 500 of such a bucket. Only the
+#: way that windows travel depends on it, not what is found; counts of all windows would be tasks times buckets.
+COUNTED = 4093
 PACKED = "bucket int, docs binary, starts binary, counts binary, sizes binary, packed binary, bytes int"
 
 
@@ -64,17 +67,18 @@ def buckets_of(words, at: np.ndarray, buckets: int, window: int) -> tuple[np.nda
     return small, (mixed(small) % np.uint64(buckets)).astype(np.int32)
 
 
-def count_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> Iterator[pa.RecordBatch]:
-    """How many windows each bucket would get."""
-    total = np.zeros(buckets, np.int64)
+def count_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int, every: int = 1) -> Iterator[pa.RecordBatch]:
+    """How many windows each bucket would get, counting one in `every`."""
+    found, skipped = [np.zeros(0, np.int32)], 0
     for batch in batches:
         for part in pieces_of(batch, PIECE_BYTES):
             words = words_of(part.column(1))
             m = max(0, len(words.hash) - window + 1)
             at = np.flatnonzero(words.row[:m] == words.row[window - 1 :][:m])
-            total += np.bincount(buckets_of(words, at, buckets, window)[1], minlength=buckets)
-    own = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(total[own])], ["bucket", "windows"])
+            found.append(buckets_of(words, at[skipped::every], buckets, window)[1])
+            skipped = (skipped - len(at)) % every
+    own, total = np.unique(np.concatenate(found), return_counts=True)
+    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total * every)], ["bucket", "windows"])
 
 
 def runs(place: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,14 +204,15 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     given = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("_doc"), text)
     size = given.agg(F.sum(F.octet_length(text))).head()[0] or 0
     buckets = max(16, size // BUCKET_BYTES + 1)
-    counted = given.mapInArrow(lambda b: count_windows(b, buckets, window), "bucket int, windows long").groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    counted = given.mapInArrow(lambda b: count_windows(b, buckets, window, COUNTED), "bucket int, windows long").groupBy("bucket").agg(F.sum("windows").alias("windows"))
     overfull = np.array([r.bucket for r in counted.where(F.col("windows") > BUCKET_WINDOWS).select("bucket").collect()], np.int32)
     packed = given.mapInArrow(lambda b: pack_windows(b, buckets, window, overfull), PACKED)
     found = packed.repartition(min(buckets, 100_000), "bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: repeated_windows(b, window), "_doc long, _start int, _count int")
-    by_doc = found.groupBy("_doc").agg(F.collect_list(F.struct("_start", "_count")).alias("_runs")).select("_doc", "_runs._start", "_runs._count")
-
     source = df.drop("kept_text", "n_words", "n_removed")
-    joined = source.join(by_doc, source[key].cast("long") == by_doc["_doc"], "left").select(*[source[c] for c in source.columns], "_start", "_count")
+    starts, counts = free_name(source, "starts"), free_name(source, "counts")
+    runs_of = F.collect_list(F.struct("_start", "_count"))
+    by_doc = found.groupBy("_doc").agg(runs_of.alias("_runs")).select("_doc", F.col("_runs._start").alias(starts), F.col("_runs._count").alias(counts))
+    joined = source.join(by_doc, source[key].cast("long") == by_doc["_doc"], "left").select(*[source[c] for c in source.columns], by_doc[starts], by_doc[counts])
     schema = StructType([*source.schema.fields, *StructType.fromDDL("kept_text string, n_words long, n_removed long").fields])
     place = source.columns.index(text)
 

@@ -93,6 +93,25 @@ def test_repeats_equal_a_window_set(docs, rows):
     assert found[0].size == "x" and without_repeats(docs.limit(0)).count() == 0
 
 
+def test_overfull_buckets_show_in_some_of_the_windows():
+    rng = random.Random(7)
+    phrase = " ".join(some_words(rng, 19))
+    texts = [f"a{i} b{i} {phrase} c{i} d{i}" if i % 2 else " ".join(some_words(rng, 23)) for i in range(20_000)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts[i : i + 100])], ["_doc", "text"]) for i in range(0, 20_000, 100)]
+    all_of_them, some = (dict(zip(*next(substrings.count_windows(iter(batches), 64, 20, every)).to_pydict().values())) for every in (1, 101))
+    assert abs(sum(some.values()) - sum(all_of_them.values())) <= 101
+    assert max(all_of_them.values()) > 20_000
+    assert all(abs(some.get(b, 0) - n) <= 101 + 5 * math.sqrt(101 * n) for b, n in all_of_them.items())
+
+
+def test_repeats_with_columns_of_any_name(spark):
+    text = " ".join(f"w{i}" for i in range(25))
+    df = spark.createDataFrame([(1, text, 5, 6, 7, 8, 9), (2, text, 5, 6, 7, 8, 9)], "doc_id long, text string, _doc int, _count int, _start int, starts int, counts int")
+    found = without_repeats(df)
+    assert found.columns == [*df.columns, "kept_text", "n_words", "n_removed"]
+    assert sorted((r.doc_id, r._doc, r._count, r.counts, r.n_removed) for r in found.collect()) == [(1, 5, 6, 9, 0), (2, 5, 6, 9, 25)]
+
+
 def test_windows_around_a_common_phrase_are_spread(spark, docs, monkeypatch):
     rng = random.Random(4)
     phrase = " ".join(some_words(rng, 19))
@@ -108,6 +127,7 @@ def test_windows_around_a_common_phrase_are_spread(spark, docs, monkeypatch):
     assert sum(sent.values()) == 2000 * 4 and max(sent.values()) < 1000
 
     usual = sorted(without_repeats(docs).select("doc_id", "kept_text").collect())
+    monkeypatch.setattr(substrings, "COUNTED", 1)
     monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 50)
     assert sorted(without_repeats(docs).select("doc_id", "kept_text").collect()) == usual
 
