@@ -66,8 +66,15 @@ def cohort_elapsed(t: RetailTables) -> DataFrame:
     return cohort_elapsed_of(t.shop_orders, "customer_id", "created_at")
 
 
+def orders_with_lines(t: RetailTables) -> DataFrame:
+    """Customer and instant of each order in order detail. Its lines lie together there and
+    become one row before any row travels by customer."""
+    return P.order_detail_exact(t).select("customer_id", "order_created_at").distinct()
+
+
 def cohort_elapsed_detail(t: RetailTables) -> DataFrame:
-    return cohort_elapsed_of(P.order_detail_exact(t), "customer_id", "order_created_at")
+    """The same cohorts from orders that have lines, products and a customer."""
+    return cohort_elapsed_of(orders_with_lines(t), "customer_id", "order_created_at")
 
 
 def cohort_days(t: RetailTables) -> DataFrame:
@@ -87,8 +94,7 @@ def cohort_windows(t: RetailTables) -> DataFrame:
 
     The windows nest, so one minimum of days per customer answers all three.
     """
-    rows = P.order_detail_exact(t).select("customer_id", "order_created_at")
-    rows = with_first_order(rows, "customer_id", "order_created_at")
+    rows = with_first_order(orders_with_lines(t), "customer_id", "order_created_at")
     rows = rows.withColumn("cohort_month", month_start(F.col("_first")))
     kept = rows.where(F.col("order_created_at") >= F.col("cohort_month") + F.expr("INTERVAL 1 DAY"))
     days = F.datediff(utc_date(F.col("order_created_at")), utc_date(F.col("cohort_month")))

@@ -1,10 +1,8 @@
 """Freshness and latency metrics over timing events.
 
 Canary stock changes (probe commits) are watched on each serving path (probe
-arrivals); query runs are timed per query and path. Medians and percentiles use
-Spark's exact ``percentile`` aggregate, whose partial state per group is a count
-per distinct value (lags are capped at 30 s), merged map-side before the
-shuffle.
+arrivals); query runs are timed per query and path. Medians and percentiles are
+exact, and no task holds all values of a group (``operators.percentiles``).
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup_side
+from retailflow.operators.percentiles import exact_percentile
 
 SERVING_PATHS = ["maintained_view", "olap_via_views", "olap_direct"]
 ALL_PATHS = ["base_oltp", "maintained_view", "olap_via_views", "olap_direct"]
@@ -45,31 +44,41 @@ def freshness_lag(commits: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def freshness_summary(commits: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Median, mean, least and greatest lag per serving path, and how many arrived too late."""
     lags = freshness_lag(commits, arrivals)
+    medians = exact_percentile(lags, ["path"], "lag_ms", 0.5, "median_ms")
     return (lags.groupBy("path")
             .agg(F.count(F.lit(1)).alias("samples"),
-                 F.percentile("lag_ms", 0.5).alias("median_ms"),
                  F.avg("lag_ms").alias("mean_ms"),
                  F.min("lag_ms").alias("min_ms"),
                  F.max("lag_ms").alias("max_ms"),
-                 F.count(F.when(F.col("timed_out"), 1)).alias("timeouts")))
+                 F.count(F.when(F.col("timed_out"), 1)).alias("timeouts"))
+            .join(medians, "path")
+            .select("path", "samples", "median_ms", "mean_ms", "min_ms", "max_ms", "timeouts"))
 
 
-def latency_stats(timings: DataFrame) -> DataFrame:
-    """Average, linearly interpolated 90th percentile and maximum ms per query and path."""
+def response_averages(timings: DataFrame) -> DataFrame:
+    """Runs, failed runs, average and maximum ms per query and path."""
     ms = F.col("seconds") * 1000.0
     return (timings.groupBy("query", "path")
             .agg(F.count("seconds").alias("runs"),
                  F.count(F.when(F.col("seconds").isNull(), 1)).alias("failed_runs"),
                  F.avg(ms).alias("avg_ms"),
-                 F.percentile(ms, 0.9).alias("p90_ms"),
                  F.max(ms).alias("max_ms")))
 
 
+def latency_stats(timings: DataFrame) -> DataFrame:
+    """Average, linearly interpolated 90th percentile and maximum ms per query and path."""
+    stats = response_averages(timings)
+    ms = timings.select("query", "path", (F.col("seconds") * 1000.0).alias("ms"))
+    slow = exact_percentile(ms, ["query", "path"], "ms", 0.9, "p90_ms")
+    return stats.join(slow, ["query", "path"]).select("query", "path", "runs", "failed_runs", "avg_ms", "p90_ms", "max_ms")
+
+
 def reaction_time(timings: DataFrame, intervals: DataFrame, commits: DataFrame,
                   arrivals: DataFrame) -> DataFrame:
     """Freshness lag + half the refresh interval + average response, ranked per query."""
-    stats = latency_stats(timings).where(F.col("runs") > 0)
+    stats = response_averages(timings).where(F.col("runs") > 0)
     fresh = freshness_summary(commits, arrivals).select("path", F.col("median_ms").alias("_fresh"))
     waits = intervals.select("query", "path", "interval_ms").distinct()
     rows = (stats.join(lookup_side(fresh), "path", "left")
@@ -92,7 +101,7 @@ def best_path(timings: DataFrame) -> DataFrame:
     sizes = {c: len(qs) for c, qs in QUERY_CLASSES.items()}
     size_col = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(n))])
     order_col = F.create_map(*[x for i, p in enumerate(ALL_PATHS) for x in (F.lit(p), F.lit(i))])
-    stats = latency_stats(timings).where(F.col("avg_ms").isNotNull())
+    stats = response_averages(timings).where(F.col("avg_ms").isNotNull())
     per_path = (stats.join(F.broadcast(classes), "query")
                 .groupBy("query_class", "path")
                 .agg(F.count_distinct("query").alias("_queries"),

@@ -268,15 +268,18 @@ def customer_profile(t: RetailTables) -> DataFrame:
 
 def customer_order_activity(t: RetailTables) -> DataFrame:
     """Order lines with the customer's profile metrics: the per-customer serving view."""
-    return activity_of(order_detail(t), customer_profile(t))
+    # Profiles join the orders, so that lines stay where they are, dealt out by order.
+    orders = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id")
+    return activity_of(order_detail(t), orders.join(customer_profile(t), "customer_id"), "order_id")
 
 
-def activity_of(detail: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``customer_order_activity`` from finished order detail and customer profiles."""
-    profile = profiles.select("customer_id", "computed_tier", "avg_order_value",
+def activity_of(detail: DataFrame, profiles: DataFrame, key: str = "customer_id") -> DataFrame:
+    """``customer_order_activity`` from finished order detail and customer profiles,
+    given per customer or, with that ``key``, per order."""
+    profile = profiles.select(key, "computed_tier", "avg_order_value",
                                          "distinct_categories_purchased", "last_order_date",
                                          "spend_rank")
-    return detail.join(profile, "customer_id").select(
+    return detail.join(profile, key).select(
         "line_item_id", "order_id", "customer_id", "status", "order_created_at", "product_id",
         "quantity", "unit_price", "subtotal", "sku", "category", "current_price",
         "customer_tier", "computed_tier", "avg_order_value", "distinct_categories_purchased",

@@ -22,11 +22,16 @@ def year_month(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
+def dealt_by_month(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in ranges of ``ym`` and ``key``: a busy month is shared by several tasks,
+    and a task writes files for few months."""
+    return df.repartitionByRange("ym", key)
+
+
 def write_month_partitioned(df: DataFrame, path: str, ts: str = "created_at") -> None:
     """Write ``df`` partitioned by the UTC month of ``ts``; months not present in
     ``df`` keep their files."""
-    (df.withColumn("ym", year_month(F.col(ts)))
-       .repartition("ym")
+    (dealt_by_month(df.withColumn("ym", year_month(F.col(ts))), ts)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("ym").parquet(path))
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.sinks.layouts import year_month
+from retailflow.sinks.layouts import dealt_by_month, year_month
 from retailflow.sources.schemas import BASE_TABLES, TABLE_KEYS
 from retailflow.sources.tables import RetailTables
 
@@ -44,17 +44,18 @@ def mirror_snapshot(t: RetailTables, root: str) -> DataFrame:
     """Write clean mirrors and a quarantine under ``root``; counts per table."""
     root = root.rstrip("/")
     spark = t.products.sparkSession
-    months = t.shop_orders.select(F.col("id").alias("order_id"), year_month(F.col("created_at")).alias("ym"))
+    # One month per order id, so that a repeated order never repeats its lines.
+    months = t.shop_orders.groupBy(F.col("id").alias("order_id")).agg(F.min(year_month(F.col("created_at"))).alias("ym"))
     quarantine = []
     for table in BASE_TABLES:
         rows = with_reject_reason(getattr(t, table), table)
         clean = rows.where(F.col("_reason").isNull()).drop("_reason")
         path = f"{root}/mirror/{table}"
         if table == "shop_orders":
-            clean.withColumn("ym", year_month(F.col("created_at"))).write.mode("overwrite") \
+            dealt_by_month(clean.withColumn("ym", year_month(F.col("created_at"))), "id").write.mode("overwrite") \
                 .partitionBy("ym").parquet(path)
         elif table == "order_items":
-            clean.join(months, "order_id", "left").select(*clean.columns, "ym").write.mode("overwrite") \
+            dealt_by_month(clean.join(months, "order_id", "left").select(*clean.columns, "ym"), "id").write.mode("overwrite") \
                 .partitionBy("ym").parquet(path)
         else:
             clean.write.mode("overwrite").parquet(path)
