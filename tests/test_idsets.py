@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.operators.idsets import set_sizes
 from retailflow.operators.joins import MAX_BROADCAST_ROWS_CONF, among
 from retailflow.plans import current as C
 from retailflow.plans import products as P
+from retailflow.sinks.keyed import last_changes
 from retailflow.sources.tables import read_table, scan_retail
 from retailflow.streaming.cdc_sync import stream_source_path, sync_changes
-from retailflow.streaming.live_products import LiveProducts
+from retailflow.streaming.live_products import LiveProducts, OrderSummary
 from tests.conftest import folder
 from tests.frames import assert_same_rows
 
@@ -48,3 +50,25 @@ def test_live_lines_with_many_changes(spark, few_sent, tmp_path):
     sync = sync_changes(spark, tables, stream_source_path(folder("sf0.001"), "change_log"), str(tmp_path), products=LiveProducts(["order_detail"]))
     want = P.order_detail(C.current_tables(tables, read_table(spark, folder("sf0.001"), "change_log")))
     assert_same_rows(sync.live("order_detail").select(want.columns).toPandas(), want.toPandas())
+
+
+def test_only_keys_changed_again_are_aggregated(spark, few_sent):
+    rows = [(1, 0, "a"), (2, 0, "b"), (None, 0, "c"), (1, 1, "d"), (None, 1, "e"), (3, 1, "f")]
+    changed = spark.createDataFrame(rows, "id long, v int, text string")
+    assert {(r.id, r.text) for r in last_changes(changed, ["id"], 6).collect()} == {(1, "d"), (2, "b"), (None, "e"), (3, "f")}
+    plan = last_changes(changed.where("v = 0"), ["id"], 6)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
+def test_order_totals_start_from_the_stored_lines(spark):
+    tables = scan_retail(spark, folder("sf0.001"))
+    lines = P.order_detail_exact(tables).localCheckpoint()
+    start = OrderSummary().initial(tables, P.DEFAULT_AS_OF, {"order_detail": lines})
+    assert "Join" not in start._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(P.finish_order_summary(start).toPandas(), P.order_summary(tables).toPandas())
+
+
+def test_sizes_of_two_sets_of_ids(spark):
+    now, start = [None, 0, 1, 63, -1, FAR, 1], [1, 64, -1, -2 ** 63, 2 ** 63 - 1]
+    rows = spark.createDataFrame([(i, True, False) for i in now] + [(i, False, True) for i in start], "id long, is boolean, was boolean")
+    assert tuple(set_sizes(rows, "id", "is", "was").first()) == (6, 4, 3)
