@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.operators.joins import lookup_side
 from retailflow.plans import products as P
 from retailflow.sources.tables import RetailTables
 
@@ -137,20 +138,22 @@ def _mismatches(served: DataFrame, fresh: DataFrame, keys: list[str], text: list
     return both.agg(F.count(F.when(differs, 1)).alias("n"))
 
 
+def source_lines(t: RetailTables) -> DataFrame:
+    """Order lines with amounts and names straight from the source tables."""
+    # Accounts join the orders and products go to every task, so that lines move once, by order.
+    owners = t.shop_orders.select(F.col("id").alias("order_id"), F.col("customer_id").alias("_account")).join(
+        t.customers.select(F.col("id").alias("_account"), F.col("email").alias("customer_email")), "_account")
+    goods = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return (t.order_items.join(owners, "order_id").join(lookup_side(goods, rows_at_most=t.row_bound("products")), "product_id")
+            .select(F.col("id").alias("line_item_id"), (F.col("quantity") * F.col("unit_price")).alias("subtotal"),
+                    "product_name", "customer_email", "order_id", "product_id", "quantity"))
+
+
 def check_row_match(t: RetailTables, served: dict[str, DataFrame]) -> DataFrame:
     """Served product rows (order_detail, inventory_position, customer_profile)
     against a fresh computation from the source tables."""
     items, orders = t.order_items, t.shop_orders
-    fresh_detail = (items.alias("i")
-                    .join(orders.alias("o"), F.col("o.id") == F.col("i.order_id"))
-                    .join(t.products.alias("p"), F.col("p.id") == F.col("i.product_id"))
-                    .join(t.customers.alias("c"), F.col("c.id") == F.col("o.customer_id"))
-                    .select(F.col("i.id").alias("line_item_id"),
-                            (F.col("i.quantity") * F.col("i.unit_price")).alias("subtotal"),
-                            F.col("p.name").alias("product_name"), F.col("c.email").alias("customer_email"),
-                            F.col("i.order_id").alias("order_id"), F.col("i.product_id").alias("product_id"),
-                            F.col("i.quantity").alias("quantity")))
-    detail = _mismatches(served["order_detail"], fresh_detail, ["line_item_id"],
+    detail = _mismatches(served["order_detail"], source_lines(t), ["line_item_id"],
                          ["product_name", "customer_email"], ["subtotal", "order_id", "product_id", "quantity"])
     units = items.groupBy("product_id").agg(F.sum("quantity").alias("_u"))
     fresh_stock = (t.inventory.join(t.products.select(F.col("id").alias("product_id")), "product_id")
