@@ -1,5 +1,6 @@
 """Buyers of a product, and source lines for checks, with little held or moved."""
 
+from retailflow.operators import joins
 from retailflow.plans import products as P
 from retailflow.plans.checks import source_lines
 from retailflow.sources.tables import scan_retail
@@ -23,3 +24,11 @@ def test_source_lines_move_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # orders and customers by account, then both sides by order
     assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch):
+    t = scan_retail(spark, folder("sf0.001"))
+    whole = P.product_performance(t).collect()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 300)
+    assert P.lines_by_buyer(t).rdd.getNumPartitions() == -(-t.order_items.count() // 300)
+    assert sorted(P.product_performance(t).collect()) == sorted(whole)
