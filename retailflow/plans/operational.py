@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions import cents, computed_tier, from_cents
-from retailflow.operators.joins import lookup_side
+from retailflow.operators.joins import among, lookup_side
 from retailflow.plans import products as P
 from retailflow.sources.tables import RetailTables
 
@@ -87,15 +87,24 @@ def inventory_lookup_dict(t: RetailTables, sku: str | None = None) -> DataFrame:
     return _stock_finish(stock, "_units")
 
 
-def point_rank(spend: DataFrame, customer_id: int, value: str = "_spend") -> DataFrame:
+def of_customer(t: RetailTables, customer_id: int) -> RetailTables:
+    """The tables cut to one customer's orders. Their lines are picked where they lie,
+    so the table of all lines does not travel."""
+    orders = t.shop_orders.where(F.col("customer_id") == F.lit(customer_id))
+    return t.with_tables(shop_orders=orders, order_items=among(t.order_items, orders, {"order_id": "id"}),
+                         customers=t.customers.where(F.col("id") == F.lit(customer_id)))
+
+
+def point_rank(spend: DataFrame, customer_id: int, value: str = "_spend", own: DataFrame | None = None) -> DataFrame:
     """RANK of one customer by ``value`` descending among all rows of ``spend``,
     as a one-row DataFrame (customer_id, spend_rank).
 
     rank = 1 + number of rows with a greater value, so one lookup needs one
     filtered read for the customer's value and one counting aggregate, not a
-    rank over the whole table. No row when the customer is absent.
+    rank over the whole table. No row when the customer is absent. ``own``: the
+    customer's row of ``spend``, where less than the whole table gives it.
     """
-    row = spend.where(F.col("customer_id") == F.lit(customer_id)).select(value).first()
+    row = (spend if own is None else own).where(F.col("customer_id") == F.lit(customer_id)).select(value).first()
     if row is None:
         return spend.sparkSession.createDataFrame([], "customer_id bigint, spend_rank int")
     mine = row[0]
@@ -123,8 +132,9 @@ def customer_orders(t: RetailTables, customer_id: int | None = None) -> DataFram
 def customer_orders_base(t: RetailTables, customer_id: int | None = None) -> DataFrame:
     """Lines of one customer with metrics from base tables; rank over buying customers."""
     customer_id = busiest_customer(t) if customer_id is None else customer_id
-    rank = point_rank(P.customer_spend(t), customer_id)
-    exact = P.order_detail_exact(t).where(F.col("customer_id") == F.lit(customer_id))
+    narrowed = of_customer(t, customer_id)
+    rank = point_rank(P.customer_spend(t), customer_id, own=P.customer_spend(narrowed))
+    exact = P.order_detail_exact(narrowed)
     metrics = (exact.groupBy("customer_id")
                .agg(F.count_distinct("order_id").alias("_orders"),
                     F.sum("_subtotal").alias("_spend"),
@@ -156,13 +166,10 @@ def customer_orders_prefiltered(t: RetailTables, customer_id: int | None = None,
     before any other join; rank read from a precomputed customer_rank table
     (left join, so a customer missing there has a null rank)."""
     customer_id = busiest_customer(t) if customer_id is None else customer_id
+    narrowed = of_customer(t, customer_id)
     if ranks is None:
         # Without a served rank table, the rank of one customer is computed directly.
-        ranks = point_rank(P.customer_spend(t), customer_id)
-    orders = t.shop_orders.where(F.col("customer_id") == F.lit(customer_id))
-    items = t.order_items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    narrowed = t.with_tables(shop_orders=orders, order_items=items,
-                             customers=t.customers.where(F.col("id") == F.lit(customer_id)))
+        ranks = point_rank(P.customer_spend(t), customer_id, own=P.customer_spend(narrowed))
     detail = P.order_detail(narrowed)
     rank = ranks.where(F.col("customer_id") == F.lit(customer_id)).select("customer_id", "spend_rank")
     out = detail.join(rank, "customer_id", "left").select(*DETAIL_COLUMNS, "spend_rank")
@@ -195,20 +202,19 @@ def product_lookup_flat(t: RetailTables, sku: str | None = None) -> DataFrame:
     sku = first_sku(t) if sku is None else sku
     flat = P.order_detail_exact(t).select("sku", "category", "order_id", "customer_id",
                                           "quantity", "_subtotal")
-    per_buyer = (flat.groupBy("sku", "category", "customer_id")
-                 .agg(F.sum("quantity").alias("_units"),
-                      F.sum("_subtotal").alias("_revenue"),
-                      F.count_distinct("order_id").alias("_orders")))
-    stats = (per_buyer.groupBy("sku", "category")
-             .agg(F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"),
-                  F.count("customer_id").alias("_buyers"),
-                  F.count(F.when(F.col("customer_id").isNotNull() & (F.col("_orders") >= 2), 1))
-                   .alias("_repeat")))
-    stats = stats.select(
-        "sku", "category", F.col("_units").cast("double").alias("total_units_sold"),
-        from_cents(F.col("_revenue")).alias("total_revenue"),
+    sold = flat.groupBy("sku", "category").agg(F.sum("quantity").cast("double").alias("total_units_sold"),
+                                               F.sum("_subtotal").alias("_revenue"))
+    ranked = P.rank_in_category(sold).where(F.col("sku") == F.lit(sku))
+    # All rows take part in the rank; buyers are told apart for this SKU's lines only.
+    per_buyer = (flat.where(F.col("sku") == F.lit(sku)).groupBy(F.col("category").alias("_category"), "customer_id")
+                 .agg((F.min("order_id") < F.max("order_id")).alias("_again")))
+    buyers = (per_buyer.groupBy("_category")
+              .agg(F.count("customer_id").alias("_buyers"),
+                   F.count(F.when(F.col("customer_id").isNotNull() & F.col("_again"), 1)).alias("_repeat")))
+    stats = ranked.join(buyers, F.col("category").eqNullSafe(F.col("_category")))
+    return stats.select(
+        "sku", "category", "total_units_sold", from_cents(F.col("_revenue")).alias("total_revenue"),
         F.col("_buyers").cast("bigint").alias("buyer_count"),
         F.col("_repeat").cast("bigint").alias("repeat_buyer_count"),
         F.when(F.col("_buyers") > 0, F.col("_repeat") / F.col("_buyers"))
-         .otherwise(F.lit(0.0)).alias("repeat_buyer_rate"))
-    return P.rank_in_category(stats).where(F.col("sku") == F.lit(sku)).select(*PRODUCT_STAT_COLUMNS)
+         .otherwise(F.lit(0.0)).alias("repeat_buyer_rate"), "category_sales_rank")

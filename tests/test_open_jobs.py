@@ -3,11 +3,13 @@ their results keep the promised properties."""
 
 import os
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from retailflow import jobs
-from retailflow.plans import metrics
+from retailflow.plans import analytics, metrics, products
+from retailflow.sources.tables import scan_retail
 from tests.conftest import folder
 
 SF = "sf0.001"
@@ -59,3 +61,16 @@ def test_orders_month_partitions_prune(spark, capsys):
     df.where(F.col("ym") == 202406).explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters" in plan and "202406" in plan
+
+
+def test_stored_order_detail_answers_without_joins(spark):
+    base = scan_retail(spark, folder(SF))
+    path = os.path.join(tempfile.mkdtemp(prefix="detail-"), "d")
+    products.order_detail(base).write.parquet(path)
+    flat = replace(base, detail=products.exact_of_detail(spark.read.parquet(path)))
+    exact = products.order_detail_exact(base)
+    assert exact.exceptAll(products.order_detail_exact(flat).select(*exact.columns)).isEmpty()
+    histogram = analytics.histogram_detail(flat)
+    assert "Join" not in histogram._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(histogram.collect()) == sorted(analytics.histogram_detail(base).collect())
+    assert flat.with_tables(products=base.products).detail is None
