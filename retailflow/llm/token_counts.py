@@ -30,7 +30,8 @@ SHORTENED = {"'re", "'ve", "'ll"}
 class PrefixCounter:
     def __init__(self, definition: str):
         self.coder = BytePairCoder(definition)
-        self.longest = max(map(len, self.coder.ids))
+        #: Ids of tokens, and -1 for what only begins a token.
+        self.begun = {s[:k]: -1 for s in self.coder.ids for k in range(1, len(s))} | self.coder.ids
         #: Of each merged token: the rank of its merge, and the two tokens it was made from.
         self.made = {self.coder.merged[rank]: (rank, *divmod(pair, 1 << WIDTH)) for pair, rank in self.coder.ranks.items()}
         self.pairs = Remembered(lambda pair: self.may_follow(*divmod(pair, 1 << WIDTH)))
@@ -58,12 +59,15 @@ class PrefixCounter:
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token count of each prefix of one piece, by characters."""
-        raw, known, find, longest = piece.encode(), self.pairs, self.coder.ids.get, self.longest
-        last, count = [-1], [0]
+        raw, known, find = piece.encode(), self.pairs, self.begun.get
+        last, count, first = [-1], [0], 0
         for end in range(1, len(raw) + 1):
-            start = end - longest if end > longest else 0
-            while (token := find(raw[start:end])) is None or start and not known[last[start] << WIDTH | token]:
+            while (token := find(raw[first:end])) is None:  # no token from here reaches this or a later end
+                first += 1
+            start = first
+            while token < 0 or start and not known[last[start] << WIDTH | token]:
                 start += 1
+                token = find(raw[start:end], -1)
             last.append(token)
             count.append(count[start] + 1)
         if len(raw) == len(piece):

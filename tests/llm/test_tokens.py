@@ -97,3 +97,18 @@ def test_remembered_values_are_bounded_and_those_in_use_stay():
         assert squares[0] == 0
         assert len(squares) + len(squares.older) <= 20
     assert computed.count(0) == 1
+
+
+def test_long_words_are_not_searched_from_every_start():
+    class Counting(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    counter = PrefixCounter(tokenizer_definition())
+    counter.begun = Counting(counter.begun)
+    word = "qz" * 200  # made up: no token holds more than a few of its letters
+    assert counter.piece_counts(word)[-1] == len(counter.coder.encode(word))
+    assert counter.begun.asked < 5 * len(word)
