@@ -52,6 +52,8 @@ HEADERS = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
 }
 THRESHOLD = 0.75
+#: Digits of a score; further ones depend on the order in which its terms were added up, and would decide between equals.
+DIGITS = 12
 #: Words too common to single out a line, where a notice has enough others.
 COMMON = {"a", "and", "by", "in", "is", "of", "the", "this", "to", "under", "use"}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
@@ -106,15 +108,19 @@ def folder(path: Column) -> Column:
 
 
 def likest(parts: DataFrame, notices: Notices, threshold: float) -> DataFrame:
-    """`path, license, score` of each notice that a `part` is like; `line` tells a path's parts apart."""
+    """`path, license, score` of each notice that a `part` is like; `line` tells a path's parts apart.
+
+    Parts are moved once, as text: all terms of a part are then in one task, where they are counted and compared.
+    """
     spark = parts.sparkSession
     known = F.broadcast(spark.createDataFrame(list(notices.idf.items()), "term string, idf double"))
     weights = F.broadcast(spark.createDataFrame(notices.weights, "number int, license string, term string, weight double"))
-    counted = parts.select("path", "line", F.explode(F.split(F.lower("part"), SIGNS)).alias("term")).where("term <> ''").groupBy("path", "line", "term").count()
+    together = parts.select("path", "line", "part").repartition("path", "line")
+    counted = together.select("path", "line", F.explode(F.split(F.lower("part"), SIGNS)).alias("term")).where("term <> ''").groupBy("path", "line", "term").count()
     valued = counted.join(known, "term", "left").select("path", "line", "term", ((1 + F.log("count")) * F.coalesce("idf", F.lit(notices.other))).alias("value"))
     norms = valued.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     products = valued.join(weights, "term").groupBy("path", "line", "number", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-    return products.join(norms, ["path", "line"]).select("path", "license", F.least(F.col("product") / F.col("norm"), F.lit(1.0)).alias("score")).where(F.col("score") >= threshold)
+    return products.join(norms, ["path", "line"]).select("path", "license", F.least(F.round(F.col("product") / F.col("norm"), DIGITS), F.lit(1.0)).alias("score")).where(F.col("score") >= threshold)
 
 
 def declared(files: DataFrame, notices: Notices, threshold: float) -> DataFrame:
@@ -148,9 +154,10 @@ def scan_licenses(files: DataFrame, notices: dict[str, str | list[str]] | None =
     given = files.select(F.col(path).alias("path"), F.col(text).alias("text")).where("path is not null")
     found = declared(given, own, threshold)
 
-    licence_files = found.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
-    surest = F.min(F.struct((-F.col("score")).alias("unsure"), "path", "license", "score")).alias("best")
-    of_folder = licence_files.groupBy(folder(F.col("path")).alias("above")).agg(surest).select("above", "best.license", "best.score", "best.path")
+    # Licence files are told apart within the aggregate, by folders that are never null: a filter would have all files compared a second time.
+    licence_file = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)
+    surest = F.min(F.when(licence_file, F.struct((-F.col("score")).alias("unsure"), "path", "license", "score"))).alias("best")
+    of_folder = found.groupBy(folder(F.coalesce("path", F.lit(""))).alias("above")).agg(surest).where("best is not null").select("above", "best.license", "best.score", "best.path")
     folders = given.select(folder(F.col("path")).alias("folder")).distinct()
     names = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, F.lit(1), n), "/"))

@@ -336,6 +336,14 @@ def test_licences_of_one_directory_and_columns_of_any_name(spark):
     assert scan_licenses(df.limit(0)).count() == 0
 
 
+def test_licence_scan_moves_texts_and_not_their_terms(spark, capsys):
+    df = spark.createDataFrame([("a/LICENSE", "Released under the MIT License.")], "path string, text string")
+    scan_licenses(df).explain("formatted")
+    moved = [step for step in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert any("part#" in step for step in moved)
+    assert not any("term#" in step for step in moved)
+
+
 def test_standard_licence_texts_and_headers_are_known(spark):
     texts = {name: own[-1] for name, own in full_texts().items()}
     apache = "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at"
