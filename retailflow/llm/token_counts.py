@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from functools import lru_cache
 from operator import sub
 
@@ -25,6 +26,9 @@ from retailflow.llm.bpe import WIDTH, BytePairCoder, Remembered, split_pieces, w
 RUNS = re.compile(r"\s{2,}(?=\S)")
 #: Contractions that split in two when their last letter is cut off.
 SHORTENED = {"'re", "'ve", "'ll"}
+#: Bytes of a remembered beginning of words, and how many of them are remembered.
+BEGINNING = 5
+BEGINNINGS = 60_000
 
 
 class PrefixCounter:
@@ -35,7 +39,9 @@ class PrefixCounter:
         #: Of each merged token: the rank of its merge, and the two tokens it was made from.
         self.made = {self.coder.merged[rank]: (rank, *divmod(pair, 1 << WIDTH)) for pair, rank in self.coder.ranks.items()}
         self.pairs = Remembered(lambda pair: self.may_follow(*divmod(pair, 1 << WIDTH)))
-        self.following = Remembered(lambda word: self.steps(" " + word))
+        self.following = Remembered(self.word_steps)
+        self.endings = Remembered(self.tokens_at_end)
+        self.beginnings = Remembered(self.last_tokens, BEGINNINGS)
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether encoding the two tokens' joined text gives these two tokens again.
@@ -57,19 +63,37 @@ class PrefixCounter:
             else:  # of equal merges the left one comes first
                 until, b = rank_b + 1, left
 
-    def piece_counts(self, piece: str) -> list[int]:
-        """Token count of each prefix of one piece, by characters."""
-        raw, known, find = piece.encode(), self.pairs, self.begun.get
-        last, count, first = [-1], [0], 0
-        for end in range(1, len(raw) + 1):
-            while (token := find(raw[first:end])) is None:  # no token from here reaches this or a later end
+    def tokens_at_end(self, raw: bytes) -> tuple[tuple[int, int], ...]:
+        """Each token that these bytes end with, and its length; the longest first."""
+        ids = self.coder.ids
+        return tuple((ids[raw[k:]], len(raw) - k) for k in range(len(raw)) if raw[k:] in ids)
+
+    def last_tokens(self, raw: bytes) -> tuple[list[int], list[int], int]:
+        """Of each prefix of one piece: its last token and its token count; and the first start from which a token may go on.
+
+        Many words begin alike: what is known of a beginning is not searched again.
+        """
+        known, find, endings = self.pairs, self.begun.get, self.endings
+        if len(raw) > BEGINNING:
+            last, count, first = self.beginnings[raw[:BEGINNING]]
+            last, count = last[:], count[:]
+        else:
+            last, count, first = [-1], [0], 0
+        for end in range(len(last), len(raw) + 1):
+            while find(reach := raw[first:end]) is None:  # no token from here reaches this or a later end
                 first += 1
-            start = first
-            while token < 0 or start and not known[last[start] << WIDTH | token]:
-                start += 1
-                token = find(raw[start:end], -1)
+            for token, length in endings[reach]:
+                start = end - length
+                if not start or known[last[start] << WIDTH | token]:
+                    break
             last.append(token)
             count.append(count[start] + 1)
+        return last, count, first
+
+    def piece_counts(self, piece: str) -> list[int]:
+        """Token count of each prefix of one piece, by characters."""
+        raw = piece.encode()
+        count = self.last_tokens(raw)[1]
         if len(raw) == len(piece):
             counts = count[1:]
         else:
@@ -89,6 +113,13 @@ class PrefixCounter:
                 found.append(struct.pack(f"<{len(counts)}i", *map(sub, counts, [0, *counts])))
         return b"".join(found)
 
+    def word_steps(self, word: str) -> bytes:
+        """The same for a word and the space before it; one of plain letters is a single piece."""
+        if not (word.isascii() and word.isalpha()):
+            return self.steps(" " + word)
+        count = self.last_tokens(b" " + word.encode())[1]
+        return array("i", map(sub, count[1:], count)).tobytes()
+
     def counts(self, text: str) -> np.ndarray:
         """Token counts of text[:0], text[:1], ... up to the whole text."""
         found = [np.zeros(1, np.int64)]

@@ -112,3 +112,18 @@ def test_long_words_are_not_searched_from_every_start():
     word = "qz" * 200  # made up: no token holds more than a few of its letters
     assert counter.piece_counts(word)[-1] == len(counter.coder.encode(word))
     assert counter.begun.asked < 5 * len(word)
+
+
+def test_beginnings_of_words_are_searched_once():
+    class Counting(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    counter = PrefixCounter(tokenizer_definition())
+    counter.piece_counts(" walked")
+    counter.begun = Counting(counter.begun)
+    assert counter.piece_counts(" walking") == [len(counter.coder.encode(" walking"[:k])) for k in range(1, 9)]
+    assert counter.begun.asked < len(" walking")
